@@ -54,8 +54,8 @@ def canonical_customer_id(customer_id: Column) -> Column:
     ``20417.0`` and ``20417`` both give ``'20417'``. A value that is not a
     number is kept as written (trimmed).
     """
-    numeric = F.try_cast(F.trim(customer_id), "double")
+    numeric = F.trim(customer_id).try_cast("double")
     # a double to long cast truncates toward zero
     whole = F.when(numeric.isNotNull() & ~F.isnan(numeric),
-                   F.try_cast(numeric, "long").cast("string"))
+                   numeric.try_cast("long").cast("string"))
     return F.coalesce(whole, F.trim(customer_id))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.operators import concentration, customers, marts
+from remitflow.operators import concentration, customers, marts, profiling
 from remitflow.sources.tables import read_table, read_transfers
 
 
@@ -134,3 +134,57 @@ def customers_by_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_dimension(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A landed dimension table (``tariffs`` or ``fx_rates``)."""
     return read_table(spark, base_dir, name)
+
+
+def sender_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfers per sender: count, median, p90, maximum, share sending once."""
+    return profiling.sender_activity_profile(read_transfers(spark, base_dir))
+
+
+def approx_sender_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity profile with sketch-based quantiles."""
+    return profiling.approx_sender_activity_profile(read_transfers(spark, base_dir))
+
+
+def top_corridors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight busiest corridors with exact median amounts."""
+    return profiling.top_corridors(read_transfers(spark, base_dir))
+
+
+def approx_top_corridors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight busiest corridors with sketch-based median amounts."""
+    return profiling.approx_top_corridors(read_transfers(spark, base_dir))
+
+
+def approx_corridor_senders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corridor summary with an approximate distinct sender count."""
+    return profiling.approx_corridor_senders(_staged(spark, base_dir))
+
+
+def integrity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integrity counts on landed transfers."""
+    return profiling.integrity_profile(read_transfers(spark, base_dir),
+                                       read_table(spark, base_dir, "tariffs"))
+
+
+def median_fee_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median fee as a percent of the amount sent."""
+    return profiling.median_fee_rate(read_transfers(spark, base_dir))
+
+
+def fee_floor_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of transfers charged the corridor's fee floor."""
+    return profiling.fee_floor_share(read_transfers(spark, base_dir),
+                                     read_table(spark, base_dir, "tariffs"))
+
+
+def unpriced_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfers lacking a corridor, tariff, currency or rate, by reason."""
+    return profiling.unpriced_transfers(read_transfers(spark, base_dir),
+                                        read_table(spark, base_dir, "tariffs"),
+                                        read_table(spark, base_dir, "fx_rates"))
+
+
+def duplicate_transfer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfer ids landed more than once."""
+    return profiling.duplicate_transfer_ids(read_transfers(spark, base_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.operators import concentration, customers, marts, profiling
+from remitflow.operators import concentration, customers, marts, profiling, quality
 from remitflow.sources.tables import read_table, read_transfers
 
 
@@ -188,3 +188,54 @@ def unpriced_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_transfer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transfer ids landed more than once."""
     return profiling.duplicate_transfer_ids(read_transfers(spark, base_dir))
+
+
+def _marts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    staged = _staged(spark, base_dir)
+    metrics = customers.customer_metrics(staged)
+    return {
+        "staged": staged,
+        "rfm": customers.customer_rfm(metrics),
+        "concentration": concentration.volume_concentration(metrics),
+        "corridor_summary": marts.corridor_summary(staged),
+        "day_of_month": marts.seasonality_day_of_month(staged),
+        "weekday": marts.seasonality_weekday(staged),
+    }
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failure count of each of the 30 declared data tests."""
+    m = _marts(spark, base_dir)
+    return quality.quality_report(
+        read_transfers(spark, base_dir), read_table(spark, base_dir, "tariffs"),
+        read_table(spark, base_dir, "fx_rates"), m["staged"], m["rfm"], m["concentration"],
+        m["corridor_summary"], m["day_of_month"], m["weekday"])
+
+
+def transfers_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null counts of the four required fact columns."""
+    return quality.transfers_not_null(read_transfers(spark, base_dir))
+
+
+def dimension_key_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Not-null and unique checks on the dimension keys."""
+    return quality.dimension_key_checks(read_table(spark, base_dir, "tariffs"),
+                                        read_table(spark, base_dir, "fx_rates"))
+
+
+def rfm_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores and segments outside their accepted values."""
+    return quality.rfm_accepted_values(_rfm(spark, base_dir))
+
+
+def mart_range_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failing rows of the eight declared range rules."""
+    m = _marts(spark, base_dir)
+    return quality.mart_range_checks(m["rfm"], m["concentration"], m["corridor_summary"],
+                                     m["day_of_month"], m["weekday"])
+
+
+def reconcile_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged total against the customer mart total."""
+    staged = _staged(spark, base_dir)
+    return quality.reconcile_volume(staged, customers.customer_rfm(customers.customer_metrics(staged)))

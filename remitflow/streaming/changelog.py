@@ -1,0 +1,72 @@
+"""Keyed change logs written by streaming jobs, read back as current tables.
+
+A streaming aggregation in update mode emits, for each micro-batch, the full
+current values of every key the batch touched. ``foreachBatch`` writes those
+rows to ``<path>/batch_id=<n>``, replacing that folder, so a batch that Spark
+replays after a failure overwrites its own earlier attempt: nothing is lost
+or counted twice. Reading takes, per key, the row from the latest batch.
+Writes cost only the touched keys; the merge happens on read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+BATCH_COLUMN = "batch_id"
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+
+
+def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch of changed rows, replacing any earlier attempt."""
+    rows.write.mode("overwrite").parquet(batch_path(path, batch_id))
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
+                schema: T.StructType) -> DataFrame:
+    """Current table: for each key, the row written by the latest batch.
+
+    ``schema`` describes the rows without the batch column; it also gives the
+    empty table when no batch has been written yet.
+    """
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    try:
+        log = spark.read.schema(with_batch).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    newest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__rf_row"))
+    return newest.select(*keys, *[F.col(f"__rf_row.`{c}`").alias(c) for c in values])
+
+
+def run_until_caught_up(rows: DataFrame, handle: Callable[[DataFrame, int], None],
+                        checkpoint_dir: str, output_mode: str = "update") -> StreamingQuery:
+    """Process everything available now, in as many micro-batches as the source gives.
+
+    Progress lives in ``checkpoint_dir``; a later run resumes after the last
+    committed batch.
+    """
+    query = (rows.writeStream.outputMode(output_mode)
+                 .foreachBatch(handle)
+                 .option("checkpointLocation", checkpoint_dir)
+                 .trigger(availableNow=True)
+                 .start())
+    query.awaitTermination()
+    return query
+
+
+def touched(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows whose key appears in ``rows`` (null keys match null keys)."""
+    wanted = rows.select(*[F.col(k).alias(f"__rf_k_{k}") for k in keys]).distinct()
+    cond = [stored[k].eqNullSafe(wanted[f"__rf_k_{k}"]) for k in keys]
+    return stored.join(wanted, cond, "left_semi")

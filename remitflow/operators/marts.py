@@ -330,8 +330,8 @@ def customers_by_volume(metrics: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     return per.select(
         "band_index",
-        F.coalesce(F.element_at(labels, F.col("band_index").cast("int") + 1), F.lit("unknown"))
-        .alias("volume_band"),
+        F.when(F.col("band_index").isNull(), F.lit("unknown"))
+         .otherwise(F.element_at(labels, F.col("band_index").cast("int") + 1)).alias("volume_band"),
         "n_customers",
         (F.lit(100.0) * F.col("n_customers") / F.sum("n_customers").over(everything))
         .alias("customer_share_pct"),

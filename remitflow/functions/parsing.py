@@ -19,26 +19,25 @@ US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 MISSING_CUSTOMER_TOKENS = ("NA",)
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
 def parse_line_timestamp(text: Column) -> Column:
     """Parse either accepted layout to ``timestamp_ntz``; null otherwise.
 
-    Matching is by regular expression and the parts are assembled with
-    ``try_make_timestamp_ntz``, so impossible dates (31/12 as month 31, Feb 30)
-    give null and no session time zone is involved.
+    The layout is recognised by a regular expression. ISO text then casts
+    straight to ``timestamp_ntz``; the other layout splits on its separators
+    and ``try_make_timestamp_ntz`` assembles the parts. Impossible dates
+    (month 31, Feb 30) give null, and no session time zone is involved.
     """
-    iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_LAYOUT, 1), _part(text, ISO_LAYOUT, 2), _part(text, ISO_LAYOUT, 3),
-        _part(text, ISO_LAYOUT, 4), _part(text, ISO_LAYOUT, 5),
-        _part(text, ISO_LAYOUT, 6).cast("decimal(16,6)"))
-    us = F.try_make_timestamp_ntz(
-        _part(text, US_LAYOUT, 3), _part(text, US_LAYOUT, 1), _part(text, US_LAYOUT, 2),
-        _part(text, US_LAYOUT, 4), _part(text, US_LAYOUT, 5), F.lit(0).cast("decimal(16,6)"))
-    return (F.when(text.rlike(ISO_LAYOUT), iso)
-             .when(text.rlike(US_LAYOUT), us))
+    # a text that matches the strict ISO layout casts directly; impossible
+    # dates such as Feb 30 give null
+    iso = text.try_cast("timestamp_ntz")
+    parts = F.split(text, "[/ :]")
+
+    def part(i: int) -> Column:
+        return F.element_at(parts, i).try_cast("int")
+
+    us = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5),
+                                  F.lit(0).cast("decimal(16,6)"))
+    return F.when(text.rlike(ISO_LAYOUT), iso).when(text.rlike(US_LAYOUT), us)
 
 
 def is_missing_customer(customer_id: Column) -> Column:

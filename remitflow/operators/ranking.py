@@ -9,7 +9,8 @@ becomes the whole job. This module computes the same positions in parallel:
    split across partitions by the trailing tie-breaker, so a value held by a
    third of all rows still spreads over many tasks.
 2. Tag each row with its partition and its index inside the partition, then
-   checkpoint, so later jobs see exactly the same layout.
+   write the tagged rows once to the shared folder, so later jobs see exactly
+   the same layout and a lost executor cannot change it.
 3. Count rows per partition. Only this table, one row per partition, reaches
    the driver; it turns into per-partition offsets.
 4. Position = offset of the partition + index inside it + 1.
@@ -21,10 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.session import ensure_checkpoint_dir
+from remitflow.sources.scratch import materialize
 
 _PART = "__rf_part"
 _MONO = "__rf_mono"
@@ -40,11 +43,15 @@ def with_global_position(df: DataFrame, order: Sequence[Column],
     """
     ensure_checkpoint_dir(df.sparkSession)
     order = list(order)
-    laid_out = (df.repartitionByRange(*order)
-                  .sortWithinPartitions(*order)
-                  .select("*", F.spark_partition_id().alias(_PART),
-                          F.monotonically_increasing_id().alias(_MONO)))
-    laid_out = laid_out.checkpoint(eager=True)
+    # the range partitioner samples its input in a job of its own; caching the
+    # input lets that job and the shuffle share one evaluation of the upstream
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out = (source.repartitionByRange(*order)
+                      .sortWithinPartitions(*order)
+                      .select("*", F.spark_partition_id().alias(_PART),
+                              F.monotonically_increasing_id().alias(_MONO)))
+    laid_out = materialize(laid_out, "positions")
+    source.unpersist()
     counts = {row[0]: row[1] for row in
               laid_out.groupBy(_PART).agg(F.count(F.lit(1))).collect()}
     offsets: list[int] = []
@@ -85,6 +92,19 @@ def with_ntile(df: DataFrame, order: Sequence[Column], k: int,
     return positioned.withColumn(name, ntile_from_position(F.col(pos_col), n, k)).drop(pos_col)
 
 
+def _groups_of(positioned: DataFrame, value: str, pos: str,
+               extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    return positioned.groupBy(value).agg(
+        F.min(pos).alias("rank"), F.count(F.lit(1)).alias("group_rows"), *extra_aggs)
+
+
+def _ordered_by_value(df: DataFrame, value: str, descending: bool,
+                      tiebreak: Sequence[Column]) -> tuple[DataFrame, int]:
+    v = F.col(value)
+    lead = v.desc_nulls_last() if descending else v.asc_nulls_last()
+    return with_global_position(df, [lead, *tiebreak], "__rf_pos")
+
+
 def value_groups(df: DataFrame, value: str, descending: bool,
                  tiebreak: Sequence[Column], extra_aggs: Sequence[Column] = ()
                  ) -> tuple[DataFrame, int]:
@@ -96,13 +116,8 @@ def value_groups(df: DataFrame, value: str, descending: bool,
     extra aggregates the caller needs, so shares can be computed without
     joining ranks back to every row.
     """
-    v = F.col(value)
-    lead = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    positioned, n = with_global_position(df, [lead, *tiebreak], "__rf_pos")
-    groups = positioned.groupBy(value).agg(
-        F.min("__rf_pos").alias("rank"), F.count(F.lit(1)).alias("group_rows"),
-        *extra_aggs)
-    return groups, n
+    positioned, n = _ordered_by_value(df, value, descending, tiebreak)
+    return _groups_of(positioned, value, "__rf_pos", extra_aggs), n
 
 
 def with_percent_rank(df: DataFrame, value: str, descending: bool,
@@ -110,13 +125,48 @@ def with_percent_rank(df: DataFrame, value: str, descending: bool,
                       ) -> tuple[DataFrame, int]:
     """Add SQL ``PERCENT_RANK``: (rank - 1) / (N - 1), 0 when N = 1.
 
-    Ties share a rank. The rank of each distinct value is joined back on the
-    value with null-safe equality; adaptive execution broadcasts the group
-    table when it is small and splits a hot value when it is not.
+    Ties share a rank. The rank of each distinct value is joined back to the
+    positioned rows on the value with null-safe equality; adaptive execution
+    broadcasts the group table when it is small and splits a hot value when
+    it is not.
     """
-    groups, n = value_groups(df, value, descending, tiebreak)
-    groups = groups.select(F.col(value).alias("__rf_value"), "rank")
-    joined = df.join(groups, df[value].eqNullSafe(groups["__rf_value"]), "inner")
+    positioned, n = _ordered_by_value(df, value, descending, tiebreak)
+    groups = _groups_of(positioned, value, "__rf_pos").select(
+        F.col(value).alias("__rf_value"), "rank")
+    joined = positioned.join(groups, positioned[value].eqNullSafe(groups["__rf_value"]), "inner")
     denom = float(n - 1) if n > 1 else None
     pct = ((F.col("rank") - F.lit(1)).cast("double") / F.lit(denom)) if denom else F.lit(0.0)
-    return joined.withColumn(name, pct).drop("__rf_value", "rank"), n
+    return joined.withColumn(name, pct).drop("__rf_value", "rank", "__rf_pos"), n
+
+
+def with_ntiles(df: DataFrame, key: str,
+                tiles: Sequence[tuple[str, str, bool, int]]) -> DataFrame:
+    """Several ``NTILE`` columns from one distributed sort.
+
+    ``tiles`` holds ``(name, value column, descending, k)``; each orders by
+    the numeric value (nulls last) and then by ``key`` ascending (nulls
+    last), which must be unique. The orderings are stacked into one narrow
+    table tagged by ordering number, with descending values negated, so a
+    single range-partitioned sort positions all of them; ordering ``i`` holds
+    positions ``i*N+1 .. (i+1)*N``. The positions are pivoted back per key
+    and joined to ``df`` on the key, null keys matching.
+    """
+    stacked = None
+    for i, (_, value, descending, _) in enumerate(tiles):
+        v = F.col(value).cast("double")
+        part = df.select(F.lit(i).alias("__rf_o"), F.col(value).isNull().alias("__rf_vnull"),
+                         (-v if descending else v).alias("__rf_v"),
+                         F.col(key).isNull().alias("__rf_knull"), F.col(key).alias("__rf_k"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    order = [F.col(c).asc() for c in ("__rf_o", "__rf_vnull", "__rf_v", "__rf_knull", "__rf_k")]
+    positioned, total = with_global_position(stacked, order, "__rf_pos")
+    n = total // len(tiles) if tiles else 0
+    within = F.col("__rf_pos") - F.col("__rf_o").cast("long") * F.lit(n)
+    pivoted = positioned.groupBy("__rf_k").agg(*[
+        F.max(F.when(F.col("__rf_o") == i, within)).alias(f"__rf_p{i}")
+        for i in range(len(tiles))])
+    cols = [ntile_from_position(F.col(f"__rf_p{i}"), n, k).alias(name)
+            for i, (name, _, _, k) in enumerate(tiles)]
+    scored = pivoted.select("__rf_k", *cols)
+    joined = df.join(scored, df[key].eqNullSafe(scored["__rf_k"]), "inner")
+    return joined.drop("__rf_k")

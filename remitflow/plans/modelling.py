@@ -1,7 +1,7 @@
 """The modelling job: landed transfers to staging, metrics, five marts and tests.
 
 Staging and customer metrics are exposed as views (not stored). The metrics
-feed two marts, so they are checkpointed once to the shared folder. The five
+feed two marts, so they are written once to the shared folder. The five
 marts are written as tables, replacing earlier ones, and all 30 declared data
 tests run on what was written; every test is reported, failures included.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.operators import concentration, customers, marts, quality
 from remitflow.session import ensure_checkpoint_dir, work_path
+from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table, read_transfers
 from remitflow.sources.warehouse import publish_table, publish_view
 
@@ -24,7 +25,7 @@ def build_marts_from(spark: SparkSession, transfers: DataFrame, tariffs: DataFra
     """Build views and marts from the given inputs; return the quality report."""
     ensure_checkpoint_dir(spark)
     staged = publish_view(customers.stage_transfers(transfers), "stg_transfers")
-    metrics = customers.customer_metrics(staged).checkpoint(eager=True)
+    metrics = materialize(customers.customer_metrics(staged), "customer_metrics")
     publish_view(metrics, "int_customer_metrics")
     publish_view(tariffs, "dim_corridor")
     publish_view(fx, "dim_fx")

@@ -7,7 +7,7 @@ the integrity profile (it never fails the run), then write the fact and both
 dimensions as tables and as CSV, replacing earlier output.
 
 The labelled transfers feed both the tariff draw and the pricing join, so
-they are checkpointed once to the shared folder instead of being rebuilt
+they are written once to the shared folder instead of being rebuilt
 from the raw lines twice.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from remitflow.operators import corridors, ingest, pricing, profiling
 from remitflow.session import ensure_checkpoint_dir, work_path
+from remitflow.sources.scratch import materialize
 from remitflow.sources.csv_files import write_csv
 from remitflow.sources.tables import read_table
 from remitflow.sources.warehouse import publish_table
@@ -76,7 +77,7 @@ def prepare_transfers(spark: SparkSession, extracts: dict[str, DataFrame], weigh
     transfers = ingest.lines_to_transfers(ingest.clean_lines(lines))
     assignments = corridors.assign_destinations(corridors.sender_origins(transfers), weights, seed)
     labelled = corridors.assign_corridors(transfers, assignments, country_currencies)
-    labelled = labelled.checkpoint(eager=True)
+    labelled = materialize(labelled, "labelled")
 
     dim_corridor = corridors.corridor_tariffs(corridors.distinct_corridors(labelled), seed)
     dim_fx = pricing.fx_dimension(fx_rates)

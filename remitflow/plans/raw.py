@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.operators import concentration, corridors, customers, ingest, pricing
+from remitflow.session import ensure_checkpoint_dir
+from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table
 
 EXTRACTS = ("invoice_lines", "legacy_invoice_lines")
@@ -49,9 +51,12 @@ def _assignments(spark, base_dir, transfers=None):
 
 
 def _labelled(spark, base_dir):
+    """Labelled transfers, checkpointed: tariffs and pricing both read them."""
+    ensure_checkpoint_dir(spark)
     transfers = _transfers(spark, base_dir)
-    return corridors.assign_corridors(transfers, _assignments(spark, base_dir, transfers),
-                                      read_table(spark, base_dir, "country_currencies"))
+    labelled = corridors.assign_corridors(transfers, _assignments(spark, base_dir, transfers),
+                                          read_table(spark, base_dir, "country_currencies"))
+    return materialize(labelled, "labelled")
 
 
 def prepared_fact(spark: SparkSession, base_dir: str, labelled: DataFrame | None = None

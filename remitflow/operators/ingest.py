@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from remitflow.functions.money import money_sum
+from remitflow.functions.money import to_minor_units
 from remitflow.functions.parsing import (
     canonical_customer_id, is_missing_customer, parse_line_timestamp)
 from remitflow.functions.rounding import round_even
@@ -185,19 +185,29 @@ def lines_to_transfers(clean: DataFrame) -> DataFrame:
 
     Sender and country come from the earliest-dated line, ties broken by the
     smaller value; the amount is the exact sum of the line amounts.
+
+    Lines are first combined per (invoice, sender, country) with fixed-width
+    buffers (earliest time, pence, line count), a hash aggregate over the big
+    table. Lines of an invoice nearly always share sender and country, so the
+    second step, which picks the earliest (time, value) pairs, runs on about
+    one row per invoice.
     """
     d = F.col("invoice_date")
-    first_customer = F.min(F.struct(d.alias("t"), F.col("customer_id").alias("v")))
-    first_country = F.min(F.struct(d.alias("t"), F.col("country").alias("v")))
-    return (clean.groupBy("invoice")
-                 .agg(first_customer.alias("_c"), first_country.alias("_s"),
-                      F.min(d).alias("transfer_ts"),
-                      money_sum(F.col("line_amount_gbp")).alias("send_amount_gbp"),
-                      F.count(F.lit(1)).alias("n_line_items"))
-                 .select(F.col("invoice").alias("transfer_id"),
-                         F.col("_c.v").alias("customer_id"), "transfer_ts",
-                         F.col("_s.v").alias("source_country"),
-                         "send_amount_gbp", F.col("n_line_items").cast("long")))
+    per_value = (clean.groupBy("invoice", "customer_id", "country")
+                      .agg(F.min(d).alias("t"),
+                           F.sum(to_minor_units(F.col("line_amount_gbp"))).alias("cents"),
+                           F.count(F.lit(1)).alias("n")))
+    first_customer = F.min(F.struct(F.col("t"), F.col("customer_id").alias("v")))
+    first_country = F.min(F.struct(F.col("t"), F.col("country").alias("v")))
+    return (per_value.groupBy("invoice")
+                     .agg(first_customer.alias("_c"), first_country.alias("_s"),
+                          F.min("t").alias("transfer_ts"),
+                          (F.sum("cents") / F.lit(100.0)).alias("send_amount_gbp"),
+                          F.sum("n").alias("n_line_items"))
+                     .select(F.col("invoice").alias("transfer_id"),
+                             F.col("_c.v").alias("customer_id"), "transfer_ts",
+                             F.col("_s.v").alias("source_country"),
+                             "send_amount_gbp", F.col("n_line_items").cast("long")))
 
 
 def transfer_counts(transfers: DataFrame) -> DataFrame:

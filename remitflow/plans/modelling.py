@@ -27,8 +27,6 @@ def build_marts_from(spark: SparkSession, transfers: DataFrame, tariffs: DataFra
     staged = publish_view(customers.stage_transfers(transfers), "stg_transfers")
     metrics = materialize(customers.customer_metrics(staged), "customer_metrics")
     publish_view(metrics, "int_customer_metrics")
-    publish_view(tariffs, "dim_corridor")
-    publish_view(fx, "dim_fx")
 
     built = {
         "dim_customer_rfm": customers.customer_rfm(metrics),

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 
 def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Create or replace table ``name`` stored at ``location``; return it read back."""
+    """Create or replace table ``name`` stored at ``location``; return it read back.
+
+    The read-back goes to the files just written, so a temporary view that
+    happens to share the name cannot stand in for the table.
+    """
     df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return df.sparkSession.table(name)
+    return df.sparkSession.read.parquet(location)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

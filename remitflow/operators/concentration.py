@@ -166,3 +166,60 @@ def top_fraction_share(staged: DataFrame, fraction: float = 0.10) -> DataFrame:
         F.lit(k).cast("long").alias("n_top"),
         _pct(top, F.sum("cents")).alias("top_share_pct"),
     )
+
+
+def corridor_concentration(staged: DataFrame, cuts: Sequence[float] = DEFAULT_CUTS) -> DataFrame:
+    """Per corridor, the share of its volume sent by its top 1%, 5% and 10% of senders.
+
+    Shows whether concentration is a corridor effect or a sender effect.
+    Within each corridor senders are cut by percent rank of their corridor
+    volume (ties all in or all out). Rank within a corridor comes from one
+    distributed sort on (corridor, volume, sender): the corridor's first
+    position and the first position of each volume give the rank, so no
+    window ever holds a whole corridor, however large, in one task.
+    Senders with a null id and transfers with a null corridor are left out.
+    """
+    per = (staged.where(F.col("corridor").isNotNull() & F.col("customer_id").isNotNull())
+                 .groupBy("corridor", "customer_id")
+                 .agg(F.coalesce(F.sum(to_minor_units(F.col("send_amount_gbp"))), F.lit(0))
+                      .alias("cents")))
+    positioned, _ = with_global_position(
+        per, [F.col("corridor").asc(), F.col("cents").desc(), F.col("customer_id").asc()], "pos")
+    bounds = positioned.groupBy(F.col("corridor").alias("__rf_c")).agg(
+        F.min("pos").alias("start"), F.count(F.lit(1)).alias("n_senders"),
+        F.sum("cents").alias("total_cents"))
+    groups = positioned.groupBy("corridor", "cents").agg(
+        F.min("pos").alias("first"), F.sum("cents").alias("group_cents"))
+    ranked = groups.join(bounds, groups["corridor"] == bounds["__rf_c"], "inner")
+    pct = F.when(F.col("n_senders") > 1,
+                 (F.col("first") - F.col("start")).cast("double")
+                 / (F.col("n_senders") - F.lit(1)).cast("double")).otherwise(F.lit(0.0))
+    ranked = ranked.withColumn("pct_rank", pct)
+    aggs = [F.first("n_senders").cast("long").alias("n_senders"),
+            round_away(F.first("total_cents").cast("double") / F.lit(100.0), 2).alias("total_volume_gbp")]
+    for cut in cuts:
+        selected = F.coalesce(F.sum(F.when(F.col("pct_rank") < F.lit(float(cut)), F.col("group_cents"))),
+                              F.lit(0))
+        aggs.append(round_away(_pct(selected, F.first("total_cents")), 1).alias(_share_column(cut)))
+    return ranked.groupBy("corridor").agg(*aggs)
+
+
+# Reference SQL: per-corridor concentration.
+CORRIDOR_CONCENTRATION_SQL = f"""
+WITH stg AS ({STAGE_TRANSFERS_SQL}),
+v AS (SELECT corridor, customer_id,
+             coalesce(sum(CAST(round(send_amount_gbp * 100) AS BIGINT)), 0) AS cents
+      FROM stg WHERE corridor IS NOT NULL AND customer_id IS NOT NULL GROUP BY corridor, customer_id),
+r AS (SELECT *, percent_rank() OVER (PARTITION BY corridor ORDER BY cents DESC) AS pct_rank,
+             count(*) OVER (PARTITION BY corridor) AS n,
+             sum(cents) OVER (PARTITION BY corridor) AS total FROM v)
+SELECT corridor, CAST(max(n) AS BIGINT) AS n_senders,
+       round(CAST(max(total) AS DOUBLE) / 100.0 * 100) / 100 AS total_volume_gbp,
+       round(100.0 * (CAST(sum(CASE WHEN pct_rank < 0.01 THEN cents ELSE 0 END) AS DOUBLE) / 100.0)
+             / nullif(CAST(max(total) AS DOUBLE) / 100.0, 0) * 10) / 10 AS top_1pct_volume_share,
+       round(100.0 * (CAST(sum(CASE WHEN pct_rank < 0.05 THEN cents ELSE 0 END) AS DOUBLE) / 100.0)
+             / nullif(CAST(max(total) AS DOUBLE) / 100.0, 0) * 10) / 10 AS top_5pct_volume_share,
+       round(100.0 * (CAST(sum(CASE WHEN pct_rank < 0.10 THEN cents ELSE 0 END) AS DOUBLE) / 100.0)
+             / nullif(CAST(max(total) AS DOUBLE) / 100.0, 0) * 10) / 10 AS top_10pct_volume_share
+FROM r GROUP BY corridor
+"""

@@ -400,3 +400,47 @@ def senders_multiple_corridors(transfers: DataFrame) -> DataFrame:
         F.count_distinct("dest_currency").cast("long").alias("n_currencies"),
         F.max("dest_currency").alias("top_currency"))
     return per.where(F.col("n_corridors") >= 2)
+
+
+def sender_cohort_retention(staged: DataFrame) -> DataFrame:
+    """Senders by month of first transfer, and how many send again each later month.
+
+    One row per (cohort month, months since) with at least one active
+    sender: ``n_active`` senders of the cohort who sent in that month,
+    ``cohort_size`` the senders whose first transfer fell in the cohort
+    month, and ``retention_pct`` = 100 x n_active / cohort_size. Activity is
+    first reduced to distinct (sender, month) pairs, so the per-sender window
+    sees at most one row per month.
+    """
+    activity = (staged.where(F.col("customer_id").isNotNull() & F.col("transfer_date").isNotNull())
+                      .select("customer_id", F.trunc("transfer_date", "month").alias("month"))
+                      .distinct())
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    tagged = activity.select("month", first.alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("long")
+    per = tagged.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_active"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(
+        Window.partitionBy("cohort_month"))
+    return (per.select("cohort_month", "months_since", "n_active", size.alias("cohort_size"))
+               .withColumn("retention_pct",
+                           F.lit(100.0) * F.col("n_active") / F.col("cohort_size"))
+               .orderBy("cohort_month", "months_since"))
+
+
+# Reference SQL: cohort retention.
+SENDER_COHORT_RETENTION_SQL = f"""
+WITH stg AS ({STAGE_TRANSFERS_SQL}),
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', transfer_date) AS DATE) AS month
+      FROM stg WHERE customer_id IS NOT NULL AND transfer_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY customer_id),
+p AS (SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.month) AS BIGINT) AS months_since,
+             count(*) AS n_active
+      FROM a JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_month, months_since, CAST(n_active AS BIGINT) AS n_active,
+       CAST(max(CASE WHEN months_since = 0 THEN n_active END) OVER (PARTITION BY cohort_month) AS BIGINT)
+         AS cohort_size,
+       100.0 * n_active / max(CASE WHEN months_since = 0 THEN n_active END) OVER (PARTITION BY cohort_month)
+         AS retention_pct
+FROM p ORDER BY cohort_month, months_since
+"""

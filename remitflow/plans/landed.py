@@ -239,3 +239,13 @@ def reconcile_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged total against the customer mart total."""
     staged = _staged(spark, base_dir)
     return quality.reconcile_volume(staged, customers.customer_rfm(customers.customer_metrics(staged)))
+
+
+def corridor_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each corridor's volume held by its top senders."""
+    return concentration.corridor_concentration(_staged(spark, base_dir))
+
+
+def sender_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly cohorts of senders and how many send again."""
+    return marts.sender_cohort_retention(_staged(spark, base_dir))

@@ -210,6 +210,27 @@ def lines_to_transfers(clean: DataFrame) -> DataFrame:
                              "send_amount_gbp", F.col("n_line_items").cast("long")))
 
 
+def lines_to_transfers_one_pass(clean: DataFrame) -> DataFrame:
+    """:func:`lines_to_transfers` as a single aggregation per invoice.
+
+    Gives the same rows. It is the form for streaming, where one stateful
+    aggregation keeps each invoice's state and merges late lines into it.
+    """
+    d = F.col("invoice_date")
+    first_customer = F.min(F.struct(d.alias("t"), F.col("customer_id").alias("v")))
+    first_country = F.min(F.struct(d.alias("t"), F.col("country").alias("v")))
+    return (clean.groupBy("invoice")
+                 .agg(first_customer.alias("_c"), first_country.alias("_s"),
+                      F.min(d).alias("transfer_ts"),
+                      F.sum(to_minor_units(F.col("line_amount_gbp"))).alias("cents"),
+                      F.count(F.lit(1)).alias("n_line_items"))
+                 .select(F.col("invoice").alias("transfer_id"),
+                         F.col("_c.v").alias("customer_id"), "transfer_ts",
+                         F.col("_s.v").alias("source_country"),
+                         (F.col("cents") / F.lit(100.0)).alias("send_amount_gbp"),
+                         F.col("n_line_items").cast("long")))
+
+
 def transfer_counts(transfers: DataFrame) -> DataFrame:
     """Number of transfers and of distinct senders."""
     return transfers.agg(F.count(F.lit(1)).cast("long").alias("n_transfers"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from remitflow.operators.ingest import clean_lines, lines_to_transfers, to_canonical_lines
+from remitflow.operators.ingest import clean_lines, lines_to_transfers_one_pass, to_canonical_lines
 from remitflow.streaming.changelog import latest_rows, run_until_caught_up, write_batch
 
 TRANSFER_ROW_SCHEMA = T.StructType([
@@ -29,7 +29,7 @@ TRANSFER_ROW_SCHEMA = T.StructType([
 
 def transfers_from_line_stream(lines: DataFrame) -> DataFrame:
     """The streaming plan: raw line stream to per-invoice transfer state."""
-    return lines_to_transfers(clean_lines(to_canonical_lines(lines)))
+    return lines_to_transfers_one_pass(clean_lines(to_canonical_lines(lines)))
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, schema: T.StructType,

@@ -79,24 +79,41 @@ def assign_destinations(origins: DataFrame, weights: DataFrame, seed: int = SEED
     return keyed.join(iv, cond, "left").select("customer_id", "origin_country", "dest_country")
 
 
+def attach_destination(transfers: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Copy each sender's destination onto all their transfers.
+
+    A shuffle join on ``customer_id``; adaptive execution splits the
+    partition of a sender who holds a large share of the transfers.
+    """
+    return transfers.join(assignments.select("customer_id", "dest_country"), "customer_id", "left")
+
+
+def attach_currency(df: DataFrame, country_currencies: DataFrame) -> DataFrame:
+    """Destination country to receiving currency; a miss gives null."""
+    return join_dimension(df, country_currencies.select("dest_country", "dest_currency"),
+                          "dest_country", "left")
+
+
+def label_corridors(df: DataFrame, base_currency: str = BASE_CURRENCY) -> DataFrame:
+    """Constant send currency and ``'<source> -> <dest>'`` (null if either is null)."""
+    corridor = F.concat(F.col("source_country"), F.lit(" -> "), F.col("dest_country"))
+    return df.withColumns({"corridor": corridor, "send_currency": F.lit(base_currency)})
+
+
 def assign_corridors(transfers: DataFrame, assignments: DataFrame,
                      country_currencies: DataFrame, base_currency: str = BASE_CURRENCY
                      ) -> DataFrame:
     """Label each transfer with its sender's destination, currencies and corridor.
 
     The corridor uses the transfer's own source country, so a sender who
-    changes source has several corridors. The sender join is a shuffle join
-    on ``customer_id``; adaptive execution splits a hot sender's partition.
+    changes source has several corridors.
     """
-    dest = assignments.select("customer_id", "dest_country")
-    labelled = transfers.join(dest, "customer_id", "left")
-    labelled = join_dimension(labelled, country_currencies.select("dest_country", "dest_currency"),
-                              "dest_country", "left")
-    corridor = F.concat(F.col("source_country"), F.lit(" -> "), F.col("dest_country"))
+    labelled = label_corridors(
+        attach_currency(attach_destination(transfers, assignments), country_currencies),
+        base_currency)
     return labelled.select(
         "transfer_id", "customer_id", "transfer_ts", "source_country", "dest_country",
-        corridor.alias("corridor"), F.lit(base_currency).alias("send_currency"),
-        "dest_currency", "send_amount_gbp", "n_line_items")
+        "corridor", "send_currency", "dest_currency", "send_amount_gbp", "n_line_items")
 
 
 def distinct_corridors(labelled: DataFrame) -> DataFrame:

@@ -36,33 +36,50 @@ def fx_dimension(fx_rates: DataFrame) -> DataFrame:
                            F.col("as_of").cast("string"))
 
 
-def apply_fx_and_fees(labelled: DataFrame, tariffs: DataFrame, fx: DataFrame) -> DataFrame:
-    """Attach tariff and mid-rate, then compute rate, fee, cost, payout and margin.
+def attach_tariff(df: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Fee rate, fee floor and spread of each transfer's corridor; misses give null."""
+    return join_dimension(df, tariffs.select("corridor", "fee_pct", "min_fee_gbp", "fx_spread"),
+                          "corridor", "left")
 
-    Misses on either dimension give nulls. The fee is null when either the
-    floor or the percentage is missing.
-    """
-    priced = join_dimension(labelled, tariffs.select("corridor", "fee_pct", "min_fee_gbp",
-                                                     "fx_spread"), "corridor", "left")
+
+def attach_mid_rate(df: DataFrame, fx: DataFrame) -> DataFrame:
+    """Static mid-rate of the receiving currency as ``fx_mid_rate``; a miss gives null."""
     rates = fx.select(F.col("currency").alias("dest_currency"),
                       F.col("gbp_mid_rate").alias("fx_mid_rate"))
-    priced = join_dimension(priced, rates, "dest_currency", "left")
+    return join_dimension(df, rates, "dest_currency", "left")
+
+
+def convert_fx(df: DataFrame) -> DataFrame:
+    """Customer rate (mid less spread, 6 dp), payout and FX margin (2 dp).
+
+    The payout uses the rounded customer rate.
+    """
     amount, spread = F.col("send_amount_gbp"), F.col("fx_spread")
-    floor_fee, pct = F.col("min_fee_gbp"), F.col("fee_pct")
-    fee = F.when(floor_fee.isNull() | pct.isNull() | amount.isNull(), F.lit(None).cast("double")) \
-           .otherwise(F.greatest(floor_fee, pct * amount))
-    customer_rate = round_even(F.col("fx_mid_rate") * (F.lit(1.0) - spread), 6)
-    priced = priced.withColumns({
-        "customer_rate": customer_rate,
-        "fee_gbp": round_even(fee, 2),
-    })
-    return priced.withColumns({
-        "total_cost_gbp": round_even(amount + F.col("fee_gbp"), 2),
+    with_rate = df.withColumn(
+        "customer_rate", round_even(F.col("fx_mid_rate") * (F.lit(1.0) - spread), 6))
+    return with_rate.withColumns({
         "recipient_amount": round_even(amount * F.col("customer_rate"), 2),
         "fx_margin_gbp": round_even(amount * spread, 2),
     })
 
 
+def apply_fees(df: DataFrame) -> DataFrame:
+    """Fee = larger of floor and rate x amount (2 dp), added on top of the amount.
+
+    The fee is null when the floor, the rate or the amount is missing.
+    """
+    amount, floor_fee, pct = F.col("send_amount_gbp"), F.col("min_fee_gbp"), F.col("fee_pct")
+    fee = F.when(floor_fee.isNull() | pct.isNull() | amount.isNull(), F.lit(None).cast("double")) \
+           .otherwise(F.greatest(floor_fee, pct * amount))
+    with_fee = df.withColumn("fee_gbp", round_even(fee, 2))
+    return with_fee.withColumn("total_cost_gbp", round_even(amount + F.col("fee_gbp"), 2))
+
+
+def apply_fx_and_fees(labelled: DataFrame, tariffs: DataFrame, fx: DataFrame) -> DataFrame:
+    """Attach tariff and mid-rate, then compute rate, fee, cost, payout and margin."""
+    return apply_fees(convert_fx(attach_mid_rate(attach_tariff(labelled, tariffs), fx)))
+
+
 def select_fact(priced: DataFrame) -> DataFrame:
     """The 17 fact columns in their published order."""
     return priced.select(*FACT_COLUMNS)

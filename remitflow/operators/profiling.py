@@ -1,9 +1,10 @@
 """Profiles and integrity counts over landed transfers.
 
 Exact medians are taken by position in a distributed sort (see
-:mod:`remitflow.operators.ranking`) rather than by collecting every distinct
-value of a group into one aggregation buffer, so a corridor holding a third
-of all rows is still split across tasks. The ``approx_`` variants use Spark's
+:mod:`remitflow.operators.ranking`) of a narrow band around the median that a
+sketch picks out, rather than by collecting every distinct value of a group
+into one aggregation buffer, so a corridor holding a third of all rows is
+still split across tasks and only a sliver of it is sorted. The ``approx_`` variants use Spark's
 sketches (``percentile_approx``, ``approx_count_distinct``) for inputs where a
 bounded error is acceptable.
 """
@@ -31,26 +32,59 @@ def _with_tiebreak(df: DataFrame) -> DataFrame:
     return df.withColumn(_TIE, F.monotonically_increasing_id())
 
 
-def group_medians(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
+# Half-width, in quantile terms, of the band around the median that is
+# sorted exactly; three times the sketch's rank error keeps the median inside.
+_BAND_MARGIN_RANKS = 3.0
+
+
+def group_medians(df: DataFrame, group: str, value: str, name: str = "median",
+                  accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values).
 
-    Null values are ignored; groups with no values are absent. Rows are
-    positioned in one distributed sort on (group, value); the median rows are
-    then picked by their offset inside the group.
+    Meant for a bounded set of groups chosen by the caller (one sketch row
+    per group reaches the driver). Null values are ignored; groups without
+    values are absent.
+
+    A ``percentile_approx`` sketch brackets each median in a narrow value
+    band; one counting pass gives the number of values below the band, and
+    only the band is positioned by a distributed sort, so the work is a few
+    scans rather than a sort of every value. A group whose median falls
+    outside its band (the sketch's bound failed) is sorted in full instead.
     """
-    vals = _with_tiebreak(df.where(F.col(value).isNotNull()).select(group, value))
+    spark = df.sparkSession
+    v = F.col(value)
+    vals = _with_tiebreak(df.where(v.isNotNull()).select(group, value))
+    margin = _BAND_MARGIN_RANKS / accuracy
+    quantiles = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    sketch = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
+                                     F.percentile_approx(value, quantiles, accuracy).alias("q"))
+    bounds = sketch.select(group, "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
+    joined = vals.join(F.broadcast(bounds), group)
+    counted = joined.groupBy(group).agg(
+        F.first("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"),
+        F.count_if(v < F.col("lo")).alias("below"),
+        F.count_if((v >= F.col("lo")) & (v <= F.col("hi"))).alias("inside")).collect()
+    plan = []
+    for r in counted:
+        first, second = (r["n"] - 1) // 2, r["n"] // 2
+        banded = r["below"] <= first and second < r["below"] + r["inside"]
+        lo, hi, below = (r["lo"], r["hi"], r["below"]) if banded else (None, None, 0)
+        plan.append((r[group], lo, hi, first - below, second - below))
+    if not plan:
+        return spark.createDataFrame([], f"`{group}` {dict(vals.dtypes)[group]}, `{name}` double")
+    schema = f"`{group}` {dict(vals.dtypes)[group]}, __rf_lo double, __rf_hi double, " \
+             "__rf_t1 long, __rf_t2 long"
+    targets = F.broadcast(spark.createDataFrame(plan, schema))
+    in_band = ((F.col("__rf_lo").isNull() | (v >= F.col("__rf_lo")))
+               & (F.col("__rf_hi").isNull() | (v <= F.col("__rf_hi"))))
+    band = vals.join(targets, group).where(in_band)
     positioned, _ = with_global_position(
-        vals, [F.col(group).asc_nulls_first(), F.col(value).asc(), F.col(_TIE).asc()], "__rf_pos")
-    bounds = positioned.groupBy(group).agg(F.min("__rf_pos").alias("__rf_start"),
-                                           F.count(F.lit(1)).alias("__rf_n"))
-    joined = positioned.join(bounds, positioned[group].eqNullSafe(bounds[group]), "inner") \
-                       .drop(bounds[group])
+        band, [F.col(group).asc_nulls_first(), v.asc(), F.col(_TIE).asc()], "__rf_pos")
+    starts = positioned.groupBy(group).agg(F.min("__rf_pos").alias("__rf_start"))
     offset = F.col("__rf_pos") - F.col("__rf_start")
-    lo = F.floor((F.col("__rf_n") - F.lit(1)) / F.lit(2))
-    hi = F.ceil((F.col("__rf_n") - F.lit(1)) / F.lit(2))
-    middle = joined.where((offset == lo) | (offset == hi))
-    return middle.groupBy(group).agg(
-        ((F.min(value) + F.max(value)) / F.lit(2.0)).alias(name))
+    middle = (positioned.join(starts, group)
+                        .where((offset == F.col("__rf_t1")) | (offset == F.col("__rf_t2"))))
+    return middle.groupBy(group).agg(((F.min(value) + F.max(value)) / F.lit(2.0)).alias(name))
 
 
 def exact_median(values: DataFrame, value: str) -> tuple[DataFrame, int]:
@@ -58,14 +92,12 @@ def exact_median(values: DataFrame, value: str) -> tuple[DataFrame, int]:
 
     Returns a one-row frame (null median when there are no values).
     """
-    vals = _with_tiebreak(values.where(F.col(value).isNotNull()).select(value))
-    positioned, n = with_global_position(vals, [F.col(value).asc(), F.col(_TIE).asc()],
-                                         "__rf_pos")
-    if n == 0:
-        return positioned.agg(F.lit(None).cast("double").alias("median")), 0
-    lo, hi = (n - 1) // 2 + 1, n // 2 + 1
-    middle = positioned.where(F.col("__rf_pos").isin(lo, hi))
-    return middle.agg(((F.min(value) + F.max(value)) / F.lit(2.0)).alias("median")), n
+    spark = values.sparkSession
+    one = values.select(F.lit(1).alias("__rf_all"), value)
+    n = one.where(F.col(value).isNotNull()).count()
+    medians = group_medians(one, "__rf_all", value, "median")
+    base = spark.range(1).select(F.lit(1).alias("__rf_all"))
+    return base.join(medians, "__rf_all", "left").select("median"), n
 
 
 def _per_sender_counts(transfers: DataFrame) -> DataFrame:

@@ -84,3 +84,43 @@ def test_positions_property(spark, rows):
     got = sorted((r.pos, r.v, r.k) for r in positioned.collect())
     want = [(i + 1, v, k) for i, (v, k) in enumerate(sorted(rows, key=lambda t: (-t[0], t[1])))]
     assert n == len(rows) and got == want
+
+
+@pytest.mark.parametrize("accuracy", [3, 50, 10_000])
+def test_group_medians_match_brute_force(spark, accuracy):
+    import statistics
+
+    from remitflow.operators.profiling import exact_median, group_medians
+
+    rng = random.Random(accuracy)
+    rows = [(f"g{rng.randint(0, 4)}", float(rng.choice([rng.randint(0, 30), 7, 7, 7])))
+            for _ in range(700)] + [("g5", None), ("g6", 2.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in group_medians(df, "g", "v", accuracy=accuracy).collect()}
+    want = {}
+    for g in {g for g, v in rows if v is not None}:
+        want[g] = statistics.median([v for gg, v in rows if gg == g and v is not None])
+    assert got == want
+    median, n = exact_median(df, "v")
+    assert n == 701 and median.first().median == statistics.median(
+        [v for _, v in rows if v is not None])
+
+
+def test_exact_median_of_nothing_is_null(spark):
+    from remitflow.operators.profiling import exact_median
+
+    median, n = exact_median(spark.createDataFrame([(None,)], "v double"), "v")
+    assert n == 0 and median.first().median is None
+
+
+def test_group_medians_fall_back_when_the_band_misses(spark, monkeypatch):
+    import statistics
+
+    from remitflow.operators import profiling
+
+    monkeypatch.setattr(profiling, "_BAND_MARGIN_RANKS", 0.0)
+    rng = random.Random(11)
+    rows = [("a", float(rng.randint(0, 1000))) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = profiling.group_medians(df, "g", "v", accuracy=2).first().median
+    assert got == statistics.median([v for _, v in rows])

@@ -6,9 +6,9 @@ to transfers, draw destinations and corridors, draw tariffs, price, report
 the integrity profile (it never fails the run), then write the fact and both
 dimensions as tables and as CSV, replacing earlier output.
 
-The labelled transfers feed both the tariff draw and the pricing join, so
-they are written once to the shared folder instead of being rebuilt
-from the raw lines twice.
+The transfers feed both the sender origins and the labelling join, and the
+labelled transfers feed both the tariff draw and the pricing join, so each is
+written once to the shared folder instead of being rebuilt from the raw lines.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def prepare_transfers(spark: SparkSession, extracts: dict[str, DataFrame], weigh
     audit = ingest.cleaning_audit(lines).first().asDict()
     log.info("lines in %(lines_in)s, kept %(lines_kept)s, dropped %(lines_dropped)s", audit)
 
-    transfers = ingest.lines_to_transfers(ingest.clean_lines(lines))
+    transfers = materialize(ingest.lines_to_transfers(ingest.clean_lines(lines)), "transfers")
     assignments = corridors.assign_destinations(corridors.sender_origins(transfers), weights, seed)
     labelled = corridors.assign_corridors(transfers, assignments, country_currencies)
     labelled = materialize(labelled, "labelled")

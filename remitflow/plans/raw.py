@@ -51,9 +51,11 @@ def _assignments(spark, base_dir, transfers=None):
 
 
 def _labelled(spark, base_dir):
-    """Labelled transfers, checkpointed: tariffs and pricing both read them."""
+    """Labelled transfers, written once: tariffs and pricing both read them."""
     ensure_checkpoint_dir(spark)
-    transfers = _transfers(spark, base_dir)
+    # the transfers feed both the sender origins and the labelling join; Spark
+    # does not reuse the line aggregation across the two, so write it once
+    transfers = materialize(_transfers(spark, base_dir), "transfers")
     labelled = corridors.assign_corridors(transfers, _assignments(spark, base_dir, transfers),
                                           read_table(spark, base_dir, "country_currencies"))
     return materialize(labelled, "labelled")

@@ -444,3 +444,48 @@ SELECT cohort_month, months_since, CAST(n_active AS BIGINT) AS n_active,
          AS retention_pct
 FROM p ORDER BY cohort_month, months_since
 """
+
+
+def fx_margin_by_currency(transfers: DataFrame) -> DataFrame:
+    """Provider FX margin and effective spread per receiving currency and month.
+
+    One row per (dest_currency, month of transfer_ts) with rows; a null
+    currency is its own group. Volume and margin are exact pence sums rounded
+    to 2 dp; ``effective_spread_pct`` = 100 x margin / volume over rows with
+    both values, unrounded, null when that volume is 0.
+    """
+    month = F.trunc(F.to_date(F.col("transfer_ts").cast("timestamp_ntz")), "month")
+    both = F.col("send_amount_gbp").isNotNull() & F.col("fx_margin_gbp").isNotNull()
+    per = (transfers.where(F.col("transfer_ts").isNotNull())
+                    .groupBy("dest_currency", month.alias("month"))
+                    .agg(F.count(F.lit(1)).alias("n_transfers"),
+                         _cents_sum("send_amount_gbp").alias("vol"),
+                         _cents_sum("fx_margin_gbp").alias("margin"),
+                         F.sum(F.when(both, to_minor_units(F.col("send_amount_gbp")))).alias("vol_both"),
+                         F.sum(F.when(both, to_minor_units(F.col("fx_margin_gbp")))).alias("margin_both")))
+    return per.select(
+        "dest_currency", "month", "n_transfers",
+        round_away(F.col("vol").cast("double") / F.lit(100.0), 2).alias("volume_gbp"),
+        round_away(F.col("margin").cast("double") / F.lit(100.0), 2).alias("fx_margin_gbp"),
+        F.try_divide(F.lit(100.0) * F.col("margin_both").cast("double"),
+                     F.col("vol_both").cast("double")).alias("effective_spread_pct"))
+
+
+# Reference SQL: FX margin per currency and month.
+FX_MARGIN_BY_CURRENCY_SQL = """
+WITH p AS (
+  SELECT dest_currency, CAST(date_trunc('month', CAST(transfer_ts AS DATE)) AS DATE) AS month,
+         count(*) AS n,
+         sum(CAST(round(send_amount_gbp * 100) AS BIGINT)) AS vol,
+         sum(CAST(round(fx_margin_gbp * 100) AS BIGINT)) AS margin,
+         sum(CASE WHEN send_amount_gbp IS NOT NULL AND fx_margin_gbp IS NOT NULL
+                  THEN CAST(round(send_amount_gbp * 100) AS BIGINT) END) AS vol_both,
+         sum(CASE WHEN send_amount_gbp IS NOT NULL AND fx_margin_gbp IS NOT NULL
+                  THEN CAST(round(fx_margin_gbp * 100) AS BIGINT) END) AS margin_both
+  FROM transfers WHERE transfer_ts IS NOT NULL GROUP BY 1, 2)
+SELECT dest_currency, month, CAST(n AS BIGINT) AS n_transfers,
+       round(CAST(vol AS DOUBLE) / 100.0 * 100) / 100 AS volume_gbp,
+       round(CAST(margin AS DOUBLE) / 100.0 * 100) / 100 AS fx_margin_gbp,
+       100.0 * CAST(margin_both AS DOUBLE) / nullif(CAST(vol_both AS DOUBLE), 0) AS effective_spread_pct
+FROM p
+"""

@@ -249,3 +249,8 @@ def corridor_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
 def sender_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly cohorts of senders and how many send again."""
     return marts.sender_cohort_retention(_staged(spark, base_dir))
+
+
+def fx_margin_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """FX margin and effective spread per receiving currency and month."""
+    return marts.fx_margin_by_currency(read_transfers(spark, base_dir))

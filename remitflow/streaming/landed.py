@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from remitflow.functions.calendar import day_label, is_weekend, iso_dow
 from remitflow.functions.money import to_minor_units
 from remitflow.functions.rounding import round_away
 from remitflow.operators.customers import stage_transfers
@@ -198,3 +199,45 @@ def current_upserted(spark: SparkSession, target_dir: str, schema: T.StructType)
     merged = latest_rows(spark, target_dir, ["transfer_id"], state)
     cols = [f.name for f in schema.fields if f.name not in ("transfer_id", ARRIVAL_COLUMN)]
     return merged.select("transfer_id", *[F.col(f"__rf_row.`{c}`").alias(c) for c in cols])
+
+
+# -- weekday seasonality ----------------------------------------------------
+
+WEEKDAY_STATE = T.StructType([
+    T.StructField("iso_dow", T.LongType()),
+    T.StructField("day_name", T.StringType()),
+    T.StructField("is_weekend", T.BooleanType()),
+    T.StructField("n_transfers", T.LongType()),
+    T.StructField("cents", T.LongType()),
+])
+
+
+def weekday_state(transfers: DataFrame) -> DataFrame:
+    """Mergeable state per ISO weekday: rows and pence.
+
+    Seven keys only, so each micro-batch combines its rows per weekday before
+    the shuffle and the state store holds seven rows.
+    """
+    d = F.col("transfer_date")
+    staged = stage_transfers(transfers).where(d.isNotNull())
+    return staged.groupBy(iso_dow(d).alias("iso_dow"), day_label(d).alias("day_name"),
+                          is_weekend(d).alias("is_weekend")).agg(
+        F.count(F.lit(1)).alias("n_transfers"),
+        F.sum(to_minor_units(F.col("send_amount_gbp"))).alias("cents"))
+
+
+def stream_seasonality_weekday(spark: SparkSession, source_dir: str, out_dir: str,
+                               checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep transfers and volume per ISO weekday current; return them once caught up."""
+    plan = weekday_state(read_transfer_stream(spark, source_dir, files_per_batch=files_per_batch))
+    run_until_caught_up(plan, lambda rows, batch_id: write_batch(rows, batch_id, out_dir),
+                        checkpoint_dir)
+    return current_seasonality_weekday(spark, out_dir)
+
+
+def current_seasonality_weekday(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Weekday seasonality as of the last committed batch, ordered by weekday."""
+    rows = latest_rows(spark, out_dir, ["iso_dow", "day_name", "is_weekend"], WEEKDAY_STATE)
+    return rows.select("iso_dow", "day_name", "is_weekend", "n_transfers",
+                       round_away(F.col("cents") / F.lit(100.0), 2).alias("total_volume_gbp")
+                       ).orderBy("iso_dow")

@@ -119,3 +119,15 @@ def test_approximate_profiles_stay_in_their_bands(spark):
     for r in marts.corridor_summary(staged).collect():
         estimate, true = approx_rows[tuple(r[:4])], r.n_senders
         assert true * 0.95 - 1 < estimate < true * 1.05 + 1
+
+
+def test_weekday_stream_matches_batch(spark, scratch):
+    transfers = read_table(spark, os.path.join(data_root(), SMALL), "transfers")
+    files = _land(spark, transfers, f"{scratch}/all")
+    source = f"{scratch}/source"
+    _arrive(files[:2], source)
+    landed.stream_seasonality_weekday(spark, source, f"{scratch}/out", f"{scratch}/ck")
+    _arrive(files[2:], source)
+    got = landed.stream_seasonality_weekday(spark, source, f"{scratch}/out", f"{scratch}/ck")
+    want = marts.seasonality_weekday(customers.stage_transfers(transfers))
+    assert got.collect() == want.collect()

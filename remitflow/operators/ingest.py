@@ -387,3 +387,19 @@ j AS (SELECT coalesce(reason, 'kept') AS outcome FROM ({judged}))
 SELECT o.outcome, CAST(count(j.outcome) AS BIGINT) AS n_lines
 FROM o LEFT JOIN j ON o.outcome = j.outcome GROUP BY o.outcome
 """
+
+# Reference SQL: required columns missing from each extract after mapping.
+REQUIRE_COLUMNS_SQL = f"""
+WITH t(source_table) AS (VALUES ('invoice_lines'), ('legacy_invoice_lines')),
+req(name) AS (VALUES ('invoice'), ('price'), ('customer_id'), ('invoice_date'), ('quantity'),
+                     ('country')),
+have AS (SELECT source_table, column_name AS name FROM ({NORMALIZE_COLUMNS_SQL})),
+miss AS (SELECT t.source_table, req.name FROM t CROSS JOIN req
+         WHERE NOT EXISTS (SELECT 1 FROM have h
+                           WHERE h.source_table = t.source_table AND h.name = req.name))
+SELECT t.source_table,
+       coalesce((SELECT list(m.name ORDER BY m.name) FROM miss m
+                 WHERE m.source_table = t.source_table), CAST([] AS VARCHAR[])) AS missing_columns,
+       NOT EXISTS (SELECT 1 FROM miss m WHERE m.source_table = t.source_table) AS is_valid
+FROM t
+"""

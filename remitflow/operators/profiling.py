@@ -277,12 +277,19 @@ SELECT CAST(count(*) AS BIGINT) AS n_senders,
 FROM c
 """
 
-# Reference SQL: busiest corridors with median amounts.
+# Reference SQL: busiest corridors with median amounts (mean of the two middle values).
 TOP_CORRIDORS_SQL = """
-SELECT corridor, CAST(count(*) AS BIGINT) AS n_transfers,
-       CAST(median(send_amount_gbp) AS DOUBLE) AS median_send_gbp
-FROM transfers WHERE corridor IS NOT NULL
-GROUP BY corridor ORDER BY n_transfers DESC, corridor ASC LIMIT 8
+WITH c AS (SELECT corridor, count(*) AS n_transfers FROM transfers WHERE corridor IS NOT NULL
+           GROUP BY corridor ORDER BY n_transfers DESC, corridor ASC LIMIT 8),
+v AS (SELECT t.corridor, t.send_amount_gbp AS v,
+             row_number() OVER (PARTITION BY t.corridor ORDER BY t.send_amount_gbp) - 1 AS i,
+             count(*) OVER (PARTITION BY t.corridor) AS n
+      FROM transfers t JOIN c ON t.corridor = c.corridor WHERE t.send_amount_gbp IS NOT NULL),
+m AS (SELECT corridor, (min(v) + max(v)) / 2.0 AS median_send_gbp FROM v
+      WHERE i = (n - 1) // 2 OR i = n // 2 GROUP BY corridor)
+SELECT c.corridor, CAST(c.n_transfers AS BIGINT) AS n_transfers,
+       CAST(m.median_send_gbp AS DOUBLE) AS median_send_gbp
+FROM c LEFT JOIN m ON c.corridor = m.corridor ORDER BY c.n_transfers DESC, c.corridor ASC
 """
 
 # Reference SQL: integrity counts.
@@ -294,12 +301,14 @@ SELECT CAST(count(*) FILTER (WHERE t.corridor IS NULL) AS BIGINT) AS null_corrid
 FROM transfers t LEFT JOIN tariffs d ON t.corridor = d.corridor
 """
 
-# Reference SQL: median fee rate.
+# Reference SQL: median fee rate (mean of the two middle values).
 MEDIAN_FEE_RATE_SQL = """
-SELECT CAST(median(100.0 * fee_gbp / send_amount_gbp) AS DOUBLE) AS median_fee_pct,
-       CAST(count(*) AS BIGINT) AS n_rows
-FROM transfers
-WHERE fee_gbp IS NOT NULL AND send_amount_gbp IS NOT NULL AND send_amount_gbp <> 0
+WITH r AS (SELECT 100.0 * fee_gbp / send_amount_gbp AS r FROM transfers
+           WHERE fee_gbp IS NOT NULL AND send_amount_gbp IS NOT NULL AND send_amount_gbp <> 0),
+o AS (SELECT r, row_number() OVER (ORDER BY r) - 1 AS i, count(*) OVER () AS n FROM r)
+SELECT CAST((SELECT (min(r) + max(r)) / 2.0 FROM o WHERE i = (n - 1) // 2 OR i = n // 2) AS DOUBLE)
+         AS median_fee_pct,
+       CAST((SELECT count(*) FROM r) AS BIGINT) AS n_rows
 """
 
 # Reference SQL: fee floor share per corridor.

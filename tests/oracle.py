@@ -61,7 +61,7 @@ def _close(a, b, rel):
     return a == b
 
 
-def assert_same_rows(spark_df, sql: str, base_dir: str, rel: float = 1e-9,
+def assert_same_rows(spark_df, sql: str, base_dir: str, rel: float = 0.0,
                      ordered: bool = False) -> None:
     """Spark rows equal the SQL rows as a multiset (or in order)."""
     got = spark_df.toPandas()

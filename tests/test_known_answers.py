@@ -184,3 +184,40 @@ def test_destination_intervals_tile_unit_interval(spark):
                 for r in corridors.assign_destinations(origins, weights).collect()}
     assert assigned["1"] in {"India", "Poland", "Kenya"}
     assert assigned["2"] in {"India", "Kenya", "USA", "Poland"} and assigned["3"] is not None
+
+
+def test_quality_report_flags_each_planted_fault(spark):
+
+    from remitflow.operators.quality import quality_report
+
+    # made-up relations, each with one planted fault
+    transfers = spark.createDataFrame(
+        [("t1", "1", 10.0, "A -> B"), ("t2", "2", 5.0, None)],
+        "transfer_id string, customer_id string, send_amount_gbp double, corridor string")
+    tariffs = spark.createDataFrame([("A -> B",), ("A -> B",)], "corridor string")
+    fx = spark.createDataFrame([("EUR",), (None,)], "currency string")
+    staged = spark.createDataFrame([(10.0,), (5.0,)], "send_amount_gbp double")
+    rfm = spark.createDataFrame(
+        [("1", 1, 2, 6, "Loyal", "EUR", 10.0), ("2", 3, 3, 3, "Sleepy", None, -1.0)],
+        "customer_id string, r_score long, f_score long, m_score long, rfm_segment string, "
+        "top_currency string, monetary_gbp double")
+    conc = spark.createDataFrame([(150.0, 50.0, 50.0)],
+                                 "top_1pct_volume_share double, top_5pct_volume_share double, "
+                                 "top_10pct_volume_share double")
+    corr = spark.createDataFrame([("A -> B", 0, 1.0), ("A -> B", 2, 3.0)],
+                                 "corridor string, n_transfers long, total_volume_gbp double")
+    dom = spark.createDataFrame([(32,)], "day_of_month long")
+    wd = spark.createDataFrame([(8, "8-Someday")], "iso_dow long, day_name string")
+    report = {r.test: (r.failures, r.passed) for r in quality_report(
+        transfers, tariffs, fx, staged, rfm, conc, corr, dom, wd).collect()}
+    assert len(report) == 30
+    failing = {t for t, (f, ok) in report.items() if not ok}
+    assert failing == {
+        "fct_transfers.corridor.not_null", "dim_corridor.corridor.unique", "dim_fx.currency.not_null",
+        "dim_customer_rfm.m_score.accepted_values", "dim_customer_rfm.rfm_segment.accepted_values",
+        "dim_customer_rfm.top_currency.not_null", "dim_customer_rfm.monetary_gbp.accepted_range",
+        "fct_volume_concentration.top_1pct_volume_share.accepted_range",
+        "fct_corridor_summary.corridor.unique", "fct_corridor_summary.n_transfers.accepted_range",
+        "fct_seasonality_day_of_month.day_of_month.accepted_range",
+        "fct_seasonality_weekday.iso_dow.accepted_range", "assert_monetary_reconciles"}
+    assert report["assert_monetary_reconciles"] == (1, False)

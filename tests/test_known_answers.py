@@ -187,7 +187,6 @@ def test_destination_intervals_tile_unit_interval(spark):
 
 
 def test_quality_report_flags_each_planted_fault(spark):
-
     from remitflow.operators.quality import quality_report
 
     # made-up relations, each with one planted fault

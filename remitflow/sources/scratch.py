@@ -15,9 +15,20 @@ from pyspark.sql import DataFrame
 from remitflow.session import work_path
 
 
+_MARK = "_remitflow_materialized"
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Write ``df`` to a new folder in the shared folder and return it read back."""
+    """Write ``df`` to a new folder in the shared folder and return it read back.
+
+    A frame that this function itself returned is passed through unchanged;
+    any transformation of it yields a new frame, which is written again.
+    """
+    if getattr(df, _MARK, False):
+        return df
     spark = df.sparkSession
     path = work_path(spark, "materialized", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    setattr(written, _MARK, True)
+    return written

@@ -5,14 +5,16 @@ current values of every key the batch touched. ``foreachBatch`` writes those
 rows to ``<path>/batch_id=<n>``, replacing that folder, so a batch that Spark
 replays after a failure overwrites its own earlier attempt: nothing is lost
 or counted twice. Reading takes, per key, the row from the latest batch.
-Writes cost only the touched keys; the merge happens on read.
+Writes cost only the touched keys; the merge happens on read. State logs
+that a batch must re-read are split into hash buckets of the output key, so
+a batch opens only the buckets its keys fall in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,26 +26,53 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch of changed rows, replacing any earlier attempt."""
-    rows.write.mode("overwrite").parquet(batch_path(path, batch_id))
+BUCKET_COLUMN = "key_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Hash bucket of a key, so rows of one key always land in the same folder."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def write_batch(rows: DataFrame, batch_id: int, path: str,
+                bucket_keys: Sequence[str] | None = None,
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write one micro-batch of changed rows, replacing any earlier attempt.
+
+    With ``bucket_keys`` the rows are also split into hash-bucket folders, so
+    a later reader interested in a few keys opens only their buckets.
+    """
+    target = batch_path(path, batch_id)
+    if bucket_keys:
+        (rows.withColumn(BUCKET_COLUMN, bucket_of(bucket_keys, buckets))
+             .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(target))
+    else:
+        rows.write.mode("overwrite").parquet(target)
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str],
-                schema: T.StructType) -> DataFrame:
+                schema: T.StructType, bucketed: bool = False,
+                only_buckets: Sequence[int] | None = None) -> DataFrame:
     """Current table: for each key, the row written by the latest batch.
 
     ``schema`` describes the rows without the batch column; it also gives the
-    empty table when no batch has been written yet.
+    empty table when no batch has been written yet. For a bucketed log,
+    ``only_buckets`` limits the read to those bucket folders.
     """
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    extra = [T.StructField(BATCH_COLUMN, T.LongType())]
+    if bucketed:
+        extra.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
+    with_batch = T.StructType([*schema.fields, *extra])
     try:
         log = spark.read.schema(with_batch).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    if only_buckets is not None:
+        log = log.where(F.col(BUCKET_COLUMN).isin(list(only_buckets)))
+    values = [c for c in log.columns if c not in keys and c not in (BATCH_COLUMN, BUCKET_COLUMN)]
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__rf_row"))
     return newest.select(*keys, *[F.col(f"__rf_row.`{c}`").alias(c) for c in values])

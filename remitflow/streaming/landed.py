@@ -4,9 +4,10 @@ Distinct counts (transfers per sender, senders per corridor) cannot live in
 one streaming aggregation, so each job keeps its state one level finer:
 per (sender, transfer id) or per (corridor, sender). Those keys are never
 hot, the state store holds them, and every aggregate on them is mergeable.
-Each micro-batch then writes the touched fine rows to a change log and
-re-derives the touched output rows (senders or corridors) from it, upserting
-them into the output change log by their key. Reads take the latest row per
+Each micro-batch then writes the touched fine rows to a change log, split
+into hash buckets of the output key, and re-derives the touched output rows
+(senders or corridors) from the buckets it touched, upserting them into the
+output change log by their key. Reads take the latest row per
 key, so the final table equals the batch computation on all rows.
 """
 
@@ -23,7 +24,7 @@ from remitflow.operators.customers import stage_transfers
 from remitflow.operators.marts import CORRIDOR_KEY
 from remitflow.sources.tables import TRANSFER_SCHEMA
 from remitflow.streaming.changelog import (
-    batch_path, latest_rows, run_until_caught_up, touched, write_batch)
+    BUCKET_COLUMN, batch_path, latest_rows, run_until_caught_up, touched, write_batch)
 
 SENDER_TRANSFER_STATE = T.StructType([
     T.StructField("customer_id", T.StringType()),
@@ -69,6 +70,18 @@ def read_transfer_stream(spark: SparkSession, source_dir: str, schema: T.StructT
                  .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
 
+def _written_buckets(spark: SparkSession, state_dir: str, batch_id: int,
+                     schema: T.StructType) -> tuple[DataFrame, list[int]]:
+    """The batch just written to a bucketed state log, and the buckets it touched.
+
+    At most one row per bucket reaches the driver.
+    """
+    with_bucket = T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
+    written = spark.read.schema(with_bucket).parquet(batch_path(state_dir, batch_id))
+    hit = [r[0] for r in written.select(BUCKET_COLUMN).distinct().collect()]
+    return written.drop(BUCKET_COLUMN), hit
+
+
 # -- sender metrics ---------------------------------------------------------
 
 def sender_transfer_state(transfers: DataFrame) -> DataFrame:
@@ -108,9 +121,10 @@ def stream_customer_metrics(spark: SparkSession, source_dir: str, out_dir: str,
     state_dir, sender_dir = f"{out_dir}/sender_transfers", f"{out_dir}/senders"
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, batch_id, state_dir)
-        written = spark.read.schema(SENDER_TRANSFER_STATE).parquet(batch_path(state_dir, batch_id))
-        state = latest_rows(spark, state_dir, ["customer_id", "transfer_id"], SENDER_TRANSFER_STATE)
+        write_batch(changed, batch_id, state_dir, ["customer_id"])
+        written, hit = _written_buckets(spark, state_dir, batch_id, SENDER_TRANSFER_STATE)
+        state = latest_rows(spark, state_dir, ["customer_id", "transfer_id"], SENDER_TRANSFER_STATE,
+                            bucketed=True, only_buckets=hit)
         write_batch(senders_from_state(touched(written, state, ["customer_id"])), batch_id,
                     sender_dir)
 
@@ -149,9 +163,10 @@ def stream_corridor_summary(spark: SparkSession, source_dir: str, out_dir: str,
     fine_keys = [*CORRIDOR_KEY, "customer_id"]
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, batch_id, state_dir)
-        written = spark.read.schema(CORRIDOR_SENDER_STATE).parquet(batch_path(state_dir, batch_id))
-        state = latest_rows(spark, state_dir, fine_keys, CORRIDOR_SENDER_STATE)
+        write_batch(changed, batch_id, state_dir, list(CORRIDOR_KEY))
+        written, hit = _written_buckets(spark, state_dir, batch_id, CORRIDOR_SENDER_STATE)
+        state = latest_rows(spark, state_dir, fine_keys, CORRIDOR_SENDER_STATE,
+                            bucketed=True, only_buckets=hit)
         write_batch(corridors_from_state(touched(written, state, list(CORRIDOR_KEY))), batch_id,
                     corridor_dir)
 

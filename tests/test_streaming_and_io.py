@@ -131,3 +131,21 @@ def test_weekday_stream_matches_batch(spark, scratch):
     got = landed.stream_seasonality_weekday(spark, source, f"{scratch}/out", f"{scratch}/ck")
     want = marts.seasonality_weekday(customers.stage_transfers(transfers))
     assert got.collect() == want.collect()
+
+
+def test_read_lines_stacks_extracts_with_different_headers(spark, scratch):
+    # made-up lines in the two header layouts
+    current = spark.createDataFrame([("1", "A", "x", 2, "2024-01-05 09:00:00", 1.5, "7.0", "UK")],
+                                    "Invoice string, StockCode string, Description string, "
+                                    "Quantity long, InvoiceDate string, Price double, "
+                                    "CustomerID string, Country string")
+    legacy = spark.createDataFrame([("2", "B", "y", 1, "1/5/2023 8:26", 0.5, "8", "France")] * 2,
+                                   "InvoiceNo string, StockCode string, Description string, "
+                                   "Quantity long, InvoiceDate string, UnitPrice double, "
+                                   "CustomerID string, Country string")
+    write_csv(current, f"{scratch}/current", encoding=LATIN_1)
+    write_csv(legacy, f"{scratch}/legacy", encoding=LATIN_1)
+    from remitflow.sources.csv_files import read_lines
+
+    stacked = read_lines(spark, [f"{scratch}/current", f"{scratch}/legacy"])
+    assert multiset_equal(stacked, ingest.union_extracts(current, legacy))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from conftest import data_root
 from remitflow.operators import customers, ingest, marts, profiling
-from remitflow.sources.csv_files import LATIN_1, read_lines_csv, write_csv
+from remitflow.sources.csv_files import LATIN_1, read_lines, read_lines_csv, write_csv
 from remitflow.sources.tables import TRANSFER_SCHEMA, read_table
 from remitflow.sources.warehouse import multiset_equal
 from remitflow.streaming import landed, lines
@@ -145,7 +145,5 @@ def test_read_lines_stacks_extracts_with_different_headers(spark, scratch):
                                    "CustomerID string, Country string")
     write_csv(current, f"{scratch}/current", encoding=LATIN_1)
     write_csv(legacy, f"{scratch}/legacy", encoding=LATIN_1)
-    from remitflow.sources.csv_files import read_lines
-
     stacked = read_lines(spark, [f"{scratch}/current", f"{scratch}/legacy"])
     assert multiset_equal(stacked, ingest.union_extracts(current, legacy))

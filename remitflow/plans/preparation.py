@@ -74,7 +74,7 @@ def prepare_transfers(spark: SparkSession, extracts: dict[str, DataFrame], weigh
     audit = ingest.cleaning_audit(lines).first().asDict()
     log.info("lines in %(lines_in)s, kept %(lines_kept)s, dropped %(lines_dropped)s", audit)
 
-    transfers = materialize(ingest.lines_to_transfers(ingest.clean_lines(lines)), "transfers")
+    transfers = materialize(ingest.transfers_from_lines(lines), "transfers")
     assignments = corridors.assign_destinations(corridors.sender_origins(transfers), weights, seed)
     labelled = corridors.assign_corridors(transfers, assignments, country_currencies)
     labelled = materialize(labelled, "labelled")

@@ -41,7 +41,7 @@ def _clean(spark, base_dir):
 
 
 def _transfers(spark, base_dir):
-    return ingest.lines_to_transfers(_clean(spark, base_dir))
+    return ingest.transfers_from_lines(_lines(spark, base_dir))
 
 
 def _assignments(spark, base_dir, transfers=None):

@@ -220,3 +220,11 @@ def test_quality_report_flags_each_planted_fault(spark):
         "fct_seasonality_day_of_month.day_of_month.accepted_range",
         "fct_seasonality_weekday.iso_dow.accepted_range", "assert_monetary_reconciles"}
     assert report["assert_monetary_reconciles"] == (1, False)
+
+
+def test_one_pass_roll_up_equals_clean_then_roll_up(dirty):
+    from remitflow.sources.warehouse import multiset_equal
+
+    two_step = ingest.lines_to_transfers(ingest.clean_lines(dirty))
+    assert multiset_equal(ingest.transfers_from_lines(dirty), two_step)
+    assert multiset_equal(ingest.lines_to_transfers_one_pass(ingest.clean_lines(dirty)), two_step)

@@ -228,3 +228,23 @@ def test_one_pass_roll_up_equals_clean_then_roll_up(dirty):
     two_step = ingest.lines_to_transfers(ingest.clean_lines(dirty))
     assert multiset_equal(ingest.transfers_from_lines(dirty), two_step)
     assert multiset_equal(ingest.lines_to_transfers_one_pass(ingest.clean_lines(dirty)), two_step)
+
+
+def test_destination_draws_follow_the_weights_and_ignore_other_senders(spark):
+    from collections import Counter
+
+    weights = spark.createDataFrame(
+        [("North", "India", 5.0), ("North", "Poland", 3.0), ("North", "Kenya", 2.0),
+         (None, "USA", 1.0)], "source_country string, dest_country string, weight double")
+    # made-up sender ids
+    origins = spark.range(20_000).selectExpr("cast(id + 100000 as string) AS customer_id",
+                                             "'North' AS origin_country")
+    assigned = corridors.assign_destinations(origins, weights)
+    shares = Counter(r.dest_country for r in assigned.collect())
+    assert abs(shares["India"] / 20_000 - 0.5) < 0.02
+    assert abs(shares["Poland"] / 20_000 - 0.3) < 0.02
+    assert abs(shares["Kenya"] / 20_000 - 0.2) < 0.02
+    few = {r.customer_id: r.dest_country
+           for r in corridors.assign_destinations(origins.limit(50), weights).collect()}
+    many = {r.customer_id: r.dest_country for r in assigned.collect()}
+    assert all(many[c] == d for c, d in few.items())

@@ -271,6 +271,26 @@ def lines_country_changes(clean: DataFrame) -> DataFrame:
     """
     per_invoice = (clean.groupBy("customer_id", "invoice", "country")
                         .agg(F.min("invoice_date").alias("first_date")))
+    return _country_changes(per_invoice)
+
+
+def country_changes_from_lines(lines: DataFrame) -> DataFrame:
+    """:func:`lines_country_changes` straight from raw canonical lines.
+
+    The cleaning verdict gates the aggregates instead of filtering first, so
+    each line's date is parsed once; groups without a kept line are dropped.
+    """
+    judged = judge_lines(lines)
+    kept = F.col("reason").isNull()
+    per_invoice = (judged.groupBy(canonical_customer_id(F.col("customer_id")).alias("customer_id"),
+                                  "invoice", "country")
+                         .agg(F.min(F.when(kept, F.col("_ts"))).alias("first_date"),
+                              F.count_if(kept).alias("n"))
+                         .where(F.col("n") > 0).drop("n"))
+    return _country_changes(per_invoice)
+
+
+def _country_changes(per_invoice: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("first_date").alias("t"), F.col("country").alias("v")))
     per = per_invoice.groupBy("customer_id").agg(
         F.count_distinct("country").cast("long").alias("n_countries"),

@@ -112,7 +112,7 @@ def transfer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lines_country_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Senders whose kept lines show more than one country."""
-    return ingest.lines_country_changes(_clean(spark, base_dir))
+    return ingest.country_changes_from_lines(_lines(spark, base_dir))
 
 
 def duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:

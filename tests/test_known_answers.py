@@ -73,9 +73,10 @@ def test_roll_up_to_transfers_and_metrics(spark, dirty):
 
 
 def test_country_changes(dirty):
-    changes = ingest.lines_country_changes(ingest.clean_lines(dirty)).collect()
-    assert [(r.customer_id, r.n_countries, r.n_transfers, r.first_country) for r in changes] == \
-        [("7", 2, 2, "North")]
+    for changes in (ingest.lines_country_changes(ingest.clean_lines(dirty)).collect(),
+                    ingest.country_changes_from_lines(dirty).collect()):
+        assert [(r.customer_id, r.n_countries, r.n_transfers, r.first_country) for r in changes] == \
+            [("7", 2, 2, "North")]
 
 
 def test_missing_columns_stop_the_job(spark):

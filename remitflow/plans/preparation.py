@@ -1,7 +1,8 @@
 """The preparation job: raw invoice-line extracts to the priced transfer fact.
 
 Steps: read both extracts with declared schemas and map their headers, stop
-if a required column is missing, report lines in/kept/dropped, roll lines up
+if a required column is missing, report lines in/kept/dropped and write the
+dropped lines with their reason as a quarantine table, roll lines up
 to transfers, draw destinations and corridors, draw tariffs, price, report
 the integrity profile (it never fails the run), then write the fact and both
 dimensions as tables and as CSV, replacing earlier output.
@@ -73,6 +74,8 @@ def prepare_transfers(spark: SparkSession, extracts: dict[str, DataFrame], weigh
 
     audit = ingest.cleaning_audit(lines).first().asDict()
     log.info("lines in %(lines_in)s, kept %(lines_kept)s, dropped %(lines_dropped)s", audit)
+    base = out_dir.rstrip("/")
+    publish_table(ingest.line_rejections(lines), "quarantine_lines", f"{base}/quarantine_lines")
 
     transfers = materialize(ingest.transfers_from_lines(lines), "transfers")
     assignments = corridors.assign_destinations(corridors.sender_origins(transfers), weights, seed)
@@ -83,7 +86,6 @@ def prepare_transfers(spark: SparkSession, extracts: dict[str, DataFrame], weigh
     dim_fx = pricing.fx_dimension(fx_rates)
     fact = pricing.price_transfers(labelled, dim_corridor, dim_fx)
 
-    base = out_dir.rstrip("/")
     written_fact = publish_table(fact, "fct_transfers", f"{base}/fct_transfers")
     written_corridor = publish_table(dim_corridor, "dim_corridor", f"{base}/dim_corridor")
     written_fx = publish_table(dim_fx, "dim_fx", f"{base}/dim_fx")

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.operators import concentration, corridors, customers, ingest, pricing
-from remitflow.session import ensure_checkpoint_dir
+from remitflow.session import ensure_checkpoint_dir, work_path
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table
+from remitflow.sources.warehouse import publish_table
 
 EXTRACTS = ("invoice_lines", "legacy_invoice_lines")
 
@@ -90,9 +91,15 @@ def clean_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return _clean(spark, base_dir)
 
 
-def line_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dropped lines with the first rule they fail."""
-    return ingest.line_rejections(_lines(spark, base_dir))
+def line_rejections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dropped lines with the first rule they fail, written as the quarantine table.
+
+    The table ``quarantine_lines`` is replaced under ``out_dir`` (default: the
+    shared folder) and returned as read back.
+    """
+    location = f"{(out_dir or work_path(spark, 'quarantine')).rstrip('/')}/quarantine_lines"
+    return publish_table(ingest.line_rejections(_lines(spark, base_dir)), "quarantine_lines",
+                         location)
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:

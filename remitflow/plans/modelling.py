@@ -1,7 +1,7 @@
 """The modelling job: landed transfers to staging, metrics, five marts and tests.
 
 Staging and customer metrics are exposed as views (not stored). The metrics
-feed two marts, so they are written once to the shared folder. The five
+feed two marts, so the marts read one copy written to the shared folder. The five
 marts are written as tables, replacing earlier ones, and all 30 declared data
 tests run on what was written; every test is reported, failures included.
 """
@@ -25,8 +25,9 @@ def build_marts_from(spark: SparkSession, transfers: DataFrame, tariffs: DataFra
     """Build views and marts from the given inputs; return the quality report."""
     ensure_checkpoint_dir(spark)
     staged = publish_view(customers.stage_transfers(transfers), "stg_transfers")
-    metrics = materialize(customers.customer_metrics(staged), "customer_metrics")
-    publish_view(metrics, "int_customer_metrics")
+    # the view is the lazy definition; the marts read one written copy of it
+    metrics_view = publish_view(customers.customer_metrics(staged), "int_customer_metrics")
+    metrics = materialize(metrics_view, "customer_metrics")
 
     built = {
         "dim_customer_rfm": customers.customer_rfm(metrics),

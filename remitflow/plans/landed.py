@@ -192,16 +192,23 @@ def duplicate_transfer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _marts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The marts the data tests read, each written once.
+
+    Every mart feeds several tests (a rule pass, a uniqueness grouping, the
+    reconciliation), so each is written to the shared folder first instead of
+    being recomputed from the fact for every test.
+    """
     staged = _staged(spark, base_dir)
     metrics = materialize(customers.customer_metrics(staged), "customer_metrics")
-    return {
-        "staged": staged,
+    built = {
         "rfm": customers.customer_rfm(metrics),
         "concentration": concentration.volume_concentration(metrics),
         "corridor_summary": marts.corridor_summary(staged),
         "day_of_month": marts.seasonality_day_of_month(staged),
         "weekday": marts.seasonality_weekday(staged),
     }
+    written = {name: materialize(df, name) for name, df in built.items()}
+    return {"staged": staged, **written}
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,13 +26,15 @@ UNWANTED = ["spam", "casino", "poker", "viagra", "pills", "porn", "xxx", "adult"
             "cheap-loans", "payday", "torrent-crack"]
 WANTED = ["news", "library", "science", "garden", "museum", "recipes", "travel", "weather", "history",
           "university", "docs", "community", "health", "sports", "music", "photo", "school", "research",
-          "village", "books"]
+          "village", "books", "knitting", "training", "clothing", "theatre", "weathering", "northern",
+          "shipping", "gathering", "reading", "painting", "station", "nation", "other", "thought", "mathematics",
+          "fishing", "building", "teaching"]
 #: A site name in each of these places gives one labelled URL.
 SHAPES = ["http://{}.example.com/en/12", "https://www.{}.example.org/de/7.html", "https://{}.example.net/fr/3/",
           "https://blog.my{}.example.com/es/41?page=2", "http://m.best-{}.example.org/en/900#top"]
 
 BITS = 20
-GRAMS = (3, 4, 5)
+GRAMS = (4, 5, 6)
 
 
 def default_labels() -> pd.DataFrame:
@@ -76,11 +78,12 @@ class UrlModel:
         return float(1 / (1 + np.exp(-total)))
 
 
-def train(labels: pd.DataFrame, prior: float = 0.1, passes: int = 600, decay: float = 1e-4) -> UrlModel:
+def train(labels: pd.DataFrame, prior: float = 0.1, passes: int = 1500, decay: float = 1e-5) -> UrlModel:
     """Fit by gradient descent on the whole table (``host``, ``path``, ``blocked``).
 
-    ``prior`` is the share of URLs expected to be unwanted: what the model says
-    of a URL that resembles nothing in the table.
+    Both classes weigh alike while fitting. The bias is then moved to ``prior``,
+    the share of URLs expected to be unwanted, which is what the model says of a
+    URL that resembles nothing in the table.
     """
     rows = [grams(h, p) for h, p in zip(labels["host"], labels["path"])]
     size = np.array([len(r) for r in rows])
@@ -88,12 +91,13 @@ def train(labels: pd.DataFrame, prior: float = 0.1, passes: int = 600, decay: fl
     value = 1 / np.sqrt(size)[owner]
     truth = labels["blocked"].to_numpy(dtype=float)
     share = np.where(truth == 1, 1 / max(truth.sum(), 1), 1 / max((1 - truth).sum(), 1))
-    weights, bias = np.zeros(1 << BITS), float(np.log(prior / (1 - prior)))
+    weights, bias = np.zeros(1 << BITS), 0.0
     for _ in range(passes):
         total = np.bincount(owner, weights[flat] * value, len(rows)) + bias
         error = (1 / (1 + np.exp(-total)) - truth) * share
         weights -= 10 * (np.bincount(flat, error[owner] * value, 1 << BITS) + decay * weights)
-    return UrlModel(weights, bias)
+        bias -= error.sum()
+    return UrlModel(weights, bias + float(np.log(prior / (1 - prior))))
 
 
 def train_on_urls(labels: DataFrame, most: int = 20_000) -> UrlModel:

@@ -48,6 +48,7 @@ class WordCounts:
 
     words: pa.Array
     counts: np.ndarray
+    symbols: int
     ends: int
     tokens: int
     distinct: int
@@ -69,9 +70,9 @@ class Model:
     emits: np.ndarray
 
 
-def symbols_of(rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def symbols_of(rows: np.ndarray, offsets: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts with an end after each, and each text's first position."""
-    codes = np.where((rows >= 0) & (rows < SYMBOLS), rows + 2, 1)
+    codes = np.where((rows >= 0) & (rows < symbols), rows + 2, 1)
     return np.insert(codes, offsets[1:], 0), offsets + np.arange(len(offsets))
 
 
@@ -88,23 +89,23 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def common_counts(counts: DataFrame) -> WordCounts:
-    """The ``COMMON`` most frequent words, and the totals."""
+def common_counts(counts: DataFrame, symbols: int = SYMBOLS, common: int = COMMON) -> WordCounts:
+    """The ``common`` most frequent words, and the totals."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v"),
                        F.coalesce(F.sum(F.when(F.col("word").isNull(), F.col("n"))), F.lit(0)).alias("ends")).first()
-    top = counts.filter("word is not null").orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    top = counts.filter("word is not null").orderBy(F.desc("n"), "word").limit(common).toArrow()
     return WordCounts(top["word"].combine_chunks().cast(pa.large_string()),
-                      top["n"].to_numpy().astype(np.int64), total["ends"], total["n"], total["v"])
+                      top["n"].to_numpy().astype(np.int64), symbols, total["ends"], total["n"], total["v"])
 
 
 def first_model(counts: WordCounts, seed: int = 7) -> Model:
     """States that prefer to stay, each with its own random view of the corpus frequencies."""
-    own = counts.counts[:SYMBOLS]
-    usual = np.zeros(SYMBOLS + 2)
+    own = counts.counts[:counts.symbols]
+    usual = np.zeros(counts.symbols + 2)
     usual[2:2 + len(own)] = own
     usual[0], usual[1] = counts.ends, max(0, counts.tokens - counts.ends - own.sum())
     usual = (usual + 1) / (usual + 1).sum()
-    emits = usual * np.random.default_rng(seed).gamma(1.0, size=(STATES, SYMBOLS + 2))
+    emits = usual * np.random.default_rng(seed).gamma(1.0, size=(STATES, len(usual)))
     moves = np.full((STATES, STATES), 0.1 / (STATES - 1))
     np.fill_diagonal(moves, 0.9)
     even = np.full(STATES, 1 / STATES)
@@ -155,22 +156,23 @@ def improve(model: Model, counts: WordCounts, docs: DataFrame, text_col: str, pr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, words = shared.value
-        total = np.zeros((SYMBOLS + 2 + STATES + 1, STATES))
+        total = np.zeros((height, STATES))
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 _, offsets, rows = words.split(batch.column(0).slice(start, 2000))
-                starts, moves, emits = expected_counts(known, *symbols_of(rows, offsets))
+                starts, moves, emits = expected_counts(known, *symbols_of(rows, offsets, words.symbols))
                 total += np.concatenate([emits, moves, starts[None]])
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array(total[used, k]) for k in range(STATES))], names)
 
+    height = counts.symbols + 2 + STATES + 1
     names = ["row", *(f"s{k}" for k in range(STATES))]
     summed = docs.select(text_col).mapInArrow(run, "row bigint, " + ", ".join(f"{n} double" for n in names[1:]))
     found = summed.groupBy("row").agg(*(F.sum(n).alias(n) for n in names[1:])).toArrow()
-    total = np.zeros((SYMBOLS + 2 + STATES + 1, STATES))
+    total = np.zeros((height, STATES))
     total[found["row"].to_numpy()] = np.stack([found[n].to_numpy() for n in names[1:]], axis=1)
-    emits, moves, starts = total[:SYMBOLS + 2].T, total[SYMBOLS + 2:-1] + 0.1, total[-1] + 0.1
+    emits, moves, starts = total[:counts.symbols + 2].T, total[counts.symbols + 2:-1] + 0.1, total[-1] + 0.1
     share = emits.sum(axis=1) + 0.1
     usual = prior.emits.mean(axis=0)
     emits = emits + 20 * usual / usual.sum()
@@ -196,22 +198,25 @@ def log_likelihood(model: Model, codes: np.ndarray, offsets: np.ndarray) -> np.n
     return result
 
 
-def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          symbols: int = SYMBOLS, common: int = COMMON) -> DataFrame:
     """Learn from ``training`` and score ``docs``; both need ``text_col``.
 
+    ``symbols`` words have a symbol of their own; ``common`` words' counts travel with the model.
+
     ``score`` is the model's log10 probability of the text. ``base_score`` is
     that of single tokens with one added to every count. ``n_known`` counts
     tokens seen in training and ``train_tokens`` all training tokens.
     """
     table = materialize(word_counts(training, text_col), "word-counts")
-    counts = common_counts(table)
+    counts = common_counts(table, symbols, common)
     model = prior = first_model(counts)
     share = F.pmod(F.xxhash64(text_col), F.lit(32))
     for low, high in PASSES:
         model = improve(model, counts, training.filter((share >= low) & (share < high)), text_col, prior)
 
-    own = int(counts.counts[:SYMBOLS].sum())
-    other = np.log10(counts.tokens - counts.ends - own + max(0, counts.distinct - SYMBOLS - 1) + 1)
+    own = int(counts.counts[:symbols].sum())
+    other = np.log10(counts.tokens - counts.ends - own + max(0, counts.distinct - symbols - 1) + 1)
     base = np.log10(counts.tokens + counts.distinct + 1)
     shared = docs.sparkSession.sparkContext.broadcast((model, counts))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -226,9 +231,9 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
             before = np.concatenate([[0], np.cumsum(rare)])[offsets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(np.diff(offsets) + 1), pa.array(sums(~rare)),
-                pa.array(sums(logs[rows])), pa.array(sums(np.where(rows >= SYMBOLS, logs[rows], 0.0))),
-                pa.array(sums(rare | (rows >= SYMBOLS))),
-                pa.array(log_likelihood(model, *symbols_of(rows, offsets))),
+                pa.array(sums(logs[rows])), pa.array(sums(np.where(rows >= symbols, logs[rows], 0.0))),
+                pa.array(sums(rare | (rows >= symbols))),
+                pa.array(log_likelihood(model, *symbols_of(rows, offsets, symbols))),
                 pa.ListArray.from_arrays(pa.array(before, pa.int32()), words.filter(pa.array(rare)).cast(pa.string()))],
                 [id_col, "n", "known", "logs", "other_logs", "others", "likelihood", "rare"])
 

@@ -87,17 +87,20 @@ def train(labels: pd.DataFrame, prior: float = 0.1, passes: int = 1500, decay: f
     """
     rows = [grams(h, p) for h, p in zip(labels["host"], labels["path"])]
     size = np.array([len(r) for r in rows])
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), size)
+    used, flat = np.unique(np.concatenate(rows), return_inverse=True)
+    owner = np.repeat(np.arange(len(rows)), size)
     value = 1 / np.sqrt(size)[owner]
     truth = labels["blocked"].to_numpy(dtype=float)
     share = np.where(truth == 1, 1 / max(truth.sum(), 1), 1 / max((1 - truth).sum(), 1))
-    weights, bias = np.zeros(1 << BITS), 0.0
+    weights, bias = np.zeros(len(used)), 0.0
     for _ in range(passes):
         total = np.bincount(owner, weights[flat] * value, len(rows)) + bias
         error = (1 / (1 + np.exp(-total)) - truth) * share
-        weights -= 10 * (np.bincount(flat, error[owner] * value, 1 << BITS) + decay * weights)
+        weights -= 10 * (np.bincount(flat, error[owner] * value, len(used)) + decay * weights)
         bias -= error.sum()
-    return UrlModel(weights, bias + float(np.log(prior / (1 - prior))))
+    every = np.zeros(1 << BITS)
+    every[used] = weights
+    return UrlModel(every, bias + float(np.log(prior / (1 - prior))))
 
 
 def train_on_urls(labels: DataFrame, most: int = 20_000) -> UrlModel:

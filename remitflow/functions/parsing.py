@@ -53,8 +53,7 @@ def canonical_customer_id(customer_id: Column) -> Column:
     ``20417.0`` and ``20417`` both give ``'20417'``. A value that is not a
     number is kept as written (trimmed).
     """
-    numeric = F.trim(customer_id).try_cast("double")
-    # a double to long cast truncates toward zero
-    whole = F.when(numeric.isNotNull() & ~F.isnan(numeric),
-                   numeric.try_cast("long").cast("string"))
+    # through a decimal, as a double merges neighbouring numbers above 2^53;
+    # the cast to long truncates toward zero
+    whole = F.trim(customer_id).try_cast("decimal(38, 9)").try_cast("long").cast("string")
     return F.coalesce(whole, F.trim(customer_id))

@@ -20,28 +20,27 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.money import to_minor_units
 from remitflow.functions.rounding import round_away
-from remitflow.operators.customers import CUSTOMER_METRICS_SQL, STAGE_TRANSFERS_SQL
+from remitflow.operators.customers import (
+    CUSTOMER_METRICS_SQL, STAGE_TRANSFERS_SQL, VALUE_PERCENT_RANK_SQL)
 from remitflow.operators.ranking import value_groups, with_global_position
 
 DEFAULT_CUTS = (0.01, 0.05, 0.10)
 
+
+def _share_sql(cut: float) -> str:
+    """Percent of all pence held by senders ranked before ``cut``, to one decimal."""
+    return (f"round(100.0 * (sum(pence) FILTER (pct_rank < {cut}) / 100.0) "
+            f"/ nullif(sum(pence) / 100.0, 0) * 10) / 10")
+
+
 # Reference SQL for the headline concentration mart.
 VOLUME_CONCENTRATION_SQL = f"""
-WITH m AS ({CUSTOMER_METRICS_SQL}),
-c AS (SELECT monetary_gbp,
-             percent_rank() OVER (ORDER BY monetary_gbp DESC NULLS LAST) AS pct_rank FROM m),
-t AS (SELECT count(*) AS n,
-             CAST(sum(CAST(round(monetary_gbp * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS total FROM c)
-SELECT CAST(t.n AS BIGINT) AS n_customers,
-       round(t.total * 100) / 100 AS total_volume_gbp,
-       round(100.0 * (CAST(sum(CASE WHEN pct_rank < 0.01 THEN round(monetary_gbp * 100) ELSE 0 END) AS DOUBLE) / 100.0)
-             / nullif(t.total, 0) * 10) / 10 AS top_1pct_volume_share,
-       round(100.0 * (CAST(sum(CASE WHEN pct_rank < 0.05 THEN round(monetary_gbp * 100) ELSE 0 END) AS DOUBLE) / 100.0)
-             / nullif(t.total, 0) * 10) / 10 AS top_5pct_volume_share,
-       round(100.0 * (CAST(sum(CASE WHEN pct_rank < 0.10 THEN round(monetary_gbp * 100) ELSE 0 END) AS DOUBLE) / 100.0)
-             / nullif(t.total, 0) * 10) / 10 AS top_10pct_volume_share
-FROM c, t
-GROUP BY t.n, t.total
+SELECT CAST(count(*) AS BIGINT) AS n_customers, CAST(sum(pence) AS DOUBLE) / 100 AS total_volume_gbp,
+       {_share_sql(0.01)} AS top_1pct_volume_share,
+       {_share_sql(0.05)} AS top_5pct_volume_share,
+       {_share_sql(0.10)} AS top_10pct_volume_share
+FROM (SELECT pct_rank, CAST(round(monetary_gbp * 100) AS BIGINT) AS pence FROM ({VALUE_PERCENT_RANK_SQL}))
+HAVING count(*) > 0
 """
 
 # Reference SQL for the concentration curve, one row per whole percent.
@@ -177,9 +176,10 @@ def corridor_concentration(staged: DataFrame, cuts: Sequence[float] = DEFAULT_CU
     distributed sort on (corridor, volume, sender): the corridor's first
     position and the first position of each volume give the rank, so no
     window ever holds a whole corridor, however large, in one task.
-    Senders with a null id and transfers with a null corridor are left out.
+    Transfers without a sender count as one sender's, as in the overall
+    report; transfers without a corridor are left out.
     """
-    per = (staged.where(F.col("corridor").isNotNull() & F.col("customer_id").isNotNull())
+    per = (staged.where(F.col("corridor").isNotNull())
                  .groupBy("corridor", "customer_id")
                  .agg(F.coalesce(F.sum(to_minor_units(F.col("send_amount_gbp"))), F.lit(0))
                       .alias("cents")))
@@ -209,7 +209,7 @@ CORRIDOR_CONCENTRATION_SQL = f"""
 WITH stg AS ({STAGE_TRANSFERS_SQL}),
 v AS (SELECT corridor, customer_id,
              coalesce(sum(CAST(round(send_amount_gbp * 100) AS BIGINT)), 0) AS cents
-      FROM stg WHERE corridor IS NOT NULL AND customer_id IS NOT NULL GROUP BY corridor, customer_id),
+      FROM stg WHERE corridor IS NOT NULL GROUP BY corridor, customer_id),
 r AS (SELECT *, percent_rank() OVER (PARTITION BY corridor ORDER BY cents DESC) AS pct_rank,
              count(*) OVER (PARTITION BY corridor) AS n,
              sum(cents) OVER (PARTITION BY corridor) AS total FROM v)

@@ -405,8 +405,8 @@ def senders_multiple_corridors(transfers: DataFrame) -> DataFrame:
 def sender_cohort_retention(staged: DataFrame) -> DataFrame:
     """Senders by month of first transfer, and how many send again each later month.
 
-    One row per (cohort month, months since) with at least one active
-    sender: ``n_active`` senders of the cohort who sent in that month,
+    One row per cohort month and month since, up to the last month with any
+    transfer, so months in which nobody returned show 0: ``n_active`` senders of the cohort who sent in that month,
     ``cohort_size`` the senders whose first transfer fell in the cohort
     month, and ``retention_pct`` = 100 x n_active / cohort_size. Activity is
     first reduced to distinct (sender, month) pairs, so the per-sender window
@@ -420,9 +420,15 @@ def sender_cohort_retention(staged: DataFrame) -> DataFrame:
     since = F.months_between("month", "cohort_month").cast("long")
     per = tagged.groupBy("cohort_month", since.alias("months_since")).agg(
         F.count(F.lit(1)).alias("n_active"))
-    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(
-        Window.partitionBy("cohort_month"))
-    return (per.select("cohort_month", "months_since", "n_active", size.alias("cohort_size"))
+    last = F.max(F.expr("add_months(cohort_month, int(months_since))"))
+    size = F.sum(F.when(F.col("months_since") == 0, F.col("n_active")))
+    cohorts = per.groupBy("cohort_month").agg(size.alias("cohort_size"))
+    ages = F.sequence(F.lit(0).cast("long"), F.months_between("last", "cohort_month").cast("long"))
+    grid = cohorts.crossJoin(per.agg(last.alias("last"))).select(
+        "cohort_month", "cohort_size", F.explode(ages).alias("months_since"))
+    return (grid.join(per, ["cohort_month", "months_since"], "left")
+               .select("cohort_month", "months_since",
+                       F.coalesce("n_active", F.lit(0)).cast("long").alias("n_active"), "cohort_size")
                .withColumn("retention_pct",
                            F.lit(100.0) * F.col("n_active") / F.col("cohort_size"))
                .orderBy("cohort_month", "months_since"))
@@ -436,13 +442,13 @@ a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', transfer_date) AS DA
 c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY customer_id),
 p AS (SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.month) AS BIGINT) AS months_since,
              count(*) AS n_active
-      FROM a JOIN c USING (customer_id) GROUP BY 1, 2)
-SELECT cohort_month, months_since, CAST(n_active AS BIGINT) AS n_active,
-       CAST(max(CASE WHEN months_since = 0 THEN n_active END) OVER (PARTITION BY cohort_month) AS BIGINT)
-         AS cohort_size,
-       100.0 * n_active / max(CASE WHEN months_since = 0 THEN n_active END) OVER (PARTITION BY cohort_month)
-         AS retention_pct
-FROM p ORDER BY cohort_month, months_since
+      FROM a JOIN c USING (customer_id) GROUP BY 1, 2),
+g AS (SELECT cohort_month, n_active AS cohort_size,
+             unnest(range(0, datediff('month', cohort_month, (SELECT max(month) FROM a)) + 1)) AS months_since
+      FROM p WHERE months_since = 0)
+SELECT cohort_month, months_since, CAST(coalesce(n_active, 0) AS BIGINT) AS n_active,
+       CAST(cohort_size AS BIGINT) AS cohort_size, 100.0 * coalesce(n_active, 0) / cohort_size AS retention_pct
+FROM g LEFT JOIN p USING (cohort_month, months_since) ORDER BY cohort_month, months_since
 """
 
 

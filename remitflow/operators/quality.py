@@ -302,11 +302,9 @@ GROUP BY rfm_segment
 
 # Reference SQL: reconciliation of staged and mart totals.
 RECONCILE_VOLUME_SQL = f"""
-WITH s AS (SELECT coalesce(CAST(sum(CAST(round(send_amount_gbp * 100) AS BIGINT)) AS DOUBLE) / 100.0, 0.0) AS v
-           FROM ({_STG})),
-m AS (SELECT coalesce(CAST(sum(CAST(round(monetary_gbp * 100) AS BIGINT)) AS DOUBLE) / 100.0, 0.0) AS v
-      FROM ({_RFM}))
-SELECT s.v AS staging_v, m.v AS mart_v FROM s, m WHERE abs(s.v - m.v) > 0.01
+FROM (SELECT coalesce(sum(round(send_amount_gbp * 100)), 0) / 100 AS staging_v FROM ({_STG})),
+     (SELECT coalesce(sum(round(monetary_gbp * 100)), 0) / 100 AS mart_v FROM ({_RFM}))
+SELECT staging_v, mart_v WHERE staging_v NOT BETWEEN mart_v - 0.01 AND mart_v + 0.01
 """
 
 # Reference SQL: the eight range rules on the marts.

@@ -45,13 +45,15 @@ def with_global_position(df: DataFrame, order: Sequence[Column],
     order = list(order)
     # the range partitioner samples its input in a job of its own; caching the
     # input lets that job and the shuffle share one evaluation of the upstream
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached_before = df.storageLevel.useMemory or df.storageLevel.useDisk
+    source = df if cached_before else df.persist(StorageLevel.MEMORY_AND_DISK)
     laid_out = (source.repartitionByRange(*order)
                       .sortWithinPartitions(*order)
                       .select("*", F.spark_partition_id().alias(_PART),
                               F.monotonically_increasing_id().alias(_MONO)))
     laid_out = materialize(laid_out, "positions")
-    source.unpersist()
+    if not cached_before:
+        source.unpersist()
     counts = {row[0]: row[1] for row in
               laid_out.groupBy(_PART).agg(F.count(F.lit(1))).collect()}
     offsets: list[int] = []

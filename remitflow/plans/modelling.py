@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.operators import concentration, customers, marts, quality
-from remitflow.session import ensure_checkpoint_dir, work_path
+from remitflow.session import ensure_checkpoint_dir, published_path
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table, read_transfers
 from remitflow.sources.warehouse import publish_table, publish_view
@@ -49,4 +49,4 @@ def build_marts(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return build_marts_from(spark, read_transfers(spark, base_dir),
                             read_table(spark, base_dir, "tariffs"),
                             read_table(spark, base_dir, "fx_rates"),
-                            out_dir or work_path(spark, "marts"))
+                            out_dir or published_path(spark, "marts"))

@@ -1,10 +1,10 @@
 """The preparation job: raw invoice-line extracts to the priced transfer fact.
 
-Steps: read both extracts with declared schemas and map their headers, stop
-if a required column is missing, report lines in/kept/dropped and write the
+Steps: read the extracts with their own headers, stop before anything is
+written if a required column is missing, map the headers, report lines in/kept/dropped and write the
 dropped lines with their reason as a quarantine table, roll lines up
 to transfers, draw destinations and corridors, draw tariffs, price, report
-the integrity profile (it never fails the run), then write the fact and both
+the integrity and activity profiles (they never fail the run), and write the fact and both
 dimensions as tables and as CSV, replacing earlier output.
 
 The transfers feed both the sender origins and the labelling join, and the
@@ -18,32 +18,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from remitflow.operators import corridors, ingest, pricing, profiling
-from remitflow.session import ensure_checkpoint_dir, work_path
-from remitflow.sources.scratch import materialize
-from remitflow.sources.csv_files import write_csv
+from remitflow.operators import concentration, corridors, customers, ingest, pricing, profiling
+from remitflow.session import ensure_checkpoint_dir, published_path
+from remitflow.sources.scratch import intermediate_tables, materialize
+from remitflow.sources.csv_files import LATIN_1, read_extract_csv, write_csv
 from remitflow.sources.tables import read_table
 from remitflow.sources.warehouse import publish_table
 
 log = logging.getLogger("remitflow.preparation")
 
-# Declared schemas of the two extract layouts.
-CURRENT_EXTRACT_SCHEMA = T.StructType([
-    T.StructField("Invoice", T.StringType()), T.StructField("StockCode", T.StringType()),
-    T.StructField("Description", T.StringType()), T.StructField("Quantity", T.LongType()),
-    T.StructField("InvoiceDate", T.StringType()), T.StructField("Price", T.DoubleType()),
-    T.StructField("CustomerID", T.StringType()), T.StructField("Country", T.StringType()),
-])
-LEGACY_EXTRACT_SCHEMA = T.StructType([
-    T.StructField("InvoiceNo", T.StringType()), T.StructField("StockCode", T.StringType()),
-    T.StructField("Description", T.StringType()), T.StructField("Quantity", T.LongType()),
-    T.StructField("InvoiceDate", T.StringType()), T.StructField("UnitPrice", T.DoubleType()),
-    T.StructField("CustomerID", T.StringType()), T.StructField("Country", T.StringType()),
-])
-EXTRACT_SCHEMAS = {"invoice_lines": CURRENT_EXTRACT_SCHEMA,
-                   "legacy_invoice_lines": LEGACY_EXTRACT_SCHEMA}
+EXTRACTS = ("invoice_lines", "legacy_invoice_lines")
 
 
 @dataclass
@@ -55,11 +40,7 @@ class PreparationResult:
     dim_fx: DataFrame
     audit: dict
     integrity: dict
-
-
-def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet extract against its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    profile: dict
 
 
 def prepare_transfers(spark: SparkSession, extracts: dict[str, DataFrame], weights: DataFrame,
@@ -93,22 +74,40 @@ def prepare_transfers(spark: SparkSession, extracts: dict[str, DataFrame], weigh
     integrity = profiling.integrity_profile(written_fact, written_corridor).first().asDict()
     log.info("integrity: %s", integrity)
 
+    staged = customers.stage_transfers(written_fact)
+    profile = {
+        **profiling.sender_activity_profile(written_fact).first().asDict(),
+        **concentration.top_fraction_share(staged).first().asDict(),
+        **profiling.median_fee_rate(written_fact).first().asDict(),
+        "top_corridors": [row.asDict() for row in profiling.top_corridors(written_fact).collect()],
+    }
+    log.info("profile: %s", profile)
+
     csv_base = (csv_dir or f"{base}/csv").rstrip("/")
     for name, df in (("fct_transfers", written_fact), ("dim_corridor", written_corridor),
                      ("dim_fx", written_fx)):
         write_csv(df, f"{csv_base}/{name}")
-    return PreparationResult(written_fact, written_corridor, written_fx, audit, integrity)
+    return PreparationResult(written_fact, written_corridor, written_fx, audit, integrity,
+                             profile)
 
 
 def augment_transfers_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          seed: int = corridors.SEED) -> PreparationResult:
-    """Read the raw tables under ``base_dir`` and run the preparation."""
-    extracts = {name: read_extract(spark, f"{base_dir.rstrip('/')}/{name}.parquet", schema)
-                for name, schema in EXTRACT_SCHEMAS.items()}
-    return prepare_transfers(
-        spark, extracts, read_table(spark, base_dir, "dest_weights"),
-        read_table(spark, base_dir, "country_currencies"), read_table(spark, base_dir, "fx_rates"),
-        out_dir or work_path(spark, "prepared"), seed)
+                          seed: int = corridors.SEED, csv_extracts: list[str] | None = None,
+                          encoding: str = LATIN_1) -> PreparationResult:
+    """Read the raw tables under ``base_dir`` and run the preparation.
+
+    With ``csv_extracts`` the invoice lines come from those CSV files, each with
+    its own header, instead of the Parquet extracts.
+    """
+    if csv_extracts:
+        extracts = {path: read_extract_csv(spark, path, encoding) for path in csv_extracts}
+    else:
+        extracts = {name: read_table(spark, base_dir, name) for name in EXTRACTS}
+    with intermediate_tables(spark):
+        return prepare_transfers(
+            spark, extracts, read_table(spark, base_dir, "dest_weights"),
+            read_table(spark, base_dir, "country_currencies"), read_table(spark, base_dir, "fx_rates"),
+            out_dir or published_path(spark, "prepared"), seed)
 
 
 def augment_transfers(spark: SparkSession, base_dir: str) -> DataFrame:

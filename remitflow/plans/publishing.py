@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.session import work_path
+from remitflow.session import published_path
 from remitflow.sources.csv_files import read_csv, write_csv
 from remitflow.sources.tables import SCHEMAS, read_table
 from remitflow.sources.warehouse import multiset_equal, publish_table
@@ -39,11 +39,15 @@ def land_tables(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str
 def load_warehouse_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
     """Land transfers, tariffs and FX rates as fct_transfers, dim_corridor, dim_fx."""
-    out_dir = out_dir or work_path(spark, "warehouse")
+    out_dir = out_dir or published_path(spark, "warehouse")
     sources = {name: read_table(spark, base_dir, src) for name, src in WAREHOUSE_TABLES}
     return land_tables(spark, sources, out_dir)
 
 
+#: Stands for null in exports that must read back unchanged, empty text included.
+NULL_MARK = "\\N"
+
+
 def export_round_trip(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table as CSV, read it back with its schema and compare.
 
@@ -53,8 +57,8 @@ def export_round_trip(spark: SparkSession, tables: dict[str, DataFrame], out_dir
     rows = []
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(df, path)
-        back = read_csv(spark, path, df.schema)
+        write_csv(df, path, null_value=NULL_MARK)
+        back = read_csv(spark, path, df.schema, null_value=NULL_MARK)
         rows.append((name, df.count(), back.count(), multiset_equal(df, back)))
     return spark.createDataFrame(
         rows, "table_name string, n_rows_written bigint, n_rows_read bigint, identical boolean")
@@ -62,7 +66,7 @@ def export_round_trip(spark: SparkSession, tables: dict[str, DataFrame], out_dir
 
 def csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """CSV export of the fact and dimensions, proven lossless."""
-    out_dir = out_dir or work_path(spark, "csv_export")
+    out_dir = out_dir or published_path(spark, "csv_export")
     tables = {name: read_table(spark, base_dir, name).select(
                   *[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
               for name in ("transfers", "tariffs", "fx_rates")}

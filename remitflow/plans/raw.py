@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.operators import concentration, corridors, customers, ingest, pricing
-from remitflow.session import ensure_checkpoint_dir, work_path
+from remitflow.session import ensure_checkpoint_dir, published_path
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table
 from remitflow.sources.warehouse import publish_table
@@ -97,7 +97,7 @@ def line_rejections(spark: SparkSession, base_dir: str, out_dir: str | None = No
     The table ``quarantine_lines`` is replaced under ``out_dir`` (default: the
     shared folder) and returned as read back.
     """
-    location = f"{(out_dir or work_path(spark, 'quarantine')).rstrip('/')}/quarantine_lines"
+    location = f"{(out_dir or published_path(spark, 'quarantine')).rstrip('/')}/quarantine_lines"
     return publish_table(ingest.line_rejections(_lines(spark, base_dir)), "quarantine_lines",
                          location)
 

@@ -57,3 +57,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for tables a job writes for itself."""
     base = shared_dir(spark).rstrip("/")
     return "/".join([base, *parts])
+
+
+def published_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the session's warehouse folder, for tables that outlive the job.
+
+    Checkpoints may be cleared at any time, so published tables never lie there.
+    """
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return "/".join([base, "remitflow", *parts])

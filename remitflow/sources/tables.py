@@ -1,13 +1,14 @@
 """Readers for the landed tables and the raw extracts.
 
 Tables are Parquet files named after the table inside a folder the caller
-passes in. Landed transfers are read against a declared schema so a drifted
-file fails loudly instead of silently changing types.
+passes in. Landed tables have a declared schema: a file that lacks one of its
+columns stops the read, and values are cast to the declared types.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRANSFER_SCHEMA = T.StructType([
@@ -59,12 +60,19 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan table ``name``; landed tables are read against their declared schema."""
-    reader = spark.read
+    """Scan table ``name``; landed tables must have all columns of their declared schema.
+
+    The stored schema is checked first: reading with the declared one would fill
+    an absent column with nulls.
+    """
+    stored = spark.read.parquet(table_path(base_dir, name))
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    if schema is None:
+        return stored
+    missing = sorted(set(schema.names) - set(stored.columns))
+    if missing:
+        raise ValueError(f"table {name} lacks columns: {', '.join(missing)}")
+    return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
 def read_transfers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def sf_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "remitflow-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "remitflow-tests", shuffle_partitions=8,
+                            **{"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get(
             "spark.checkpoint.dir", None):

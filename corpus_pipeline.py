@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from remitflow.llm import bpe, mixing, quality_model, secrets, simhash
 from remitflow.llm.queries import documents, vocabulary
-from remitflow.sources.scratch import materialize
+from remitflow.sources.scratch import intermediate_tables, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,5 +55,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the table of documents; returns the token ids."""
     docs = documents(spark, tables_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-").lower())
+        with intermediate_tables(spark, keep_last=True):
+            docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-").lower())
     return docs

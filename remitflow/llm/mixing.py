@@ -168,6 +168,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     flow = route({number[r["_pattern"]]: float(r["size"]) for r in found},
                  {(number[r["_pattern"]], r["_source"]): MOST * r["words"] for r in found}, wanted)
 
+    # Broadcast, as a shuffle by pattern and source would put a large source into one task.
     spark = docs.sparkSession
     shares = []
     for r in found:
@@ -176,7 +177,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         shares.append((r["_pattern"], r["_source"], whole, max(0.0, words - whole * r["words"])))
     rates = spark.createDataFrame(shares, "_pattern string, _source string, copies int, need double")
     drawn = _picked(rows.join(patterns.select("_text", "_source", "_pattern"), ["_text", "_source"])
-                    .join(rates, ["_pattern", "_source"]), ["_pattern", "_source"])
+                    .join(F.broadcast(rates), ["_pattern", "_source"]), ["_pattern", "_source"])
     drawn = drawn.withColumn("copies", F.col("copies") + (F.col("picked") & (F.col("copies") < int(MOST))).cast("int"))
     drawn = drawn.drop("picked", "need", "_pattern", "_text")
     for _ in range(3):

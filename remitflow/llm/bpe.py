@@ -1,146 +1,217 @@
-"""BPE encoding and decoding through tables of distinct words.
+"""BPE encoding and decoding through a table of distinct words.
 
 White space separates words in this family of vocabularies and never enters a
-piece, so a text's ids are its words' ids in order. Each batch of texts is cut
-into words, its distinct words are looked up in the task's word table, only new
-ones are encoded, and the ids are joined back by position. Decoding joins ids
-to pieces the same way, through the vocabulary's id-to-piece table.
+piece, so a text's ids are its words' ids in order. Spark splits all texts into
+words, and every distinct word of the corpus is encoded once. The ids then join
+back by position: a bounded table of the commonest words travels to the tasks
+and fills most places; what stays open is joined with the whole word table, and
+only texts with such rare words are shuffled, as ids. Decoding joins ids with
+the vocabulary's id-to-piece table.
 
 Odd input: null text is empty text, with no ids and an empty decoded text.
 Repeated rows are encoded alike, each on its own. Long texts are encoded whole.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from remitflow.llm.text import arrow_words
+from remitflow.sources.scratch import materialize
 
-#: A task's word table starts afresh beyond this many words, to bound its memory.
-TABLE_WORDS = 400_000
+#: Most words that travel to the tasks, by the longest length in characters that each row is for.
+COMMON = {64: 200_000, 8192: 1000}
 #: Texts that are encoded at once.
 BATCH = 1000
+#: Stands in a text's ids for a word whose ids are still to come.
+OPEN = -1
 
 
-class WordTable:
-    """Ids of the distinct words met so far, as one flat array with an offset per word."""
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.clear()
-
-    def clear(self) -> None:
-        self.row: dict[str, int] = {}
-        self.ids = np.zeros(0, dtype=np.int32)
-        self.start = np.zeros(1, dtype=np.int64)
-
-    def rows(self, words: list[str]) -> np.ndarray:
-        """Row of each word, after encoding those that are new."""
-        new = [w for w in words if w not in self.row]
-        if new:
-            if len(self.row) + len(new) > TABLE_WORDS:
-                self.clear()
-                new = words
-            self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
-            found = [self.tokenizer.encode(new[i:i + 5000], is_pretokenized=True, add_special_tokens=False)
-                     for i in range(0, len(new), 5000)]
-            sizes = np.concatenate([np.bincount(
-                np.array(x.word_ids, dtype=np.int64), minlength=min(5000, len(new) - 5000 * i))
-                for i, x in enumerate(found)])
-            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, *(np.array(x.ids, dtype=np.int32) for x in found)])
-        return np.fromiter((self.row[w] for w in words), dtype=np.int64, count=len(words))
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Token ids of each text."""
-        words, offsets = arrow_words(texts)
-        coded = words.dictionary_encode()
-        if isinstance(coded, pa.ChunkedArray):
-            coded = coded.combine_chunks()
-        rows = self.rows(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        first, sizes = self.start[rows], self.start[rows + 1] - self.start[rows]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]
-        return pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids, pa.int32()))
+@lru_cache(maxsize=1)
+def tokenizer(vocabulary: str):
+    """The tokenizer of a vocabulary's JSON text, kept for the next task of this process."""
+    from tokenizers import Tokenizer
+
+    found = Tokenizer.from_str(vocabulary)
+    found.no_truncation()
+    found.no_padding()
+    return found
 
 
 def pieces(vocabulary: str) -> pa.Array:
     """The id-to-piece table: the piece of every id, null where an id is unused."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    known = {i: p for p, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+    known = {i: p for p, i in tokenizer(vocabulary).get_vocab(with_added_tokens=True).items()}
     return pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_string())
 
 
-def joined(lists: pa.ListArray, table: pa.Array) -> pa.Array:
-    """Each list of ids as its entries in ``table``, joined by spaces."""
-    offsets = pa.array(lists.offsets.to_numpy() - lists.offsets[0].as_py(), pa.int64())
-    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, table.take(lists.flatten())),
-                          pa.scalar(" ", pa.large_string()))
+def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+
 
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    """Where each list starts in ``lists.flatten()``, and where the last one ends."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return offsets - offsets[0]
+
+
+def _stretches(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``sizes[i]`` values from ``first[i]`` on, for all i in one array, and where each i starts in it."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)], ends
+
+
+def word_table(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """(word, n, ids): every distinct word of all texts, how often it occurs, and its token ids."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pc.value_counts(arrow_words(batch.column(0))[0])
+            yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], ["word", "n"])
+
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = tokenizer(shared.value).encode(
+                batch.column(0).to_pylist(), is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(coded.word_ids, dtype=np.int64), minlength=batch.num_rows)
+            ids = _lists(np.array(coded.ids, dtype=np.int32), np.concatenate([[0], np.cumsum(sizes)]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], ["word", "n", "ids"])
 
-def _each(docs: DataFrame, vocabulary: str, id_col: str, value_col: str, schema: str,
-          work: Callable[[str], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
-    """(id, ...) from a function of the vocabulary that turns a batch's values into columns."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, {schema}"
-    names = [id_col, *(part.split()[0] for part in schema.split(", ")[1:])]
+    counts = docs.select(text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return materialize(counts.mapInArrow(encode_words, "word string, n bigint, ids array<int>"), "word-ids")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = None
+
+@dataclass
+class CommonWords:
+    """Ids of the commonest words, as one flat array with an offset per word. The last entry is ``OPEN``."""
+
+    words: pa.Array
+    ids: np.ndarray
+    start: np.ndarray
+
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        """Each text's ids with ``OPEN`` for every word that isn't common, and those words."""
+        words, offsets = arrow_words(texts)
+        rows = pc.fill_null(pc.index_in(words, value_set=self.words), len(self.words)).to_numpy()
+        ids, ends = _stretches(self.ids, self.start[rows], self.start[rows + 1] - self.start[rows])
+        rare = rows == len(self.words)
+        before = np.concatenate([[0], np.cumsum(rare)])
+        return _lists(ids, ends[offsets]), pa.ListArray.from_arrays(
+            pa.array(before[offsets], pa.int32()), words.filter(pa.array(rare)).cast(pa.string()))
+
+
+def common_words(table: DataFrame, most: dict[int, int] = COMMON) -> CommonWords:
+    """The most frequent words of a word table. Both their number and their length are bounded."""
+    parts, shortest = [], 0
+    for longest, rows in most.items():
+        fits = F.length("word").between(shortest, longest)
+        parts.append(table.filter(fits).orderBy(F.desc("n"), "word").limit(rows).select("word", "ids").toArrow())
+        shortest = longest + 1
+    found = pa.concat_tables(parts).combine_chunks()
+    words = pa.concat_arrays([pa.array([], pa.large_string()), *found["word"].cast(pa.large_string()).chunks])
+    sizes = pc.list_value_length(found["ids"]).to_numpy()
+    ids = pc.list_flatten(found["ids"]).to_numpy()
+    return CommonWords(words, np.append(ids, OPEN).astype(np.int32), np.concatenate([[0], np.cumsum(np.append(sizes, 1))]).astype(np.int64))
+
+
+def close(ids: pa.ListArray, missing: pa.ListArray) -> pa.ListArray:
+    """Lists of ids with every ``OPEN`` replaced by the next of the row's ``missing`` lists."""
+    flat, later = ids.flatten().to_numpy(), missing.flatten()
+    extra, starts = later.flatten().to_numpy(), _offsets(later)
+    first, sizes, is_open = np.arange(len(flat)), np.ones(len(flat), dtype=np.int64), flat == OPEN
+    first[is_open], sizes[is_open] = len(flat) + starts[:-1], np.diff(starts)
+    whole, ends = _stretches(np.concatenate([flat, extra]), first, sizes)
+    return _lists(whole, ends[_offsets(ids)])
+
+
+def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, fields: dict[str, str],
+             finish: Callable[[pa.ListArray], list[pa.Array]], common: dict[int, int]) -> DataFrame:
+    """(id, fields): ``finish`` of every text's ids."""
+    table = word_table(docs, vocabulary, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(common_words(table, common))
+    names = [id_col, *fields]
+    schema = ", ".join(f"`{n}` {t}" for n, t in ({id_col: docs.schema[id_col].dataType.simpleString()} | fields).items())
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = columns or work(shared.value)
             for start in range(0, batch.num_rows, BATCH):
-                part = batch.slice(start, BATCH)
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns(part.column(1))], names)
+                names_of, texts = batch.slice(start, BATCH).columns
+                ids, rare = shared.value.encode(texts)
+                whole = pc.equal(pc.list_value_length(rare), 0)
+                done, rest = finish(ids.filter(whole)), pc.invert(whole)
+                none = lambda column, rows: pa.nulls(rows, column.type)
+                yield pa.RecordBatch.from_arrays(
+                    [names_of.filter(whole), *done, none(ids, len(done[0])), none(rare, len(done[0]))],
+                    [*names, "_ids", "_rare"])
+                ids, rare = ids.filter(rest), rare.filter(rest)
+                yield pa.RecordBatch.from_arrays(
+                    [names_of.filter(rest), *(none(column, len(ids)) for column in done), ids, rare],
+                    [*names, "_ids", "_rare"])
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH):
+                names_of, ids, missing = batch.slice(start, BATCH).columns
+                yield pa.RecordBatch.from_arrays([names_of, *finish(close(ids, missing))], names)
 
-    return docs.select(id_col, value_col).mapInArrow(run, schema)
+    passed = docs.select(id_col, text_col).mapInArrow(look_up, f"{schema}, _ids array<int>, _rare array<string>")
+    passed = materialize(passed.withColumn("_row", F.monotonically_increasing_id()), "encoded")
+    rest = passed.filter("_rare is not null")
+    found = (rest.select("_row", F.posexplode("_rare").alias("at", "word"))
+             .join(table.select("word", F.col("ids").alias("own")), "word")
+             .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "own"))).alias("found")))
+    completed = rest.join(found, "_row").select(id_col, "_ids", "found.own").mapInArrow(complete, schema)
+    return passed.filter("_rare is null").select(names).unionByName(completed)
 
 
-def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
+           common: dict[int, int] = COMMON) -> DataFrame:
     """(id, ids): the token ids of every text. ``vocabulary`` is the tokenizer's JSON text."""
-    def work(text: str) -> Callable[[pa.Array], list[pa.Array]]:
-        table = WordTable(text)
-        return lambda texts: [table.encode(texts)]
+    return _encoded(docs, vocabulary, id_col, text_col, {"ids": "array<int>"}, lambda ids: [ids], common)
 
-    return _each(docs, vocabulary, id_col, text_col, "ids array<int>", work)
+
+def joined(lists: pa.ListArray, table: pa.Array) -> pa.Array:
+    """Each list of ids as its entries in ``table``, joined by spaces."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(_offsets(lists)), table.take(lists.flatten())),
+                          pa.scalar(" ", pa.large_string()))
 
 
 def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """(id, decoded): the pieces of every row's ids joined by spaces, as this vocabulary names no decoder."""
-    def work(text: str) -> Callable[[pa.Array], list[pa.Array]]:
-        table = pieces(text)
-        return lambda ids: [joined(pc.fill_null(ids, []), table).cast(pa.string())]
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces(vocabulary))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH):
+                names_of, ids = batch.slice(start, BATCH).columns
+                yield pa.RecordBatch.from_arrays(
+                    [names_of, joined(pc.fill_null(ids, []), shared.value).cast(pa.string())], [id_col, "decoded"])
 
-    return _each(encoded, vocabulary, id_col, ids_col, "decoded string", work)
+    kind = encoded.schema[id_col].dataType.simpleString()
+    return encoded.select(id_col, ids_col).mapInArrow(run, f"`{id_col}` {kind}, decoded string")
 
 
-def digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
+            common: dict[int, int] = COMMON) -> DataFrame:
     """Number of tokens of every text, and SHA-256 of its ids and of its decoded text."""
+    to_piece = pieces(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (pa.array([str(i) for i in range(len(to_piece))], pa.large_string()), to_piece))
+
     def sha(texts: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(x.as_py()).hexdigest() for x in texts.cast(pa.large_binary())], pa.string())
 
-    def work(text: str) -> Callable[[pa.Array], list[pa.Array]]:
-        words, to_piece = WordTable(text), pieces(text)
-        numbers = pa.array([str(i) for i in range(len(to_piece))], pa.large_string())
-
-        def columns(texts: pa.Array) -> list[pa.Array]:
-            ids = words.encode(texts)
-            return [pc.list_value_length(ids).cast(pa.int64()), sha(joined(ids, numbers)), sha(joined(ids, to_piece))]
-
-        return columns
+    def finish(ids: pa.ListArray) -> list[pa.Array]:
+        return [pc.list_value_length(ids).cast(pa.int64()), *(sha(joined(ids, table)) for table in shared.value)]
 
-    return _each(docs, vocabulary, id_col, text_col,
-                 "n_tokens bigint, ids_sha256 string, decoded_sha256 string", work)
+    return _encoded(docs, vocabulary, id_col, text_col,
+                    {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}, finish, common)

@@ -2,11 +2,10 @@
 
 White space separates words in this family of vocabularies and never enters a
 piece, so a text's ids are its words' ids in order. Spark splits all texts into
-words, and every distinct word of the corpus is encoded once. The ids then join
-back by position: a bounded table of the commonest words travels to the tasks
-and fills most places; what stays open is joined with the whole word table, and
-only texts with such rare words are shuffled, as ids. Decoding joins ids with
-the vocabulary's id-to-piece table.
+words, and every distinct word is encoded once. The commonest words form a
+bounded table that travels to the tasks. All others are brought together by
+word, encoded, and joined back to their texts by position. Decoding joins ids
+with the vocabulary's id-to-piece table.
 
 Odd input: null text is empty text, with no ids and an empty decoded text.
 Repeated rows are encoded alike, each on its own. Long texts are encoded whole.
@@ -29,12 +28,10 @@ from pyspark.sql import functions as F
 from remitflow.llm.text import arrow_words
 from remitflow.sources.scratch import materialize
 
-#: Most words that travel to the tasks, by the longest length in characters that each row is for.
-COMMON = {64: 200_000, 8192: 1000}
-#: Texts that are encoded at once.
-BATCH = 1000
-#: Stands in a text's ids for a word whose ids are still to come.
-OPEN = -1
+#: Most words that travel to the tasks: up to 64 characters long, and longer ones up to 8,192. Below 2^24 in all.
+COMMON = {64: 1_000_000, 8192: 1000}
+#: Texts whose words are looked up at once, and texts whose ids are put together at once.
+LOOKED_UP, BATCH = 5000, 1000
 
 
 @lru_cache(maxsize=1)
@@ -70,107 +67,128 @@ def _stretches(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tupl
     return values[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)], ends
 
 
-def word_table(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """(word, n, ids): every distinct word of all texts, how often it occurs, and its token ids."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pc.value_counts(arrow_words(batch.column(0))[0])
-            yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], ["word", "n"])
-
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = tokenizer(shared.value).encode(
-                batch.column(0).to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(coded.word_ids, dtype=np.int64), minlength=batch.num_rows)
-            ids = _lists(np.array(coded.ids, dtype=np.int32), np.concatenate([[0], np.cumsum(sizes)]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], ["word", "n", "ids"])
-
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    counts = docs.select(text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return materialize(counts.mapInArrow(encode_words, "word string, n bigint, ids array<int>"), "word-ids")
+def encoded_words(words: pa.Array, vocabulary: str) -> pa.ListArray:
+    """Token ids of each word. Equal neighbours are encoded once."""
+    runs = pc.run_end_encode(words)
+    coded = tokenizer(vocabulary).encode(runs.values.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    sizes = np.bincount(np.array(coded.word_ids, dtype=np.int64), minlength=len(runs.values))
+    lists = _lists(np.array(coded.ids, dtype=np.int32), np.concatenate([[0], np.cumsum(sizes)]))
+    ends = runs.run_ends.to_numpy()
+    return lists.take(pa.array(np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))))
 
 
 @dataclass
 class CommonWords:
-    """Ids of the commonest words, as one flat array with an offset per word. The last entry is ``OPEN``."""
+    """Ids of the commonest words: ``ids[start[i]:start[i + 1]]`` for word i."""
 
     words: pa.Array
     ids: np.ndarray
     start: np.ndarray
 
-    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-        """Each text's ids with ``OPEN`` for every word that isn't common, and those words."""
+    def places(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """All words, each text's first position, and each word's number here; others have the number after the last."""
         words, offsets = arrow_words(texts)
-        rows = pc.fill_null(pc.index_in(words, value_set=self.words), len(self.words)).to_numpy()
-        ids, ends = _stretches(self.ids, self.start[rows], self.start[rows + 1] - self.start[rows])
-        rare = rows == len(self.words)
-        before = np.concatenate([[0], np.cumsum(rare)])
-        return _lists(ids, ends[offsets]), pa.ListArray.from_arrays(
-            pa.array(before[offsets], pa.int32()), words.filter(pa.array(rare)).cast(pa.string()))
+        return words, offsets, pc.fill_null(pc.index_in(words, value_set=self.words), len(self.words)).to_numpy()
+
+    def ids_of(self, numbers: np.ndarray, offsets: np.ndarray, others: pa.ListArray) -> pa.ListArray:
+        """Each text's ids from its words' numbers; ``others`` has the ids of the words that aren't common, in order."""
+        starts = _offsets(others)
+        first, sizes = np.append(self.start[:-1], 0)[numbers], np.append(np.diff(self.start), 0)[numbers]
+        other = numbers == len(self.words)
+        first[other], sizes[other] = len(self.ids) + starts[:-1], np.diff(starts)
+        ids, ends = _stretches(np.concatenate([self.ids, others.flatten().to_numpy()]), first, sizes)
+        return _lists(ids, ends[offsets])
+
 
+def common_words(docs: DataFrame, vocabulary: str, text_col: str = "text",
+                 most: dict[int, int] = COMMON) -> CommonWords:
+    """The most frequent words of all texts, each encoded once. Their number and their length are bounded.
 
-def common_words(table: DataFrame, most: dict[int, int] = COMMON) -> CommonWords:
-    """The most frequent words of a word table. Both their number and their length are bounded."""
+    Words that no batch of texts holds twice are not frequent, so they are not shuffled to be counted.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pc.value_counts(arrow_words(batch.column(0))[0])
+            found = found.filter(pc.greater(found.field(1), 1))
+            yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], ["word", "n"])
+
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, encoded_words(batch.column(0), shared.value)], ["word", "n", "ids"])
+
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = docs.select(text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    table = materialize(counts.mapInArrow(encode_all, "word string, n bigint, ids array<int>"), "word-ids")
     parts, shortest = [], 0
     for longest, rows in most.items():
         fits = F.length("word").between(shortest, longest)
         parts.append(table.filter(fits).orderBy(F.desc("n"), "word").limit(rows).select("word", "ids").toArrow())
         shortest = longest + 1
-    found = pa.concat_tables(parts).combine_chunks()
+    found = pa.concat_tables(parts)
     words = pa.concat_arrays([pa.array([], pa.large_string()), *found["word"].cast(pa.large_string()).chunks])
     sizes = pc.list_value_length(found["ids"]).to_numpy()
-    ids = pc.list_flatten(found["ids"]).to_numpy()
-    return CommonWords(words, np.append(ids, OPEN).astype(np.int32), np.concatenate([[0], np.cumsum(np.append(sizes, 1))]).astype(np.int64))
+    return CommonWords(words, pc.list_flatten(found["ids"]).to_numpy().astype(np.int32),
+                       np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
 
 
-def close(ids: pa.ListArray, missing: pa.ListArray) -> pa.ListArray:
-    """Lists of ids with every ``OPEN`` replaced by the next of the row's ``missing`` lists."""
-    flat, later = ids.flatten().to_numpy(), missing.flatten()
-    extra, starts = later.flatten().to_numpy(), _offsets(later)
-    first, sizes, is_open = np.arange(len(flat)), np.ones(len(flat), dtype=np.int64), flat == OPEN
-    first[is_open], sizes[is_open] = len(flat) + starts[:-1], np.diff(starts)
-    whole, ends = _stretches(np.concatenate([flat, extra]), first, sizes)
-    return _lists(whole, ends[_offsets(ids)])
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
 def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, fields: dict[str, str],
              finish: Callable[[pa.ListArray], list[pa.Array]], common: dict[int, int]) -> DataFrame:
-    """(id, fields): ``finish`` of every text's ids."""
-    table = word_table(docs, vocabulary, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(common_words(table, common))
-    names = [id_col, *fields]
-    schema = ", ".join(f"`{n}` {t}" for n, t in ({id_col: docs.schema[id_col].dataType.simpleString()} | fields).items())
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, fields): ``finish`` of every text's ids.
+
+    Texts travel as the numbers of their words, one list per byte, as these compress well.
+    """
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(common_words(docs, vocabulary, text_col, common))
+    shared_vocabulary = context.broadcast(vocabulary)
+    kind = docs.schema[id_col].dataType.simpleString()
+    # Two hashes tell rows apart; rows equal in id and text may share them, as their ids are equal too.
+    texts = docs.select(F.col(text_col).alias("_text"), F.xxhash64(id_col, text_col).alias("_a"),
+                        F.hash(text_col, id_col).alias("_b"), F.col(id_col).alias("_id"))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, LOOKED_UP):
+            words, offsets, numbers = shared.value.places(batch.column(0))
+            at = np.flatnonzero(numbers == len(shared.value.words))
+            owner = np.searchsorted(offsets, at, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1).take(pa.array(owner)), batch.column(2).take(pa.array(owner)),
+                 pa.array(at - offsets[owner], pa.int32()), words.take(pa.array(at)).cast(pa.string())],
+                ["_a", "_b", "at", "word"])
+
+    def encode_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, BATCH):
-                names_of, texts = batch.slice(start, BATCH).columns
-                ids, rare = shared.value.encode(texts)
-                whole = pc.equal(pc.list_value_length(rare), 0)
-                done, rest = finish(ids.filter(whole)), pc.invert(whole)
-                none = lambda column, rows: pa.nulls(rows, column.type)
-                yield pa.RecordBatch.from_arrays(
-                    [names_of.filter(whole), *done, none(ids, len(done[0])), none(rare, len(done[0]))],
-                    [*names, "_ids", "_rare"])
-                ids, rare = ids.filter(rest), rare.filter(rest)
-                yield pa.RecordBatch.from_arrays(
-                    [names_of.filter(rest), *(none(column, len(ids)) for column in done), ids, rare],
-                    [*names, "_ids", "_rare"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], encoded_words(batch.column(3), shared_vocabulary.value)], ["_a", "_b", "at", "ids"])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, LOOKED_UP):
+            _, offsets, numbers = shared.value.places(batch.column(0))
+            octets = numbers.astype("<i4").view(np.int8).reshape(-1, 4)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[1:], *(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(octets[:, i].copy()))
+                                       for i in range(3))], ["_a", "_b", "_id", "_low", "_mid", "_high"])
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH):
-                names_of, ids, missing = batch.slice(start, BATCH).columns
-                yield pa.RecordBatch.from_arrays([names_of, *finish(close(ids, missing))], names)
-
-    passed = docs.select(id_col, text_col).mapInArrow(look_up, f"{schema}, _ids array<int>, _rare array<string>")
-    passed = materialize(passed.withColumn("_row", F.monotonically_increasing_id()), "encoded")
-    rest = passed.filter("_rare is not null")
-    found = (rest.select("_row", F.posexplode("_rare").alias("at", "word"))
-             .join(table.select("word", F.col("ids").alias("own")), "word")
-             .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "own"))).alias("found")))
-    completed = rest.join(found, "_row").select(id_col, "_ids", "found.own").mapInArrow(complete, schema)
-    return passed.filter("_rare is null").select(names).unionByName(completed)
+        for batch in _slices(batches, BATCH):
+            octets = [column.flatten().to_numpy().view(np.uint8).astype(np.int64) for column in batch.columns[1:4]]
+            ids = shared.value.ids_of(octets[0] + (octets[1] << 8) + (octets[2] << 16), _offsets(batch.column(1)),
+                                      batch.column(4).flatten())
+            yield pa.RecordBatch.from_arrays([batch.column(0), *finish(ids)], [id_col, *fields])
+
+    found = (texts.select("_text", "_a", "_b").mapInArrow(rare, "_a bigint, _b int, at int, word string")
+             .hint("rebalance", "word").sortWithinPartitions("word")
+             .mapInArrow(encode_rare, "_a bigint, _b int, at int, ids array<int>")
+             .groupBy("_a", "_b").agg(F.sort_array(F.collect_set(F.struct("at", "ids"))).alias("found")))
+    numbered = texts.mapInArrow(number, f"_a bigint, _b int, _id {kind}, _low array<tinyint>, _mid array<tinyint>, "
+                                        "_high array<tinyint>")
+    return numbered.join(found, ["_a", "_b"], "left").select("_id", "_low", "_mid", "_high", "found.ids").mapInArrow(
+        complete, ", ".join(f"`{n}` {t}" for n, t in ({id_col: kind} | fields).items()))
 
 
 def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",

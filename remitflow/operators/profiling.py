@@ -252,12 +252,15 @@ def unpriced_transfers(transfers: DataFrame, tariffs: DataFrame, fx: DataFrame)
 def duplicate_transfer_ids(transfers: DataFrame) -> DataFrame:
     """Transfer ids in two or more landed rows: exact repeats against corrections.
 
-    Rows are first collapsed to distinct versions with their counts, so the
-    per-id step sees one row per version.
+    Rows of one id are told apart by 128 bits of hash, so only ids and hashes
+    are shuffled, not whole rows.
     """
-    cols = transfers.columns
+    # hashing skips nulls, so the null flags are hashed too
+    content = [*transfers.columns, *(F.col(name).isNull() for name in transfers.columns)]
     versions = (transfers.where(F.col("transfer_id").isNotNull())
-                         .groupBy(*cols).agg(F.count(F.lit(1)).alias("__rf_copies")))
+                         .groupBy("transfer_id", F.xxhash64(*content).alias("__rf_h1"),
+                                  F.xxhash64(F.lit(1), *content).alias("__rf_h2"))
+                         .agg(F.count(F.lit(1)).alias("__rf_copies")))
     per_id = versions.groupBy("transfer_id").agg(
         F.sum("__rf_copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_versions"))

@@ -209,18 +209,16 @@ def dimension_key_checks(tariffs: DataFrame, fx: DataFrame) -> DataFrame:
 
 
 def rfm_accepted_values(rfm: DataFrame) -> DataFrame:
-    """Scores outside 1-5 and unknown segment names, with row counts."""
-    parts = []
-    for col, values in (("r_score", SCORES), ("f_score", SCORES), ("m_score", SCORES),
-                        ("rfm_segment", SEGMENTS)):
-        bad = check_accepted_values(rfm, col, values)
-        parts.append(bad.select(F.lit(col).alias("column_name"),
-                                F.col(col).cast("string").alias("value"),
-                                F.col("n_rows").cast("long")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Scores outside 1-5 and unknown segment names, with row counts; nulls pass.
+
+    One pass over the scored senders: only failing values are fanned out and counted.
+    """
+    accepted = {"r_score": SCORES, "f_score": SCORES, "m_score": SCORES, "rfm_segment": SEGMENTS}
+    failing = [F.when(~F.col(name).isin(*values), F.struct(
+        F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")))
+        for name, values in accepted.items()]
+    return (rfm.select(F.inline(F.filter(F.array(*failing), lambda found: found.isNotNull())))
+               .groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("long").alias("n_rows")))
 
 
 def mart_range_checks(rfm: DataFrame, concentration: DataFrame, corridor_summary: DataFrame,

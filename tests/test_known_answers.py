@@ -8,7 +8,8 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from remitflow.operators import concentration, corridors, customers, ingest, pricing, quality
+from remitflow.operators import (
+    concentration, corridors, customers, ingest, pricing, profiling, quality)
 
 LINE_SCHEMA = ("invoice string, stock_code string, description string, quantity long, "
                "invoice_date string, price double, customer_id string, country string")
@@ -249,3 +250,28 @@ def test_destination_draws_follow_the_weights_and_ignore_other_senders(spark):
            for r in corridors.assign_destinations(origins.limit(50), weights).collect()}
     many = {r.customer_id: r.dest_country for r in assigned.collect()}
     assert all(many[c] == d for c, d in few.items())
+
+
+def test_accepted_values_counts_each_failing_value_and_lets_nulls_pass(spark):
+    rfm = spark.createDataFrame(
+        [(1, 5, 3, "Loyal"), (0, 6, 3, "Whale"), (0, 2, None, None)],
+        "r_score int, f_score int, m_score int, rfm_segment string")
+    found = {tuple(r) for r in quality.rfm_accepted_values(rfm).collect()}
+    assert found == {("r_score", "0", 2), ("f_score", "6", 1), ("rfm_segment", "Whale", 1)}
+
+
+def test_repeated_ids_tell_a_moved_null_from_an_exact_repeat(spark):
+    rows = spark.createDataFrame(
+        [("1", "a", None), ("1", None, "a"), ("2", "a", None), ("2", "a", None), ("3", "a", "b"), (None, "a", "b")],
+        "transfer_id string, source_country string, dest_country string")
+    found = {tuple(r) for r in profiling.duplicate_transfer_ids(rows).collect()}
+    assert found == {("1", 2, 2, True), ("2", 2, 1, False)}
+
+
+def test_approximate_corridor_medians_are_near_the_exact_ones(spark):
+    # made-up amounts: 1 to 2001 on one corridor, 10 to 1010 on the other
+    transfers = spark.range(2001).selectExpr("'A -> B' AS corridor", "id + 1.0D AS send_amount_gbp").union(
+        spark.range(1001).selectExpr("'A -> C'", "id + 10.0D"))
+    found = {r.corridor: tuple(r)[1:] for r in profiling.approx_top_corridors(transfers).collect()}
+    assert found["A -> B"] == (2001, pytest.approx(1001, rel=0.01))
+    assert found["A -> C"] == (1001, pytest.approx(510, rel=0.01))

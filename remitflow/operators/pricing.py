@@ -7,7 +7,7 @@ on top of the amount sent. All rounding is half to even on the scaled double.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.rounding import round_even
@@ -90,6 +90,39 @@ def price_transfers(labelled: DataFrame, tariffs: DataFrame, fx: DataFrame) -> D
     return select_fact(apply_fx_and_fees(labelled, tariffs, fx))
 
 
+PRICE_COLUMNS = ("fee_gbp", "total_cost_gbp", "fx_mid_rate", "fx_spread", "customer_rate",
+                 "recipient_amount", "fx_margin_gbp")
+#: Stored and expected prices that differ by no more than this agree.
+PRICE_TOLERANCE = 0.0000005
+
+
+def _nan_as_null(df: DataFrame) -> DataFrame:
+    return df.withColumns({name: F.nanvl(name, F.lit(None).cast("double"))
+                           for name, kind in df.dtypes if kind == "double"})
+
+
+def pricing_audit(transfers: DataFrame, tariffs: DataFrame, fx: DataFrame) -> DataFrame:
+    """Stored prices that disagree with the published tariffs and rates, one row per price.
+
+    Every transfer is priced anew from its amount, corridor and receiving
+    currency alone. A price that only one side has disagrees too; NaN counts
+    as null. Rows of repeated transfers are each reported.
+    """
+    landed = _nan_as_null(transfers).select(
+        "transfer_id", "corridor", "dest_currency", "send_amount_gbp",
+        F.struct(*PRICE_COLUMNS).alias("__rf_stored"))
+    priced = apply_fx_and_fees(landed, _nan_as_null(tariffs), _nan_as_null(fx))
+
+    def disagreement(name: str) -> Column:
+        stored, expected = F.col(f"__rf_stored.{name}"), F.col(name)
+        agrees = F.coalesce(F.abs(stored - expected) <= PRICE_TOLERANCE, stored.isNull() & expected.isNull())
+        return F.when(~agrees, F.struct(F.lit(name).alias("column_name"), stored.alias("stored_value"),
+                                        expected.alias("expected_value")))
+
+    found = F.filter(F.array(*map(disagreement, PRICE_COLUMNS)), lambda price: price.isNotNull())
+    return priced.select("transfer_id", "corridor", F.inline(found))
+
+
 def _tariffs_sql():
     from remitflow.operators.corridors import ASSIGN_CORRIDORS_SQL, CORRIDOR_TARIFFS_SQL
     return ASSIGN_CORRIDORS_SQL, CORRIDOR_TARIFFS_SQL

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.operators import concentration, customers, marts, profiling, quality
+from remitflow.operators import concentration, customers, marts, pricing, profiling, quality
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table, read_transfers
 
@@ -186,6 +186,13 @@ def unpriced_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
                                         read_table(spark, base_dir, "fx_rates"))
 
 
+def pricing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored prices that disagree with the published tariffs and rates."""
+    return pricing.pricing_audit(read_transfers(spark, base_dir),
+                                 read_table(spark, base_dir, "tariffs"),
+                                 read_table(spark, base_dir, "fx_rates"))
+
+
 def duplicate_transfer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transfer ids landed more than once."""
     return profiling.duplicate_transfer_ids(read_transfers(spark, base_dir))

@@ -275,3 +275,22 @@ def test_approximate_corridor_medians_are_near_the_exact_ones(spark):
     found = {r.corridor: tuple(r)[1:] for r in profiling.approx_top_corridors(transfers).collect()}
     assert found["A -> B"] == (2001, pytest.approx(1001, rel=0.01))
     assert found["A -> C"] == (1001, pytest.approx(510, rel=0.01))
+
+
+def test_pricing_audit_lists_each_price_that_disagrees(spark):
+    # made-up tariff, rate and transfers; a correct transfer of 100 has the prices in ``right``
+    tariffs = spark.createDataFrame([("A -> B", 0.005, 1.0, 0.01)],
+                                    "corridor string, fee_pct double, min_fee_gbp double, fx_spread double")
+    fx = spark.createDataFrame([("EUR", 1.2)], "currency string, gbp_mid_rate double")
+    right = (1.0, 101.0, 1.2, 0.01, 1.188, 118.8, 1.0)
+    rows = [("ok", "A -> B", "EUR", 100.0, *right),
+            ("free", "A -> B", "EUR", 100.0, 0.0, 100.0, *right[2:]),
+            ("lost", "A -> B", "EUR", 100.0, *right[:5], float("nan"), 1.0),
+            ("nowhere", None, None, 100.0, *[None] * 7),
+            ("invented", None, "EUR", 100.0, 1.0, None, 1.2, None, None, None, None)]
+    names = ["transfer_id string", "corridor string", "dest_currency string", "send_amount_gbp double",
+             *(f"{c} double" for c in pricing.PRICE_COLUMNS)]
+    transfers = spark.createDataFrame(rows, ", ".join(names))
+    found = {tuple(r) for r in pricing.pricing_audit(transfers, tariffs, fx).collect()}
+    assert found == {("free", "A -> B", "fee_gbp", 0.0, 1.0), ("free", "A -> B", "total_cost_gbp", 100.0, 101.0),
+                     ("lost", "A -> B", "recipient_amount", None, 118.8), ("invented", None, "fee_gbp", 1.0, None)}

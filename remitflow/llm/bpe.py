@@ -18,10 +18,12 @@ import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,15 +139,38 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
+def _packed(positions: np.ndarray, ids: pa.ListArray, unit: np.dtype) -> pa.Array:
+    """Each word's position and ids as bytes: 4 for the position, highest first so that bytes sort by it, then the ids."""
+    starts, head = _offsets(ids), 4 // unit.itemsize
+    first = starts[:-1] + head * np.arange(len(ids))
+    values = np.empty(starts[-1] + head * len(ids), unit)
+    is_id = np.ones(len(values), bool)
+    for i, part in enumerate(positions.astype(">u4").view(unit).reshape(-1, head).T):
+        values[first + i], is_id[first + i] = part, False
+    values[is_id] = ids.flatten().to_numpy()
+    ends = np.append(first, len(values)) * unit.itemsize
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+
+
+def _unpacked(packed: pa.Array, unit: np.dtype) -> pa.ListArray:
+    """The ids of each word that ``_packed`` wrote."""
+    sizes = pc.binary_length(packed).to_numpy() // unit.itemsize
+    values, head = np.frombuffer(b"".join(packed.to_pylist()), unit), 4 // unit.itemsize
+    ids, starts = _stretches(values, np.cumsum(sizes) - sizes + head, sizes - head)
+    return _lists(ids.astype(np.int32), starts)
+
+
 def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, fields: dict[str, str],
              finish: Callable[[pa.ListArray], list[pa.Array]], common: dict[int, int]) -> DataFrame:
     """(id, fields): ``finish`` of every text's ids.
 
-    Texts travel as the numbers of their words, one list per byte, as these compress well.
+    Texts travel as the compressed numbers of their words. The numbers' lower bytes come
+    first, then the middle and the higher ones, as these compress well.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(common_words(docs, vocabulary, text_col, common))
     shared_vocabulary = context.broadcast(vocabulary)
+    unit = np.dtype(np.uint16 if len(pieces(vocabulary)) <= 1 << 16 else np.uint32)
     kind = docs.schema[id_col].dataType.simpleString()
     # Two hashes tell rows apart; rows equal in id and text may share them, as their ids are equal too.
     texts = docs.select(F.col(text_col).alias("_text"), F.xxhash64(id_col, text_col).alias("_a"),
@@ -163,31 +188,37 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, field
 
     def encode_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = encoded_words(batch.column(3), shared_vocabulary.value)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], encoded_words(batch.column(3), shared_vocabulary.value)], ["_a", "_b", "at", "ids"])
+                [*batch.columns[:2], _packed(batch.column(2).to_numpy(), ids, unit)], ["_a", "_b", "word"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(write_checksum=False).compress
         for batch in _slices(batches, LOOKED_UP):
             _, offsets, numbers = shared.value.places(batch.column(0))
-            octets = numbers.astype("<i4").view(np.int8).reshape(-1, 4)
+            octets = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], *(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(octets[:, i].copy()))
-                                       for i in range(3))], ["_a", "_b", "_id", "_low", "_mid", "_high"])
+                [*batch.columns[1:], pa.array([compress(octets[start:end].T.tobytes())
+                                               for start, end in pairwise(offsets)], pa.binary())],
+                ["_a", "_b", "_id", "_numbers"])
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
         for batch in _slices(batches, BATCH):
-            octets = [column.flatten().to_numpy().view(np.uint8).astype(np.int64) for column in batch.columns[1:4]]
-            ids = shared.value.ids_of(octets[0] + (octets[1] << 8) + (octets[2] << 16), _offsets(batch.column(1)),
-                                      batch.column(4).flatten())
+            octets = [np.frombuffer(decompress(x), np.uint8).reshape(3, -1) for x in batch.column(1).to_pylist()]
+            low, middle, high = np.concatenate(octets, axis=1).astype(np.int64)
+            offsets = np.cumsum([0, *(x.shape[1] for x in octets)])
+            ids = shared.value.ids_of(low + (middle << 8) + (high << 16), offsets,
+                                      _unpacked(batch.column(2).flatten(), unit))
             yield pa.RecordBatch.from_arrays([batch.column(0), *finish(ids)], [id_col, *fields])
 
     found = (texts.select("_text", "_a", "_b").mapInArrow(rare, "_a bigint, _b int, at int, word string")
              .hint("rebalance", "word").sortWithinPartitions("word")
-             .mapInArrow(encode_rare, "_a bigint, _b int, at int, ids array<int>")
-             .groupBy("_a", "_b").agg(F.sort_array(F.collect_set(F.struct("at", "ids"))).alias("found")))
-    numbered = texts.mapInArrow(number, f"_a bigint, _b int, _id {kind}, _low array<tinyint>, _mid array<tinyint>, "
-                                        "_high array<tinyint>")
-    return numbered.join(found, ["_a", "_b"], "left").select("_id", "_low", "_mid", "_high", "found.ids").mapInArrow(
+             .mapInArrow(encode_rare, "_a bigint, _b int, word binary")
+             # Single rows take less room in the shuffle than partly collected sets.
+             .repartition("_a", "_b").groupBy("_a", "_b").agg(F.sort_array(F.collect_set("word")).alias("words")))
+    numbered = texts.mapInArrow(number, f"_a bigint, _b int, _id {kind}, _numbers binary")
+    return numbered.join(found, ["_a", "_b"], "left").select("_id", "_numbers", "words").mapInArrow(
         complete, ", ".join(f"`{n}` {t}" for n, t in ({id_col: kind} | fields).items()))
 
 

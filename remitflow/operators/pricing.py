@@ -7,7 +7,7 @@ on top of the amount sent. All rounding is half to even on the scaled double.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow.functions.rounding import round_even
@@ -123,6 +123,26 @@ def pricing_audit(transfers: DataFrame, tariffs: DataFrame, fx: DataFrame) -> Da
     return priced.select("transfer_id", "corridor", F.inline(found))
 
 
+def reprice_at_daily_rates(transfers: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each transfer at the latest mid-rate published by its day, with its own spread.
+
+    ``rates`` has one row per ``currency`` and ``rate_date`` with ``mid_rate``. The
+    latest rate is looked up once per currency and date, not per transfer; a
+    transfer older than all rates of its currency has null rates.
+    """
+    day = F.to_date(F.col("transfer_ts").cast("timestamp_ntz"))
+    wanted = transfers.select("dest_currency", day.alias("day")).where("dest_currency IS NOT NULL").distinct()
+    published = rates.select(F.col("currency").alias("dest_currency"), F.col("rate_date").alias("day"),
+                             F.struct("rate_date", "mid_rate").alias("rate"))
+    so_far = Window.partitionBy("dest_currency").orderBy("day")
+    latest = wanted.join(published, ["dest_currency", "day"], "full").select(
+        "dest_currency", "day", F.last("rate", ignorenulls=True).over(so_far).alias("rate"))
+    rated = join_dimension(transfers.withColumn("day", day), latest, ["dest_currency", "day"])
+    return convert_fx(rated.withColumn("fx_mid_rate", F.col("rate.mid_rate"))).select(
+        "transfer_id", "transfer_ts", "dest_currency", "send_amount_gbp", "rate.rate_date",
+        F.col("fx_mid_rate").alias("daily_mid_rate"), "customer_rate", "recipient_amount")
+
+
 def _tariffs_sql():
     from remitflow.operators.corridors import ASSIGN_CORRIDORS_SQL, CORRIDOR_TARIFFS_SQL
     return ASSIGN_CORRIDORS_SQL, CORRIDOR_TARIFFS_SQL

@@ -8,10 +8,11 @@ live in :mod:`remitflow.operators`; these functions only wire inputs to them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from remitflow.operators import concentration, customers, marts, pricing, profiling, quality
+from remitflow.operators import concentration, customers, marts, planning, pricing, profiling, quality
 from remitflow.sources.scratch import materialize
-from remitflow.sources.tables import read_table, read_transfers
+from remitflow.sources.tables import read_table, read_transfers, table_path
 
 
 def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,3 +270,26 @@ def sender_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def fx_margin_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
     """FX margin and effective spread per receiving currency and month."""
     return marts.fx_margin_by_currency(read_transfers(spark, base_dir))
+
+
+def adjusted_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payday and workweek patterns per active day."""
+    return planning.adjusted_seasonality(_staged(spark, base_dir))
+
+
+def currency_funding_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Largest seven-day payout per receiving currency, against the average."""
+    return planning.currency_funding_peaks(read_transfers(spark, base_dir))
+
+
+def restated_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly volume before and after corrections; rows stored later correct earlier ones."""
+    stored = spark.read.parquet(table_path(base_dir, "transfers")).select(
+        "transfer_id", "transfer_ts", "send_amount_gbp",
+        F.struct("_metadata.file_path", "_metadata.row_index").alias("stored_at"))
+    return planning.restated_volume(stored, "stored_at")
+
+
+def segment_migration(spark: SparkSession, base_dir: str, as_of: str = "2024-06-30") -> DataFrame:
+    """How senders moved between RFM segments since ``as_of``."""
+    return planning.segment_migration(_staged(spark, base_dir), as_of)

@@ -113,3 +113,20 @@ def augment_transfers_job(spark: SparkSession, base_dir: str, out_dir: str | Non
 def augment_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The published transfer fact, prepared from the raw extracts."""
     return augment_transfers_job(spark, base_dir).fact
+
+
+#: Figures of the profile that describe the whole fact.
+PROFILE_METRICS = ("n_senders", "median_transfers", "p90_transfers", "max_transfers", "pct_single", "top_share_pct",
+                   "null_corridor_rows", "null_fx_rate_rows", "fee_below_floor_rows", "non_positive_amount_rows",
+                   "median_fee_pct")
+
+
+def preparation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the job reports of the fact it made, one row per figure; busiest corridors have their own."""
+    made = augment_transfers_job(spark, base_dir)
+    figures = made.integrity | made.profile
+    rows = [(name, None, figures[name]) for name in PROFILE_METRICS]
+    rows += [(name, top["corridor"], top[name]) for top in figures["top_corridors"]
+             for name in ("n_transfers", "median_send_gbp")]
+    return spark.createDataFrame([(name, corridor, None if value is None else float(value))
+                                  for name, corridor, value in rows], "metric string, corridor string, value double")

@@ -6,7 +6,8 @@ of the corpus counts; so the model gives every text, with unknown words too, a
 proper probability. Latent states are trained by Baum-Welch: tasks run the
 forward and backward recursions over their texts, and only expected counts per
 symbol are added up across partitions. Each pass takes documents that no other
-pass saw, and together the passes take all training documents.
+pass saw and adds their expected counts to those of the passes before it, so the
+final model rests on all training documents.
 
 Scoring runs the scaled forward recursion over the whole text. Counts of common
 words travel with the model; rarer words are joined to the full count table, so
@@ -150,8 +151,8 @@ def expected_counts(model: Model, codes: np.ndarray, offsets: np.ndarray) -> tup
     return starts, moves, emits
 
 
-def improve(model: Model, counts: WordCounts, docs: DataFrame, text_col: str, prior: Model) -> Model:
-    """One Baum-Welch pass over ``docs``; counts are added up per symbol across partitions."""
+def count_expected(model: Model, counts: WordCounts, docs: DataFrame, text_col: str) -> np.ndarray:
+    """Expected emissions, moves and starts of all ``docs``, added up per symbol across partitions."""
     shared = docs.sparkSession.sparkContext.broadcast((model, counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +173,12 @@ def improve(model: Model, counts: WordCounts, docs: DataFrame, text_col: str, pr
     found = summed.groupBy("row").agg(*(F.sum(n).alias(n) for n in names[1:])).toArrow()
     total = np.zeros((height, STATES))
     total[found["row"].to_numpy()] = np.stack([found[n].to_numpy() for n in names[1:]], axis=1)
-    emits, moves, starts = total[:counts.symbols + 2].T, total[counts.symbols + 2:-1] + 0.1, total[-1] + 0.1
+    return total
+
+
+def estimate(total: np.ndarray, prior: Model) -> Model:
+    """The model that expected counts give, with a small part of ``prior``."""
+    emits, moves, starts = total[:-STATES - 1].T, total[-STATES - 1:-1] + 0.1, total[-1] + 0.1
     share = emits.sum(axis=1) + 0.1
     usual = prior.emits.mean(axis=0)
     emits = emits + 20 * usual / usual.sum()
@@ -180,6 +186,16 @@ def improve(model: Model, counts: WordCounts, docs: DataFrame, text_col: str, pr
                  emits / emits.sum(axis=1, keepdims=True))
 
 
+def learn(counts: WordCounts, training: DataFrame, text_col: str = "text") -> Model:
+    """Baum-Welch over slices of the training documents, whose expected counts add up."""
+    model = prior = first_model(counts)
+    share, total = F.pmod(F.xxhash64(text_col), F.lit(32)), 0.0
+    for low, high in PASSES:
+        total = total + count_expected(model, counts, training.filter((share >= low) & (share < high)), text_col)
+        model = estimate(total, prior)
+    return model
+
+
 def log_likelihood(model: Model, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """log10 probability of each text's symbols: the scaled forward recursion over all its tokens."""
     sizes = np.diff(offsets)
@@ -210,11 +226,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     """
     table = materialize(word_counts(training, text_col), "word-counts")
     counts = common_counts(table, symbols, common)
-    model = prior = first_model(counts)
-    share = F.pmod(F.xxhash64(text_col), F.lit(32))
-    for low, high in PASSES:
-        model = improve(model, counts, training.filter((share >= low) & (share < high)), text_col, prior)
-
+    model = learn(counts, training, text_col)
     own = int(counts.counts[:symbols].sum())
     other = np.log10(counts.tokens - counts.ends - own + max(0, counts.distinct - symbols - 1) + 1)
     base = np.log10(counts.tokens + counts.distinct + 1)

@@ -4,10 +4,11 @@ The words of a text are its words. Each run of four words (a k-mer) holds three
 overlapping pairs of words (the inner substrings). The k-mer is an anchor when the pair with the smallest hash
 is the first or the last one. Whether a k-mer is chosen depends on nothing
 outside it, so a passage that two texts share gives both the same anchors,
-wherever it stands. The fingerprint keeps the smallest anchor hashes, from
-which likeness (Jaccard) is estimated. All steps are column expressions.
+wherever it stands. The fingerprint is all anchors with their positions. Likeness
+(Jaccard) and the places that two texts share are computed from it exactly. All
+steps are column expressions.
 
-Odd input: null text is empty text, whose fingerprint is the empty string; two
+Odd input: null text is empty text, whose fingerprint is the empty array; two
 empty fingerprints are alike (1.0), an empty and another one are not (0.0). A
 text too short for a k-mer is its own single anchor. Equal texts always have
 equal fingerprints.
@@ -21,7 +22,6 @@ from pyspark.sql import Window
 
 from remitflow.llm.text import let, text_or_empty, words_of
 
-SKETCH_SIZE = 64
 #: Documents are ordered within ranges of this many consecutive ids.
 ID_RANGE = 4096
 
@@ -45,29 +45,45 @@ def anchors(text: Column) -> Column:
     return let(words_of(text), from_words)
 
 
-def sketch(text: Column, size: int = SKETCH_SIZE) -> Column:
-    """The ``size`` smallest distinct anchors of a text, in order."""
-    return F.slice(F.sort_array(F.array_distinct(
-        F.transform(anchors(text), lambda x: x["anchor"]))), 1, size)
+def likeness(a: Column, b: Column) -> Column:
+    """Share of distinct anchors that two fingerprints have in common, 0 to 1."""
+    both = F.size(F.array_union(a["anchor"], b["anchor"]))
+    return F.when(both == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a["anchor"], b["anchor"])) / both)
 
 
-def likeness(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
-    """Estimated share of anchors that two sketches have in common, 0 to 1."""
-    lowest = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    return let(lowest, lambda low: F.when(F.size(low) == 0, F.lit(1.0)).otherwise(
-        F.size(F.array_intersect(F.array_intersect(low, a), b)) / F.size(low)))
+def _numbered(prints: Column, side: int) -> Column:
+    """Anchors in order as (anchor, nth, side, at), ``nth`` counting an anchor's places in the text from 0."""
+    def number(packed: Column) -> Column:
+        anchor = lambda i: F.shiftright(F.get(packed, i), 32)
+        firsts = F.filter(F.transform(packed, lambda _, i: F.when((i == 0) | (anchor(i) != anchor(i - 1)), i)),
+                          lambda i: i.isNotNull())
+        return let(firsts, lambda starts: F.flatten(F.transform(starts, lambda start, j: F.transform(
+            F.sequence(start, F.coalesce(F.get(starts, j + 1), F.size(packed)) - 1),
+            lambda i: F.struct(anchor(i).alias("anchor"), (i - start).alias("nth"), F.lit(side).alias("side"),
+                               F.get(packed, i).bitwiseAND(F.lit(2 ** 32 - 1)).cast("int").alias("at"))))))
 
+    return let(F.sort_array(F.transform(prints, lambda x: F.shiftleft(x["anchor"].cast("bigint"), 32) + x["at"])), number)
 
-def as_text(values: Column) -> Column:
-    """A sketch as one string of eight hex digits per anchor."""
-    return F.array_join(F.transform(values, lambda x: F.lpad(
-        F.lower(F.hex(x.cast("bigint") + F.lit(2 ** 31))), 8, "0")), "")
 
+def matches(a: Column, b: Column) -> Column:
+    """Places of the anchors that two fingerprints share, as an array of (at, other) by ``at``.
 
-def with_next(docs: DataFrame, id_col: str, text_col: str,
-              derived: dict[str, Column]) -> DataFrame:
-    """Add ``derived`` columns, and ``next``: text and derived columns of the document
-    that follows by ascending id.
+    An anchor's first place in one text is matched with its first place in the
+    other, its second with the second, and so on.
+    """
+    def neighbours(merged: Column) -> Column:
+        pairs = F.transform(merged, lambda x, i: F.when(
+            (x["anchor"] == F.get(merged, i + 1)["anchor"]) & (x["nth"] == F.get(merged, i + 1)["nth"]),
+            F.struct(x["at"].alias("at"), F.get(merged, i + 1)["at"].alias("other"))))
+        return F.sort_array(F.filter(pairs, lambda x: x.isNotNull()))
+
+    return F.when(F.arrays_overlap(a["anchor"], b["anchor"]), let(
+        F.sort_array(F.concat(_numbered(a, 0), _numbered(b, 1))), neighbours)).otherwise(
+        F.array().cast("array<struct<at:int,other:int>>"))
+
+
+def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Add ``next``: the text of the document that follows by ascending id.
 
     The last document is followed by the first. Null ids come last; rows that
     share an id are ordered by the hash of their text. Ids are cut into
@@ -87,8 +103,8 @@ def with_next(docs: DataFrame, id_col: str, text_col: str,
     guests = placed.join(borders, F.to_json("_rank") == F.to_json("_first")).select(
         id_col, text_col, "_rank", F.col("_before").alias("_range"), F.lit(True).alias("_guest"))
     within = Window.partitionBy("_range").orderBy("_guest", "_rank")
-    return (placed.withColumn("_guest", F.lit(False)).unionByName(guests).withColumns(derived)
-            .withColumn("next", F.lead(F.struct(text_col, *derived)).over(within))
+    return (placed.withColumn("_guest", F.lit(False)).unionByName(guests)
+            .withColumn("next", F.lead(text_col).over(within))
             .filter(~F.col("_guest")).drop("_guest", "_rank", "_range"))
 
 
@@ -97,20 +113,21 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The edited text replaces the last quarter of a document by the start of the
     next document. ``near_edited`` is its likeness to the original and
-    ``near_next`` the likeness of the original to the next document.
+    ``near_next`` the likeness of the original to the next document;
+    ``edited_matches`` and ``next_matches`` are the places that they share.
     """
-    text = text_or_empty(text_col)
-    known = docs.select(F.col(id_col), text.alias("_text"))
+    known = docs.select(F.col(id_col), text_or_empty(text_col).alias("_text"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = (with_next(known, id_col, "_text", {"_sketch": sketch(F.col("_text"))})
+    edited = (with_next(known, id_col, "_text")
               .withColumn("n_chars", F.length("_text").cast("bigint"))
               .withColumn("_edited", F.concat(
                   F.substring(F.col("_text"), F.lit(1), (F.col("n_chars") - quarter).cast("int")),
-                  F.substring(F.col("next._text"), F.lit(1), quarter)))
-              .withColumn("_edited_sketch", sketch(F.col("_edited"))))
-    return edited.select(
-        id_col, "n_chars", F.sha2(F.col("_edited"), 256).alias("edited_sha256"),
-        as_text(F.col("_sketch")).alias("fingerprint"),
-        as_text(F.col("_edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("_sketch"), F.col("_edited_sketch")).alias("near_edited"),
-        likeness(F.col("_sketch"), F.col("next._sketch")).alias("near_next"))
+                  F.substring(F.col("next"), F.lit(1), quarter))))
+    prints = F.struct(anchors(F.col("_text")).alias("own"), anchors(F.col("_edited")).alias("edited"),
+                      anchors(F.col("next")).alias("next"))
+    compared = let(prints, lambda p: F.struct(
+        p["own"].alias("fingerprint"), p["edited"].alias("edited_fingerprint"),
+        likeness(p["own"], p["edited"]).alias("near_edited"), likeness(p["own"], p["next"]).alias("near_next"),
+        matches(p["own"], p["edited"]).alias("edited_matches"), matches(p["own"], p["next"]).alias("next_matches")))
+    return edited.select(id_col, "n_chars", F.sha2(F.col("_edited"), 256).alias("edited_sha256"),
+                         compared.alias("_compared")).select(id_col, "n_chars", "edited_sha256", "_compared.*")

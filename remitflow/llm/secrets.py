@@ -1,11 +1,12 @@
 """Secret scan: known secret shapes, and strings that compression finds novel.
 
 Three shapes are always reported: assignments to secret-like names, access keys
-and long hexadecimal strings. Besides, any long string that follows a sensitive
-word is measured: how many bytes does it add when it is compressed together
-with the text around it, by a compressor primed with the corpus's frequent
-identifiers? A name or a sentence adds few bytes; a random key adds nearly all
-its own. Incompressible ones are reported as kind ``novel``.
+and long hexadecimal strings. Besides, every long string that starts soon after a
+sensitive word, on the same line or a later one, is measured: how many bytes does
+it add when it is compressed together with the text around it, by a compressor
+primed with the corpus's frequent identifiers? A name or a sentence adds few
+bytes; a random key adds nearly all its own. Incompressible ones are reported as kind ``novel``, and so are private
+key blocks, from their first line to their end line.
 
 Odd input: null text is empty text and has no spans. Repeated rows are scanned
 alike. Positions count code points; ends are exclusive.
@@ -33,6 +34,11 @@ SENSITIVE = [b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key",
              b"private key", b"private_key", b"bearer ", b"authorization", b"access_key", b"access key"]
 CONTEXT = re.compile("|".join(re.escape(w.decode()) for w in SENSITIVE), re.IGNORECASE | re.ASCII)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
+#: A private key from its first to its end line; without an end line, as far as lines look like a key.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----(?:(?:(?!-----).)*-----END \1-----"
+    r"|(?:\s++[A-Za-z-]++: [^\n]*+)*+(?:(?:\s|\\n)++[A-Za-z0-9+/=]{16,}+(?![^\s\\]))+"
+    r"(?:(?:\s|\\n)++[A-Za-z0-9+/]++={1,2})?)", re.DOTALL)
 #: Characters after a sensitive word in which a candidate may start.
 REACH = 60
 #: Compressed bytes per character from which a candidate counts as random.
@@ -81,16 +87,15 @@ def find(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int, int]]:
     small = text.encode("utf-8", "replace").lower()
     if any(word in small for word in SENSITIVE):
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        spans += [(m.start(), 3, m.end()) for m in KEY_BLOCK.finditer(text)]
         known, last = sorted((s, e) for s, _, e in spans), 0
         for context in CONTEXT.finditer(text):
-            stop = text.find("\n", context.end(), context.end() + REACH)
-            stop = min(len(text), context.end() + REACH) if stop < 0 else stop
-            found = CANDIDATE.search(text, max(last, context.end()))
-            if not found or found.start() >= stop or any(s < found.end() and found.start() < e for s, e in known):
-                continue
-            last = found.end()
-            if meter.added(text, found.start(), found.end()) >= NOVELTY * len(found[0]):
-                spans.append((found.start(), 3, found.end()))
+            last = max(last, context.end())
+            while (found := CANDIDATE.search(text, last)) and found.start() < context.end() + REACH:
+                last = found.end()
+                if (not any(s < found.end() and found.start() < e for s, e in known)
+                        and meter.added(text, found.start(), found.end()) >= NOVELTY * len(found[0])):
+                    spans.append((found.start(), 3, found.end()))
     return [(s, k, e, meter.added(text, s, e)) for s, k, e in sorted(spans)]
 
 

@@ -26,8 +26,6 @@ from remitflow.sources.scratch import materialize
 WEIGHTS = (5, 2, 1)
 #: The mix's size as a share of all sizes, and the most often that a word may be taken.
 TOTAL, MOST = 1.5, 2.0
-#: Texts in more sources than this count as texts of groups of so many sources each.
-PATTERN_WIDTH = 4
 #: Ranges of the seeded draw; documents are put in order within one range only.
 DRAWS = 1024
 
@@ -157,11 +155,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     named = {s[1:] if s else None: n for s, n in sizes.items()}
     wanted = {"" if s is None else "=" + s: x for s, x in targets(named).items()}
 
-    members = held.groupBy("_text").agg(F.sort_array(F.collect_list(F.struct("_source", "words"))).alias("in"), F.max("size").alias("size"))
-    place = F.floor(F.col("at") / PATTERN_WIDTH) * PATTERN_WIDTH
-    patterns = materialize(members.select("_text", "size", "in", F.posexplode("in").alias("at", "own")).select(
-        "_text", "own._source", "own.words", "size",
-        F.to_json(F.slice("in._source", (place + 1).cast("int"), PATTERN_WIDTH)).alias("_pattern")), "patterns")
+    members = held.groupBy("_text").agg(
+        F.sort_array(F.collect_list(F.struct("_source", "words"))).alias("in"), F.max("size").alias("size"))
+    patterns = materialize(members.select(
+        "_text", "size", F.md5(F.to_json("in._source")).alias("_pattern"), F.explode("in").alias("own")).select(
+        "_text", "own._source", "own.words", "size", "_pattern"), "patterns")
     found = patterns.groupBy("_pattern", "_source").agg(
         F.sum("words").alias("words"), F.sum("size").alias("size")).collect()
     number = {p: i for i, p in enumerate(sorted({r["_pattern"] for r in found}))}

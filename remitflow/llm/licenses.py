@@ -22,57 +22,81 @@ from remitflow.llm.text import let, text_or_empty
 #: Identifier and pattern (over normalised text) of known licence sentences.
 #: Identifiers are single letters, so that a text's sequence is a short string.
 SENTENCES = {
-    "m": r"(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[sc]e",
     "n": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "o": r"the above copyright notice and this permission notice shall be included in all copies",
     "p": r"the software is provided as is without warranty of any kind",
-    "a": r"licensed under the apache licen[sc]e version 2 0",
     "b": r"you may not use this file except in compliance with the licen[sc]e",
     "c": r"you may obtain a copy of the licen[sc]e at",
     "d": r"redistribution and use in source and binary forms with or without modification are permitted",
     "e": r"redistributions of source code must retain the above copyright notice",
     "f": r"redistributions in binary form must reproduce the above copyright notice",
     "g": r"neither the name of .* may be used to endorse or promote products",
-    "h": r"(?:licensed|released|distributed) under the gnu (?:general )?public licen[sc]e(?: as published by .*)? ?(?:version|v) ?3",
-    "i": r"(?:licensed|released|distributed) under the gnu (?:general )?public licen[sc]e(?: as published by .*)? ?(?:version|v) ?2",
-    "j": r"(?:licensed|released|distributed) under the gnu lesser general public licen[sc]e",
-    "k": r"(?:licensed|released|distributed) under the gnu affero general public licen[sc]e",
-    "l": r"subject to the terms of the mozilla public licen[sc]e v(?:ersion)? ?2 0",
-    "q": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "q": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted",
     "r": r"this is free and unencumbered software released into the public domain",
-    "s": r"licensed under (?:a )?(?:cc|creative commons) (?:by|attribution) nc",
-    "t": r"licensed under (?:a )?(?:cc|creative commons) (?:by|attribution) sa",
-    "u": r"licensed under (?:a )?(?:cc|creative commons) (?:by|attribution)(?! nc| sa| nd)",
-    "v": r"(?:cc0|creative commons zero)",
+    "v": r"cc0|creative commons zero|waived all copyright and related or neighbou?ring rights",
     "w": r"all rights reserved",
 }
+#: Words after which a sentence names the licences that it grants.
+GRANT = r"\b(?:(?:licen[sc]ed|released|distributed|available) under|(?:under|subject to) the terms of) .*"
+VERSION = r" ?(?:version |v ?)?"
+GPL = (r"\bgnu (?:general )?public licen[sc]e(?: gpl)?(?: as published by the free software foundation)?(?: either)?"
+       rf"{VERSION}%s\b|\bversion %s of the gnu general public licen[sc]e|\bgpl{VERSION}%s\b")
+BY, NC, SA, ND = (r"\b(?:cc|creative commons) (?:by|attribution)", " (?:nc|non ?commercial)", " (?:sa|share ?alike)",
+                  r" (?:nd|no ?deriv(?:ative)?s?)\b")
+#: Identifier and pattern of licence names, which count after a grant only.
+NAMES = {
+    "m": r"\bmit(?: licen[sc]e| (?:and|or) (?:the )?(?:apache|bsd|gnu|gpl))",
+    "a": rf"\bapache(?: software)?(?: licen[sc]e)?{VERSION}2\b",
+    "h": GPL.replace("%s", "3"),
+    "i": GPL.replace("%s", "2"),
+    "j": r"\bgnu (?:lesser|library) (?:general )?public licen[sc]e|\blgpl",
+    "k": r"\bgnu affero (?:general )?public licen[sc]e|\bagpl",
+    "l": rf"\b(?:mozilla public licen[sc]e|mpl){VERSION}2\b",
+    "x": f"{BY}{NC}{SA}",
+    "y": f"{BY}(?:{NC}{ND}|{ND}{NC})",
+    "s": f"{BY}{NC}(?!{SA}|{ND})",
+    "t": f"{BY}{SA}",
+    "z": f"{BY}{ND}(?!{NC})",
+    "u": f"{BY}(?!{NC}|{SA}|{ND})",
+}
 
 #: Licence and the ordered sentence identifiers that state it, most specific first.
 RULES = [
     ("MIT", "nop"), ("MIT", "no"), ("MIT", "np"), ("Apache-2.0", "abc"), ("Apache-2.0", "ab"),
     ("BSD-3-Clause", "defg"), ("BSD-2-Clause", "def"), ("ISC", "q"), ("MIT", "n"), ("MIT", "m"),
     ("Apache-2.0", "a"), ("GPL-3.0", "h"), ("GPL-2.0", "i"), ("LGPL", "j"), ("AGPL", "k"), ("MPL-2.0", "l"),
-    ("Unlicense", "r"), ("CC-BY-NC", "s"), ("CC-BY-SA", "t"), ("CC-BY", "u"), ("CC0-1.0", "v"),
-    ("Proprietary", "w"),
+    ("Unlicense", "r"), ("CC-BY-NC-SA", "x"), ("CC-BY-NC-ND", "y"), ("CC-BY-NC", "s"), ("CC-BY-SA", "t"),
+    ("CC-BY-ND", "z"), ("CC-BY", "u"), ("CC0-1.0", "v"), ("Proprietary", "w"),
 ]
 #: A sentence without any of these can't be a known one.
-HINT = r"(?i)licen[sc]e|permi|redistribut|warrant|copyright|creative commons|\bcc0|all rights|unencumbered|endorse"
+HINT = r"(?i)licen[sc]e|\bl?a?gpl|\bmpl\b|under (?:the )?apache|permi|redistribut|warrant|copyright|creative commons|\bcc0|all rights|unencumbered|endorse"
 
 
 def sentences(text: Column) -> Column:
     """Normalised sentences that may speak of licences: small letters, single spaces, no punctuation.
 
     Sentences end at full stops before white space and at empty lines, so that
-    wrapped lines stay together and version numbers stay whole.
+    wrapped lines stay together and version numbers stay whole, also after "v."
+    and in "; either version 2".
     """
-    parts = F.filter(F.split(text, r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=\S+ +(?:under|is licensed))"), lambda s: s.rlike(HINT))
+    ends = r"(?<=[.;:!?])(?<!\b[vV]\.)\s+(?![\s*#/]*either\b)|\n\s*\n|\n(?=\S+ +(?:under|is licensed))"
+    parts = F.filter(F.split(text, ends), lambda s: s.rlike(HINT))
     return F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
 
 
 def identify(sentence: Column) -> Column:
-    """Identifier of a normalised sentence; empty if it is unknown."""
-    tests = [F.when(sentence.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()]
-    return F.coalesce(*tests, F.lit(""))
+    """Identifiers of all that a normalised sentence states, in order; empty if it is unknown."""
+    def places(part: Column, patterns: dict[str, str]) -> list[Column]:
+        # Counted from the sentence's end, where a grant ends too.
+        return [F.struct(F.regexp_instr(part, F.lit(pattern)).alias("at"), F.length(part).alias("size"), F.lit(name).alias("name"))
+                for name, pattern in patterns.items()]
+
+    def ordered(granted: Column) -> Column:
+        found = F.filter(F.array(*places(sentence, SENTENCES), *places(granted, NAMES)), lambda x: x["at"] > 0)
+        return F.array_join(F.transform(F.array_sort(F.transform(
+            found, lambda x: F.struct((x["at"] - x["size"]).alias("at"), x["name"].alias("name")))), lambda x: x["name"]), "")
+
+    return let(F.regexp_extract(sentence, GRANT, 0), ordered)
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

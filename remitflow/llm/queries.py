@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.llm import (
-    bpe, fingerprints, hmm, licenses, mixing, quality_model, quality_rules, secrets, simhash, url_filter)
+    bpe, fingerprints, hmm, language, licenses, mixing, quality_model, quality_rules, secrets, simhash, url_filter,
+    vector_codes, whitening)
 
 #: Sites that are always allowed or blocked: action, host, start of the path.
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -62,10 +63,10 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, tables_dir)).drop("group_key")
 
 
-def held_out(id_column: str = "doc_id") -> Column:
-    """True for the seventh of the documents that language models don't learn from."""
+def held_out(id_column: str = "doc_id", folds: int = 7, fold: int = 2) -> Column:
+    """True for the documents that a model doesn't learn from: one fold in ``folds``, by default a seventh."""
     name = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
-    return F.pmod(F.crc32(name.cast("binary")), F.lit(7)) == 2
+    return F.pmod(F.crc32(name.cast("binary")), F.lit(folds)) == fold
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +98,31 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = url_filter.train_on_urls(spark.createDataFrame(url_filter.default_labels()))
     pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
     return url_filter.judge(pages, model, URL_RULES)
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of embedding vectors."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's code, its squared error, and the error summed over its label."""
+    return vector_codes.compress(embeddings(spark, tables_dir))
+
+
+def whitened_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of each vector, one row per component."""
+    white = whitening.whiten(embeddings(spark, tables_dir))
+    return white.select(
+        "vec_id", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value"),
+        "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error").select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained",
+        "identity_error")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from four fifths of the labelled ones."""
+    docs, unseen = documents(spark, tables_dir), held_out(folds=5, fold=0)
+    predicted = language.identify(docs.withColumn("_id", F.struct("doc_id", unseen.alias("held_out"))),
+                                  language.train(docs.filter(~unseen)), "_id")
+    return predicted.select("_id.doc_id", "_id.held_out", "lang_pred", "score")

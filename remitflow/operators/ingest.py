@@ -197,13 +197,22 @@ def lines_to_transfers(clean: DataFrame) -> DataFrame:
                       .agg(F.min(d).alias("t"),
                            F.sum(to_minor_units(F.col("line_amount_gbp"))).alias("cents"),
                            F.count(F.lit(1)).alias("n")))
-    return _invoice_rollup(per_value)
+    return transfers_from_parts(per_value)
 
 
 def transfers_from_lines(lines: DataFrame) -> DataFrame:
     """Judge raw canonical lines and roll the kept ones up to transfers in one pass.
 
-    Same rows as ``lines_to_transfers(clean_lines(lines))``. Filtering first
+    Same rows as ``lines_to_transfers(clean_lines(lines))``.
+    """
+    return transfers_from_parts(invoice_parts(lines))
+
+
+def invoice_parts(lines: DataFrame) -> DataFrame:
+    """What raw canonical lines add to their invoices, per (invoice, sender, country).
+
+    Earliest time ``t``, amount in ``cents`` and ``n`` lines of the kept lines. Parts of
+    several deliveries can be stacked before they are rolled up. Filtering first
     would let the optimizer copy the date parse into both the filter and the
     projection; here each line is parsed once and the cleaning verdict gates
     conditional aggregates instead. Groups with no kept line are dropped.
@@ -211,18 +220,17 @@ def transfers_from_lines(lines: DataFrame) -> DataFrame:
     judged = judge_lines(lines)
     kept = F.col("reason").isNull()
     amount = round_even(F.col("quantity").cast("double") * F.col("price"), 2)
-    per_value = (judged.groupBy("invoice",
-                                canonical_customer_id(F.col("customer_id")).alias("customer_id"),
-                                "country")
-                       .agg(F.min(F.when(kept, F.col("_ts"))).alias("t"),
-                            F.sum(F.when(kept, to_minor_units(amount))).alias("cents"),
-                            F.count_if(kept).alias("n"))
-                       .where(F.col("n") > 0))
-    return _invoice_rollup(per_value)
-
-
-def _invoice_rollup(per_value: DataFrame) -> DataFrame:
-    """Per-(invoice, sender, country) partials to one transfer per invoice."""
+    return (judged.groupBy("invoice",
+                           canonical_customer_id(F.col("customer_id")).alias("customer_id"),
+                           "country")
+                  .agg(F.min(F.when(kept, F.col("_ts"))).alias("t"),
+                       F.sum(F.when(kept, to_minor_units(amount))).alias("cents"),
+                       F.count_if(kept).alias("n"))
+                  .where(F.col("n") > 0))
+
+
+def transfers_from_parts(per_value: DataFrame) -> DataFrame:
+    """Per-(invoice, sender, country) parts to one transfer per invoice."""
     first_customer = F.min(F.struct(F.col("t"), F.col("customer_id").alias("v")))
     first_country = F.min(F.struct(F.col("t"), F.col("country").alias("v")))
     return (per_value.groupBy("invoice")

@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitflow.operators.joins import small_side
 from remitflow.session import ensure_checkpoint_dir
 from remitflow.sources.scratch import materialize
 
@@ -172,3 +173,35 @@ def with_ntiles(df: DataFrame, key: str,
     scored = pivoted.select("__rf_k", *cols)
     joined = df.join(scored, df[key].eqNullSafe(scored["__rf_k"]), "inner")
     return joined.drop("__rf_k")
+
+
+def ntiles_per_group(df: DataFrame, group: str, key: str,
+                     tiles: Sequence[tuple[str, str, bool, int]]) -> DataFrame:
+    """``NTILE`` columns within each group, for all groups from one distributed sort.
+
+    ``tiles`` and ties are as in :func:`with_ntiles`; ``key`` is unique within a group. Returns
+    (group, key, one column per tile). A group of any size spreads over many tasks: the
+    sort key starts with the group and the ordering, and a row's position within its
+    ordering follows from the group's size and start. One row per group is broadcast after its count is checked.
+    """
+    ordering = F.array(*(
+        F.struct(F.lit(i).alias("o"), F.col(value).isNull().alias("vnull"),
+                 (-F.col(value).cast("double") if descending else F.col(value).cast("double")).alias("v"))
+        for i, (_, value, descending, _) in enumerate(tiles)))
+    stacked = df.select(group, F.col(key).isNull().alias("__rf_knull"), F.col(key).alias("__rf_k"), F.inline(ordering))
+    positioned, _ = with_global_position(stacked, [F.col(c).asc() for c in (group, "o", "vnull", "v", "__rf_knull", "__rf_k")],
+                                         "__rf_pos")
+    bounds = positioned.groupBy(F.col(group).alias("__rf_g")).agg(
+        F.min("__rf_pos").alias("__rf_start"), (F.count(F.lit(1)) / F.lit(len(tiles))).cast("long").alias("__rf_n"))
+    placed = positioned.join(small_side(bounds), F.col(group) == F.col("__rf_g"))
+    index = F.col("__rf_pos") - F.col("__rf_start") - F.col("o") * F.col("__rf_n")
+
+    def tile(k: int) -> Column:
+        # the first n mod k tiles hold one row more than the rest
+        size, longer = F.floor(F.col("__rf_n") / F.lit(k)), F.col("__rf_n") % F.lit(k)
+        head = longer * (size + F.lit(1))
+        return F.when(index < head, F.floor(index / (size + F.lit(1))) + F.lit(1)).otherwise(
+            longer + F.floor((index - head) / size) + F.lit(1)).cast("long")
+
+    return placed.groupBy(group, F.col("__rf_k").alias(key)).agg(*(
+        F.max(F.when(F.col("o") == i, tile(k))).alias(name) for i, (name, _, _, k) in enumerate(tiles)))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.operators import concentration, customers, marts, planning, pricing, profiling, quality
+from remitflow.operators import concentration, customers, history, marts, planning, pricing, profiling, quality
+from remitflow.session import published_path
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table, read_transfers, table_path
+from remitflow.sources.warehouse import publish_table
 
 
 def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,3 +295,9 @@ def restated_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, base_dir: str, as_of: str = "2024-06-30") -> DataFrame:
     """How senders moved between RFM segments since ``as_of``."""
     return planning.segment_migration(_staged(spark, base_dir), as_of)
+
+
+def segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-end history of every sender's RFM segment, published as table ``segment_history``."""
+    return publish_table(history.segment_history(_staged(spark, base_dir)), "segment_history",
+                         published_path(spark, "segment_history"))

@@ -18,6 +18,9 @@ US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 # Text a raw extract uses for "no customer".
 MISSING_CUSTOMER_TOKENS = ("NA",)
 
+# Every white-space character, no-break spaces and line breaks included.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
 
 def parse_line_timestamp(text: Column) -> Column:
     """Parse either accepted layout to ``timestamp_ntz``; null otherwise.
@@ -40,9 +43,13 @@ def parse_line_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_LAYOUT), iso).when(text.rlike(US_LAYOUT), us)
 
 
+def _stripped(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def is_missing_customer(customer_id: Column) -> Column:
     """Null, empty, blank or a missing-value token."""
-    trimmed = F.trim(customer_id)
+    trimmed = _stripped(customer_id)
     return (customer_id.isNull() | (trimmed == F.lit(""))
             | trimmed.isin(*MISSING_CUSTOMER_TOKENS))
 
@@ -55,5 +62,6 @@ def canonical_customer_id(customer_id: Column) -> Column:
     """
     # through a decimal, as a double merges neighbouring numbers above 2^53;
     # the cast to long truncates toward zero
-    whole = F.trim(customer_id).try_cast("decimal(38, 9)").try_cast("long").cast("string")
-    return F.coalesce(whole, F.trim(customer_id))
+    written = _stripped(customer_id)
+    whole = written.try_cast("decimal(38, 9)").try_cast("long").cast("string")
+    return F.coalesce(whole, written)

@@ -16,7 +16,7 @@ from remitflow.functions.calendar import day_label, is_weekend, iso_dow
 from remitflow.functions.money import money_sum, to_minor_units
 from remitflow.functions.rounding import round_away
 from remitflow.operators.customers import (
-    CUSTOMER_METRICS_SQL, CUSTOMER_RFM_SQL, STAGE_TRANSFERS_SQL, rfm_segment)
+    CUSTOMER_METRICS_SQL, STAGE_TRANSFERS_SQL, rfm_segment)
 
 CORRIDOR_KEY = ("corridor", "source_country", "dest_country", "dest_currency")
 
@@ -207,21 +207,6 @@ def corridor_revenue(transfers: DataFrame) -> DataFrame:
                       gbp(revenue).alias("revenue_gbp"))
 
 
-# Reference SQL: headcount against volume per RFM segment.
-SEGMENT_SUMMARY_SQL = f"""
-WITH r AS ({CUSTOMER_RFM_SQL}),
-s AS (SELECT rfm_segment, count(*) AS n,
-             sum(CAST(round(monetary_gbp * 100) AS BIGINT)) AS cents FROM r GROUP BY rfm_segment),
-t AS (SELECT sum(n) AS n_all, sum(cents) AS cents_all FROM s)
-SELECT rfm_segment, CAST(n AS BIGINT) AS n_customers,
-       round(CAST(cents AS DOUBLE) / 100.0 * 100) / 100 AS volume_gbp,
-       100.0 * n / n_all AS customer_share_pct,
-       100.0 * (CAST(cents AS DOUBLE) / 100.0) / nullif(CAST(cents_all AS DOUBLE) / 100.0, 0)
-         AS volume_share_pct
-FROM s, t
-"""
-
-
 def segment_summary(rfm: DataFrame) -> DataFrame:
     """Headcount against volume for each RFM segment, with unrounded shares.
 
@@ -242,16 +227,6 @@ def segment_summary(rfm: DataFrame) -> DataFrame:
                      cents_all.cast("double") / F.lit(100.0)).alias("volume_share_pct"))
 
 
-# Reference SQL: top-decile drill-down.
-HIGH_VALUE_SENDERS_SQL = f"""
-WITH r AS ({CUSTOMER_RFM_SQL})
-SELECT customer_id, monetary_gbp, frequency, recency_days, avg_send_gbp, rfm_segment,
-       frequency = 1 AS is_single_transfer
-FROM r WHERE is_high_value_top_decile
-ORDER BY monetary_gbp DESC NULLS LAST, customer_id ASC NULLS LAST
-"""
-
-
 def high_value_senders(rfm: DataFrame, k: int | None = None) -> DataFrame:
     """Top-decile senders by volume, marking single-transfer senders.
 
@@ -266,17 +241,6 @@ def high_value_senders(rfm: DataFrame, k: int | None = None) -> DataFrame:
     return out.limit(k) if k is not None else out
 
 
-# Reference SQL: senders and volume per RFM score cell.
-RFM_SCORE_GRID_SQL = f"""
-WITH r AS ({CUSTOMER_RFM_SQL})
-SELECT r_score, f_score, m_score, min(rfm_segment) AS rfm_segment,
-       CAST(count(*) AS BIGINT) AS n_customers,
-       round(CAST(sum(CAST(round(monetary_gbp * 100) AS BIGINT)) AS DOUBLE) / 100.0 * 100) / 100
-         AS volume_gbp
-FROM r GROUP BY r_score, f_score, m_score
-"""
-
-
 def rfm_score_grid(rfm: DataFrame) -> DataFrame:
     """Senders and volume in each (r, f, m) score cell that has senders."""
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from remitflow.functions.calendar import iso_dow
 from remitflow.functions.money import to_minor_units
 from remitflow.operators.customers import (
-    CUSTOMER_METRICS_AS_OF_SQL, CUSTOMER_METRICS_SQL, CUSTOMER_RFM_SQL, STAGE_TRANSFERS_SQL,
-    customer_metrics, customer_metrics_as_of, customer_rfm)
+    STAGE_TRANSFERS_SQL, customer_metrics, customer_metrics_as_of, customer_rfm)
 from remitflow.sources.scratch import materialize
 
 
@@ -154,16 +153,3 @@ def segment_migration(staged: DataFrame, as_of: str | _dt.date = "2024-06-30") -
                .groupBy("segment_then", "segment_now")
                .agg(F.count(F.lit(1)).alias("n_customers"), F.count("n").alias("n_returned"),
                     (F.coalesce(F.sum("pence"), F.lit(0)) / 100.0).alias("later_volume_gbp")))
-
-
-# Reference SQL: segment moves since 2024-06-30.
-SEGMENT_MIGRATION_SQL = f"""
-WITH scored_now AS ({CUSTOMER_RFM_SQL}),
-scored_then AS ({CUSTOMER_RFM_SQL.replace(CUSTOMER_METRICS_SQL, CUSTOMER_METRICS_AS_OF_SQL)}),
-later AS (SELECT customer_id, count(*) AS n, sum(CAST(round(send_amount_gbp * 100) AS BIGINT)) AS pence
-          FROM ({STAGE_TRANSFERS_SQL}) WHERE transfer_date > DATE '2024-06-30' GROUP BY 1)
-SELECT t.rfm_segment AS segment_then, s.rfm_segment AS segment_now, count(*) AS n_customers, count(n) AS n_returned,
-       CAST(coalesce(sum(pence), 0) AS DOUBLE) / 100 AS later_volume_gbp
-FROM scored_now s LEFT JOIN scored_then t ON s.customer_id IS NOT DISTINCT FROM t.customer_id
-LEFT JOIN later l ON s.customer_id IS NOT DISTINCT FROM l.customer_id GROUP BY 1, 2
-"""

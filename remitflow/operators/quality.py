@@ -255,14 +255,14 @@ def reconcile_volume(staged: DataFrame, rfm: DataFrame) -> DataFrame:
 
 def _sql_imports():
     from remitflow.operators.concentration import VOLUME_CONCENTRATION_SQL
-    from remitflow.operators.customers import CUSTOMER_RFM_SQL, STAGE_TRANSFERS_SQL
+    from remitflow.operators.customers import CUSTOMER_METRICS_SQL
     from remitflow.operators.marts import (
         CORRIDOR_SUMMARY_SQL, SEASONALITY_DAY_OF_MONTH_SQL, SEASONALITY_WEEKDAY_SQL)
-    return (STAGE_TRANSFERS_SQL, CUSTOMER_RFM_SQL, VOLUME_CONCENTRATION_SQL, CORRIDOR_SUMMARY_SQL,
+    return (CUSTOMER_METRICS_SQL, VOLUME_CONCENTRATION_SQL, CORRIDOR_SUMMARY_SQL,
             SEASONALITY_DAY_OF_MONTH_SQL, SEASONALITY_WEEKDAY_SQL)
 
 
-_STG, _RFM, _CONC, _CORR, _DOM, _WD = _sql_imports()
+_METRICS, _CONC, _CORR, _DOM, _WD = _sql_imports()
 
 # Reference SQL (DuckDB): null counts of the four required fact columns.
 TRANSFERS_NOT_NULL_SQL = """
@@ -284,30 +284,9 @@ UNION ALL SELECT 'fx_rates', 'currency', 'unique', CAST(count(*) AS BIGINT) FROM
   (SELECT currency FROM fx_rates WHERE currency IS NOT NULL GROUP BY currency HAVING count(*) > 1)
 """
 
-# Reference SQL: scores and segments outside their accepted values.
-RFM_ACCEPTED_VALUES_SQL = f"""
-WITH r AS ({_RFM})
-SELECT 'r_score' AS column_name, CAST(r_score AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS n_rows
-FROM r WHERE r_score NOT IN (1, 2, 3, 4, 5) GROUP BY r_score
-UNION ALL SELECT 'f_score', CAST(f_score AS VARCHAR), CAST(count(*) AS BIGINT)
-FROM r WHERE f_score NOT IN (1, 2, 3, 4, 5) GROUP BY f_score
-UNION ALL SELECT 'm_score', CAST(m_score AS VARCHAR), CAST(count(*) AS BIGINT)
-FROM r WHERE m_score NOT IN (1, 2, 3, 4, 5) GROUP BY m_score
-UNION ALL SELECT 'rfm_segment', rfm_segment, CAST(count(*) AS BIGINT)
-FROM r WHERE rfm_segment NOT IN ('Champions', 'Loyal', 'At Risk', 'Hibernating', 'Regular')
-GROUP BY rfm_segment
-"""
-
-# Reference SQL: reconciliation of staged and mart totals.
-RECONCILE_VOLUME_SQL = f"""
-FROM (SELECT coalesce(sum(round(send_amount_gbp * 100)), 0) / 100 AS staging_v FROM ({_STG})),
-     (SELECT coalesce(sum(round(monetary_gbp * 100)), 0) / 100 AS mart_v FROM ({_RFM}))
-SELECT staging_v, mart_v WHERE staging_v NOT BETWEEN mart_v - 0.01 AND mart_v + 0.01
-"""
-
 # Reference SQL: the eight range rules on the marts.
 MART_RANGE_CHECKS_SQL = f"""
-WITH r AS ({_RFM}), c AS ({_CONC}), k AS ({_CORR}), d AS ({_DOM}), w AS ({_WD})
+WITH r AS ({_METRICS}), c AS ({_CONC}), k AS ({_CORR}), d AS ({_DOM}), w AS ({_WD})
 SELECT 'customer_rfm' AS model, 'monetary_gbp' AS column_name,
        CAST(count(*) FILTER (WHERE monetary_gbp < 0) AS BIGINT) AS failing_rows FROM r
 UNION ALL SELECT 'volume_concentration', 'top_1pct_volume_share',
@@ -324,55 +303,3 @@ UNION ALL SELECT 'seasonality_day_of_month', 'day_of_month',
 UNION ALL SELECT 'seasonality_weekday', 'iso_dow',
   CAST(count(*) FILTER (WHERE iso_dow < 1 OR iso_dow > 7) AS BIGINT) FROM w
 """
-
-# Reference SQL: the 30 declared tests with failure counts.
-QUALITY_REPORT_SQL = f"""
-WITH r AS ({_RFM}), c AS ({_CONC}), k AS ({_CORR}), d AS ({_DOM}), w AS ({_WD}),
-t AS (
-  SELECT 'fct_transfers.transfer_id.not_null' AS test, count(*) FILTER (WHERE transfer_id IS NULL) AS failures FROM transfers
-  UNION ALL SELECT 'fct_transfers.customer_id.not_null', count(*) FILTER (WHERE customer_id IS NULL) FROM transfers
-  UNION ALL SELECT 'fct_transfers.send_amount_gbp.not_null', count(*) FILTER (WHERE send_amount_gbp IS NULL) FROM transfers
-  UNION ALL SELECT 'fct_transfers.corridor.not_null', count(*) FILTER (WHERE corridor IS NULL) FROM transfers
-  UNION ALL SELECT 'dim_corridor.corridor.not_null', count(*) FILTER (WHERE corridor IS NULL) FROM tariffs
-  UNION ALL SELECT 'dim_corridor.corridor.unique', count(*) FROM
-    (SELECT corridor FROM tariffs WHERE corridor IS NOT NULL GROUP BY corridor HAVING count(*) > 1)
-  UNION ALL SELECT 'dim_fx.currency.not_null', count(*) FILTER (WHERE currency IS NULL) FROM fx_rates
-  UNION ALL SELECT 'dim_fx.currency.unique', count(*) FROM
-    (SELECT currency FROM fx_rates WHERE currency IS NOT NULL GROUP BY currency HAVING count(*) > 1)
-  UNION ALL SELECT 'dim_customer_rfm.customer_id.not_null', count(*) FILTER (WHERE customer_id IS NULL) FROM r
-  UNION ALL SELECT 'dim_customer_rfm.customer_id.unique', count(*) FROM
-    (SELECT customer_id FROM r WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)
-  UNION ALL SELECT 'dim_customer_rfm.r_score.accepted_values',
-    count(DISTINCT r_score) FILTER (WHERE r_score NOT IN (1, 2, 3, 4, 5)) FROM r
-  UNION ALL SELECT 'dim_customer_rfm.f_score.accepted_values',
-    count(DISTINCT f_score) FILTER (WHERE f_score NOT IN (1, 2, 3, 4, 5)) FROM r
-  UNION ALL SELECT 'dim_customer_rfm.m_score.accepted_values',
-    count(DISTINCT m_score) FILTER (WHERE m_score NOT IN (1, 2, 3, 4, 5)) FROM r
-  UNION ALL SELECT 'dim_customer_rfm.rfm_segment.not_null', count(*) FILTER (WHERE rfm_segment IS NULL) FROM r
-  UNION ALL SELECT 'dim_customer_rfm.rfm_segment.accepted_values', count(DISTINCT rfm_segment)
-    FILTER (WHERE rfm_segment NOT IN ('Champions', 'Loyal', 'At Risk', 'Hibernating', 'Regular')) FROM r
-  UNION ALL SELECT 'dim_customer_rfm.top_currency.not_null', count(*) FILTER (WHERE top_currency IS NULL) FROM r
-  UNION ALL SELECT 'dim_customer_rfm.monetary_gbp.accepted_range', count(*) FILTER (WHERE monetary_gbp < 0) FROM r
-  UNION ALL SELECT 'fct_volume_concentration.top_1pct_volume_share.accepted_range',
-    count(*) FILTER (WHERE top_1pct_volume_share < 0 OR top_1pct_volume_share > 100) FROM c
-  UNION ALL SELECT 'fct_volume_concentration.top_5pct_volume_share.accepted_range',
-    count(*) FILTER (WHERE top_5pct_volume_share < 0 OR top_5pct_volume_share > 100) FROM c
-  UNION ALL SELECT 'fct_volume_concentration.top_10pct_volume_share.accepted_range',
-    count(*) FILTER (WHERE top_10pct_volume_share < 0 OR top_10pct_volume_share > 100) FROM c
-  UNION ALL SELECT 'fct_corridor_summary.corridor.not_null', count(*) FILTER (WHERE corridor IS NULL) FROM k
-  UNION ALL SELECT 'fct_corridor_summary.corridor.unique', count(*) FROM
-    (SELECT corridor FROM k WHERE corridor IS NOT NULL GROUP BY corridor HAVING count(*) > 1)
-  UNION ALL SELECT 'fct_corridor_summary.n_transfers.accepted_range', count(*) FILTER (WHERE n_transfers < 1) FROM k
-  UNION ALL SELECT 'fct_corridor_summary.total_volume_gbp.accepted_range',
-    count(*) FILTER (WHERE total_volume_gbp < 0) FROM k
-  UNION ALL SELECT 'fct_seasonality_day_of_month.day_of_month.not_null',
-    count(*) FILTER (WHERE day_of_month IS NULL) FROM d
-  UNION ALL SELECT 'fct_seasonality_day_of_month.day_of_month.accepted_range',
-    count(*) FILTER (WHERE day_of_month < 1 OR day_of_month > 31) FROM d
-  UNION ALL SELECT 'fct_seasonality_weekday.iso_dow.not_null', count(*) FILTER (WHERE iso_dow IS NULL) FROM w
-  UNION ALL SELECT 'fct_seasonality_weekday.iso_dow.accepted_range',
-    count(*) FILTER (WHERE iso_dow < 1 OR iso_dow > 7) FROM w
-  UNION ALL SELECT 'fct_seasonality_weekday.day_name.not_null', count(*) FILTER (WHERE day_name IS NULL) FROM w
-  UNION ALL SELECT 'assert_monetary_reconciles', count(*) FROM ({RECONCILE_VOLUME_SQL}))
-SELECT test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t
-"""

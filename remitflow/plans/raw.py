@@ -21,8 +21,8 @@ EXTRACTS = ("invoice_lines", "legacy_invoice_lines")
 # Reference SQL (DuckDB): the marts computed on the fact prepared from raw lines.
 RAW_LINES_CONCENTRATION_SQL = (f"WITH transfers AS ({pricing.PRICE_TRANSFERS_SQL}) "
                                f"SELECT * FROM ({concentration.VOLUME_CONCENTRATION_SQL})")
-RAW_LINES_CUSTOMER_RFM_SQL = (f"WITH transfers AS ({pricing.PRICE_TRANSFERS_SQL}) "
-                              f"SELECT * FROM ({customers.CUSTOMER_RFM_SQL})")
+RAW_LINES_CUSTOMER_SCORES_SQL = (f"WITH transfers AS ({pricing.PRICE_TRANSFERS_SQL}) "
+                                 f"SELECT * FROM ({customers.CUSTOMER_SCORES_SQL})")
 
 
 def read_extracts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

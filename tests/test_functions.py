@@ -98,3 +98,9 @@ def test_calendar_labels(spark):
                      is_weekend(F.col("d")).alias("weekend")).collect()
     assert [r.label for r in rows] == ["3-Wednesday", "5-Friday", "7-Sunday"]
     assert [r.weekend for r in rows] == [False, False, True]
+
+
+def test_ids_of_any_white_space_are_missing_and_others_are_stripped(spark):
+    df = spark.createDataFrame([("\t",), (" \xa0\u2003\n",), ("NA\r",), ("\xa07.0\t",), ("a b ",)], "c string")
+    found = df.select(is_missing_customer(F.col("c")).alias("m"), canonical_customer_id(F.col("c")).alias("c")).collect()
+    assert [r.m for r in found] == [True, True, True, False, False] and [r.c for r in found[3:]] == ["7", "a b"]

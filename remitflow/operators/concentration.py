@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitflow.functions.money import to_minor_units
@@ -113,6 +113,17 @@ def volume_concentration(metrics: DataFrame, cuts: Sequence[float] = DEFAULT_CUT
     return groups.agg(*aggs).where(F.lit(n > 0))
 
 
+def shares_row(spark: SparkSession, n_senders: int, total_cents: int | None, top_cents: Sequence[int],
+               cuts: Sequence[float] = DEFAULT_CUTS) -> DataFrame:
+    """The row of :func:`volume_concentration` from exact sums that are known already."""
+    known = spark.createDataFrame([(n_senders, total_cents, list(top_cents))] if n_senders else [],
+                                  "n_customers long, total long, tops array<long>")
+    total = F.col("total")
+    return known.select(
+        "n_customers", round_away(total.cast("double") / F.lit(100.0), 2).alias("total_volume_gbp"),
+        *(round_away(_pct(F.col("tops")[i], total), 1).alias(_share_column(cut)) for i, cut in enumerate(cuts)))
+
+
 def concentration_curve(metrics: DataFrame) -> DataFrame:
     """Share of volume held by the top p percent of senders, p = 1 to 100.
 

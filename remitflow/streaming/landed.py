@@ -1,19 +1,15 @@
-"""Streams over landed transfer rows: sender metrics, corridor summary, upsert.
-
-Distinct counts (transfers per sender, senders per corridor) cannot live in
-one streaming aggregation, so each job keeps its state one level finer:
-per (sender, transfer id) or per (corridor, sender). Those keys are never
-hot, the state store holds them, and every aggregate on them is mergeable.
-Each micro-batch then writes the touched fine rows to a change log, split
-into hash buckets of the output key, and re-derives the touched output rows
-(senders or corridors) from the buckets it touched, upserting them into the
-output change log by their key. Reads take the latest row per
-key, so the final table equals the batch computation on all rows.
+"""Streams over landed transfer rows: sender metrics, corridor summary, weekdays, upsert.
+
+Each batch is summed up per sender, corridor or weekday, and the sums are added to those of
+earlier batches. Distinct counts (transfers per sender, senders per corridor) can't be added up,
+so the pairs seen so far are a table of their own, and a batch adds only its new pairs to the
+count. No batch reads a sender's or corridor's earlier rows again. The
+tables equal the batch computation on all rows that have arrived.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,163 +18,84 @@ from remitflow.functions.money import to_minor_units
 from remitflow.functions.rounding import round_away
 from remitflow.operators.customers import stage_transfers
 from remitflow.operators.marts import CORRIDOR_KEY
-from remitflow.sources.tables import TRANSFER_SCHEMA
-from remitflow.streaming.changelog import (
-    BUCKET_COLUMN, batch_path, latest_rows, run_until_caught_up, touched, write_batch)
-
-SENDER_TRANSFER_STATE = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("transfer_id", T.StringType()),
-    T.StructField("first_date", T.DateType()),
-    T.StructField("last_date", T.DateType()),
-    T.StructField("cents", T.LongType()),
-    T.StructField("n_amounts", T.LongType()),
-    T.StructField("top_currency", T.StringType()),
-])
-
-SENDER_ROW = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("first_transfer_date", T.DateType()),
-    T.StructField("last_transfer_date", T.DateType()),
-    T.StructField("frequency", T.LongType()),
-    T.StructField("monetary_gbp", T.DoubleType()),
-    T.StructField("avg_send_gbp", T.DoubleType()),
-    T.StructField("dest_currency", T.StringType()),
-])
-
-CORRIDOR_SENDER_STATE = T.StructType([
-    *[T.StructField(k, T.StringType()) for k in CORRIDOR_KEY],
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("cents", T.LongType()),
-])
-
-CORRIDOR_ROW = T.StructType([
-    *[T.StructField(k, T.StringType()) for k in CORRIDOR_KEY],
-    T.StructField("n_transfers", T.LongType()),
-    T.StructField("n_senders", T.LongType()),
-    T.StructField("total_volume_gbp", T.DoubleType()),
-])
-
-ARRIVAL_COLUMN = "arrival_seq"
-
-
-def read_transfer_stream(spark: SparkSession, source_dir: str, schema: T.StructType = TRANSFER_SCHEMA,
-                         files_per_batch: int = 1) -> DataFrame:
-    """Landed transfer files arriving in ``source_dir``."""
-    return (spark.readStream.schema(schema)
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-
-
-def _written_buckets(spark: SparkSession, state_dir: str, batch_id: int,
-                     schema: T.StructType) -> tuple[DataFrame, list[int]]:
-    """The batch just written to a bucketed state log, and the buckets it touched.
-
-    At most one row per bucket reaches the driver.
-    """
-    with_bucket = T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
-    written = spark.read.schema(with_bucket).parquet(batch_path(state_dir, batch_id))
-    hit = [r[0] for r in written.select(BUCKET_COLUMN).distinct().collect()]
-    return written.drop(BUCKET_COLUMN), hit
+from remitflow.sources.versions import TableSet
+from remitflow.streaming.current import (
+    ARRIVAL_COLUMN, current_table, first_seen, keep_current, read_transfer_stream)
+
+SENDER_SUMS = {"first_transfer_date": "min", "last_transfer_date": "max", "frequency": "sum", "cents": "sum",
+               "n_amounts": "sum", "dest_currency": "max"}
+SENDER_SCHEMA = ("customer_id string, first_transfer_date date, last_transfer_date date, frequency long, cents long, "
+                 "n_amounts long, dest_currency string")
+CORRIDOR_SCHEMA = ", ".join(f"{k} string" for k in CORRIDOR_KEY) + ", n_transfers long, n_senders long, cents long"
+WEEKDAY_KEY = ("iso_dow", "day_name", "is_weekend")
+WEEKDAY_SCHEMA = "iso_dow long, day_name string, is_weekend boolean, n_transfers long, cents long"
+
+
+def pounds(cents: str) -> Column:
+    """A sum of pence as pounds."""
+    return F.col(cents) / F.lit(100.0)
 
 
 # -- sender metrics ---------------------------------------------------------
 
-def sender_transfer_state(transfers: DataFrame) -> DataFrame:
-    """Mergeable state per (sender, transfer id)."""
-    staged = stage_transfers(transfers)
+def add_to_senders(tables: TableSet, rows: DataFrame) -> None:
+    """Add a batch of transfers to the sums per sender; a transfer id counts once per sender."""
+    staged = stage_transfers(rows)
+    new_ids = first_seen(tables, "sender_transfers", staged.where("transfer_id IS NOT NULL"), ["customer_id", "transfer_id"])
+    added = staged.select("customer_id", "transfer_date", "dest_currency", "send_amount_gbp", F.lit(0).alias("new")).unionByName(
+        new_ids.select("customer_id", F.lit(1).alias("new")), allowMissingColumns=True)
     amount = F.col("send_amount_gbp")
-    return staged.groupBy("customer_id", "transfer_id").agg(
-        F.min("transfer_date").alias("first_date"),
-        F.max("transfer_date").alias("last_date"),
-        F.sum(to_minor_units(amount)).alias("cents"),
-        F.count(amount).alias("n_amounts"),
-        F.max("dest_currency").alias("top_currency"))
-
-
-def senders_from_state(state: DataFrame) -> DataFrame:
-    """Sender rows (without recency) rolled up from the per-transfer state."""
-    money = F.sum("cents") / F.lit(100.0)
-    return state.groupBy("customer_id").agg(
-        F.min("first_date").alias("first_transfer_date"),
-        F.max("last_date").alias("last_transfer_date"),
-        F.count("transfer_id").cast("long").alias("frequency"),
-        money.alias("monetary_gbp"),
-        (money / F.sum("n_amounts")).alias("avg_send_gbp"),
-        F.max("top_currency").alias("dest_currency"))
-
-
-def with_recency(senders: DataFrame) -> DataFrame:
-    """Recency against the latest date seen over all senders (a scalar subquery)."""
-    latest = senders.select(F.max("last_transfer_date")).scalar()
-    return senders.withColumn(
-        "recency_days", F.datediff(latest, F.col("last_transfer_date")).cast("long"))
+    tables.change("senders", added.groupBy("customer_id").agg(
+        F.min("transfer_date").alias("first_transfer_date"), F.max("transfer_date").alias("last_transfer_date"),
+        F.sum("new").alias("frequency"), F.sum(to_minor_units(amount)).alias("cents"),
+        F.count(amount).alias("n_amounts"), F.max("dest_currency").alias("dest_currency")), ["customer_id"], SENDER_SUMS)
 
 
 def stream_customer_metrics(spark: SparkSession, source_dir: str, out_dir: str,
                             checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Keep per-sender metrics current; return them once caught up."""
-    state_dir, sender_dir = f"{out_dir}/sender_transfers", f"{out_dir}/senders"
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, batch_id, state_dir, ["customer_id"])
-        written, hit = _written_buckets(spark, state_dir, batch_id, SENDER_TRANSFER_STATE)
-        state = latest_rows(spark, state_dir, ["customer_id", "transfer_id"], SENDER_TRANSFER_STATE,
-                            bucketed=True, only_buckets=hit)
-        write_batch(senders_from_state(touched(written, state, ["customer_id"])), batch_id,
-                    sender_dir)
-
-    plan = sender_transfer_state(read_transfer_stream(spark, source_dir, files_per_batch=files_per_batch))
-    run_until_caught_up(plan, handle, checkpoint_dir)
+    keep_current(read_transfer_stream(spark, source_dir, files_per_batch=files_per_batch), out_dir, checkpoint_dir,
+                 add_to_senders)
     return current_customer_metrics(spark, out_dir)
 
 
 def current_customer_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     """Sender metrics as of the last committed batch."""
-    return with_recency(latest_rows(spark, f"{out_dir}/senders", ["customer_id"], SENDER_ROW))
+    senders = current_table(TableSet(spark, out_dir), "senders", SENDER_SCHEMA)
+    latest = senders.select(F.max("last_transfer_date")).scalar()
+    return senders.select(
+        "customer_id", "first_transfer_date", "last_transfer_date", "frequency", pounds("cents").alias("monetary_gbp"),
+        F.try_divide(pounds("cents"), "n_amounts").alias("avg_send_gbp"), "dest_currency",
+        F.datediff(latest, F.col("last_transfer_date")).cast("long").alias("recency_days"))
 
 
 # -- corridor summary -------------------------------------------------------
 
-def corridor_sender_state(transfers: DataFrame) -> DataFrame:
-    """Mergeable state per (corridor key, sender)."""
-    staged = stage_transfers(transfers)
-    return staged.groupBy(*CORRIDOR_KEY, "customer_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(to_minor_units(F.col("send_amount_gbp"))).alias("cents"))
-
-
-def corridors_from_state(state: DataFrame) -> DataFrame:
-    """Corridor rows rolled up from the per-sender state; distinct senders are exact."""
-    return state.groupBy(*CORRIDOR_KEY).agg(
-        F.sum("n_rows").cast("long").alias("n_transfers"),
-        F.count("customer_id").cast("long").alias("n_senders"),
-        round_away(F.sum("cents") / F.lit(100.0), 2).alias("total_volume_gbp"))
+def add_to_corridors(tables: TableSet, rows: DataFrame) -> None:
+    """Add a batch of transfers to the sums per corridor; a sender counts once per corridor."""
+    staged = stage_transfers(rows)
+    new_senders = first_seen(tables, "corridor_senders", staged.where("customer_id IS NOT NULL"), [*CORRIDOR_KEY, "customer_id"])
+    added = staged.select(*CORRIDOR_KEY, "send_amount_gbp", F.lit(1).alias("row"), F.lit(0).alias("new")).unionByName(
+        new_senders.select(*CORRIDOR_KEY, F.lit(0).alias("row"), F.lit(1).alias("new")), allowMissingColumns=True)
+    tables.change("corridors", added.groupBy(*CORRIDOR_KEY).agg(
+        F.sum("row").alias("n_transfers"), F.sum("new").alias("n_senders"),
+        F.sum(to_minor_units(F.col("send_amount_gbp"))).alias("cents")), CORRIDOR_KEY,
+        {"n_transfers": "sum", "n_senders": "sum", "cents": "sum"})
 
 
 def stream_corridor_summary(spark: SparkSession, source_dir: str, out_dir: str,
                             checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the corridor summary current; return it once caught up."""
-    state_dir, corridor_dir = f"{out_dir}/corridor_senders", f"{out_dir}/corridors"
-    fine_keys = [*CORRIDOR_KEY, "customer_id"]
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, batch_id, state_dir, list(CORRIDOR_KEY))
-        written, hit = _written_buckets(spark, state_dir, batch_id, CORRIDOR_SENDER_STATE)
-        state = latest_rows(spark, state_dir, fine_keys, CORRIDOR_SENDER_STATE,
-                            bucketed=True, only_buckets=hit)
-        write_batch(corridors_from_state(touched(written, state, list(CORRIDOR_KEY))), batch_id,
-                    corridor_dir)
-
-    plan = corridor_sender_state(read_transfer_stream(spark, source_dir, files_per_batch=files_per_batch))
-    run_until_caught_up(plan, handle, checkpoint_dir)
+    keep_current(read_transfer_stream(spark, source_dir, files_per_batch=files_per_batch), out_dir, checkpoint_dir,
+                 add_to_corridors)
     return current_corridor_summary(spark, out_dir)
 
 
 def current_corridor_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Corridor summary as of the last committed batch, largest volume first."""
-    rows = latest_rows(spark, f"{out_dir}/corridors", list(CORRIDOR_KEY), CORRIDOR_ROW)
-    return rows.orderBy(F.col("total_volume_gbp").desc_nulls_last())
+    rows = current_table(TableSet(spark, out_dir), "corridors", CORRIDOR_SCHEMA)
+    return rows.select(*CORRIDOR_KEY, "n_transfers", "n_senders", round_away(pounds("cents"), 2).alias("total_volume_gbp")
+                       ).orderBy(F.col("total_volume_gbp").desc_nulls_last())
 
 
 # -- upsert by transfer id --------------------------------------------------
@@ -199,60 +116,41 @@ def stream_upsert_transfers(spark: SparkSession, source_dir: str, schema: T.Stru
     ``schema`` must include the arrival sequence column. Replaying rows that
     were already merged leaves the target unchanged.
     """
-    stream = read_transfer_stream(spark, source_dir, schema, files_per_batch)
-    plan = latest_arrivals(stream)
-    run_until_caught_up(plan, lambda rows, batch_id: write_batch(rows, batch_id, target_dir),
-                        checkpoint_dir)
+    keep_current(latest_arrivals(read_transfer_stream(spark, source_dir, schema, files_per_batch)), target_dir,
+                 checkpoint_dir, lambda tables, rows: tables.change("transfers", rows, ["transfer_id"]), "update")
     return current_upserted(spark, target_dir, schema)
 
 
 def current_upserted(spark: SparkSession, target_dir: str, schema: T.StructType) -> DataFrame:
     """The merged fact as of the last committed batch, without the arrival column."""
     row_type = T.StructType([f for f in schema.fields if f.name != "transfer_id"])
-    state = T.StructType([T.StructField("transfer_id", T.StringType()),
-                          T.StructField("__rf_row", row_type)])
-    merged = latest_rows(spark, target_dir, ["transfer_id"], state)
+    merged = current_table(TableSet(spark, target_dir), "transfers", T.StructType(
+        [T.StructField("transfer_id", T.StringType()), T.StructField("__rf_row", row_type)]))
     cols = [f.name for f in schema.fields if f.name not in ("transfer_id", ARRIVAL_COLUMN)]
     return merged.select("transfer_id", *[F.col(f"__rf_row.`{c}`").alias(c) for c in cols])
 
 
 # -- weekday seasonality ----------------------------------------------------
 
-WEEKDAY_STATE = T.StructType([
-    T.StructField("iso_dow", T.LongType()),
-    T.StructField("day_name", T.StringType()),
-    T.StructField("is_weekend", T.BooleanType()),
-    T.StructField("n_transfers", T.LongType()),
-    T.StructField("cents", T.LongType()),
-])
-
-
-def weekday_state(transfers: DataFrame) -> DataFrame:
-    """Mergeable state per ISO weekday: rows and pence.
-
-    Seven keys only, so each micro-batch combines its rows per weekday before
-    the shuffle and the state store holds seven rows.
-    """
-    d = F.col("transfer_date")
-    staged = stage_transfers(transfers).where(d.isNotNull())
-    return staged.groupBy(iso_dow(d).alias("iso_dow"), day_label(d).alias("day_name"),
-                          is_weekend(d).alias("is_weekend")).agg(
-        F.count(F.lit(1)).alias("n_transfers"),
-        F.sum(to_minor_units(F.col("send_amount_gbp"))).alias("cents"))
+def add_to_weekdays(tables: TableSet, rows: DataFrame) -> None:
+    """Add a batch of transfers to the sums per ISO weekday."""
+    day = F.col("transfer_date")
+    added = stage_transfers(rows).where(day.isNotNull()).groupBy(
+        iso_dow(day).alias("iso_dow"), day_label(day).alias("day_name"), is_weekend(day).alias("is_weekend")).agg(
+        F.count(F.lit(1)).alias("n_transfers"), F.sum(to_minor_units(F.col("send_amount_gbp"))).alias("cents"))
+    tables.change("weekdays", added, WEEKDAY_KEY, {"n_transfers": "sum", "cents": "sum"})
 
 
 def stream_seasonality_weekday(spark: SparkSession, source_dir: str, out_dir: str,
                                checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Keep transfers and volume per ISO weekday current; return them once caught up."""
-    plan = weekday_state(read_transfer_stream(spark, source_dir, files_per_batch=files_per_batch))
-    run_until_caught_up(plan, lambda rows, batch_id: write_batch(rows, batch_id, out_dir),
-                        checkpoint_dir)
+    keep_current(read_transfer_stream(spark, source_dir, files_per_batch=files_per_batch), out_dir, checkpoint_dir,
+                 add_to_weekdays)
     return current_seasonality_weekday(spark, out_dir)
 
 
 def current_seasonality_weekday(spark: SparkSession, out_dir: str) -> DataFrame:
     """Weekday seasonality as of the last committed batch, ordered by weekday."""
-    rows = latest_rows(spark, out_dir, ["iso_dow", "day_name", "is_weekend"], WEEKDAY_STATE)
-    return rows.select("iso_dow", "day_name", "is_weekend", "n_transfers",
-                       round_away(F.col("cents") / F.lit(100.0), 2).alias("total_volume_gbp")
+    rows = current_table(TableSet(spark, out_dir), "weekdays", WEEKDAY_SCHEMA)
+    return rows.select(*WEEKDAY_KEY, "n_transfers", round_away(pounds("cents"), 2).alias("total_volume_gbp")
                        ).orderBy("iso_dow")

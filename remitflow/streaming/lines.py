@@ -4,8 +4,8 @@ Lines are cleaned as in batch and aggregated per invoice with Spark's
 stateful streaming aggregation: the earliest line's sender and country (by
 ``min`` over (time, value)), the earliest time, the exact pence sum and the
 line count are all mergeable, so a line arriving batches later simply updates
-its invoice's state. Each batch upserts the touched transfers into a change
-log keyed by ``transfer_id``; progress and state live in the checkpoint, so a
+its invoice's state. Each batch upserts the touched transfers into a table
+keyed by ``transfer_id``; progress and state live in the checkpoint, so a
 restart neither loses nor double counts lines.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from remitflow.operators.ingest import clean_lines, lines_to_transfers_one_pass, to_canonical_lines
-from remitflow.streaming.changelog import latest_rows, run_until_caught_up, write_batch
+from remitflow.sources.versions import TableSet
+from remitflow.streaming.current import current_table, keep_current
 
 TRANSFER_ROW_SCHEMA = T.StructType([
     T.StructField("transfer_id", T.StringType()),
@@ -44,11 +45,11 @@ def stream_lines_to_transfers(spark: SparkSession, source_dir: str, schema: T.St
                               files_per_batch: int = 1) -> DataFrame:
     """Process all arrived line files, then return the current transfer table."""
     plan = transfers_from_line_stream(read_line_stream(spark, source_dir, schema, files_per_batch))
-    run_until_caught_up(plan, lambda rows, batch_id: write_batch(rows, batch_id, target_dir),
-                        checkpoint_dir)
+    keep_current(plan, target_dir, checkpoint_dir,
+                 lambda tables, rows: tables.change("transfers", rows, ["transfer_id"]), "update")
     return current_transfers(spark, target_dir)
 
 
 def current_transfers(spark: SparkSession, target_dir: str) -> DataFrame:
     """The transfer table as of the last committed batch."""
-    return latest_rows(spark, target_dir, ["transfer_id"], TRANSFER_ROW_SCHEMA)
+    return current_table(TableSet(spark, target_dir), "transfers", TRANSFER_ROW_SCHEMA)

@@ -96,7 +96,8 @@ PRICE_COLUMNS = ("fee_gbp", "total_cost_gbp", "fx_mid_rate", "fx_spread", "custo
 PRICE_TOLERANCE = 0.0000005
 
 
-def _nan_as_null(df: DataFrame) -> DataFrame:
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """NaN in any double column read as null."""
     return df.withColumns({name: F.nanvl(name, F.lit(None).cast("double"))
                            for name, kind in df.dtypes if kind == "double"})
 
@@ -108,10 +109,10 @@ def pricing_audit(transfers: DataFrame, tariffs: DataFrame, fx: DataFrame) -> Da
     currency alone. A price that only one side has disagrees too; NaN counts
     as null. Rows of repeated transfers are each reported.
     """
-    landed = _nan_as_null(transfers).select(
+    landed = nan_as_null(transfers).select(
         "transfer_id", "corridor", "dest_currency", "send_amount_gbp",
         F.struct(*PRICE_COLUMNS).alias("__rf_stored"))
-    priced = apply_fx_and_fees(landed, _nan_as_null(tariffs), _nan_as_null(fx))
+    priced = apply_fx_and_fees(landed, nan_as_null(tariffs), nan_as_null(fx))
 
     def disagreement(name: str) -> Column:
         stored, expected = F.col(f"__rf_stored.{name}"), F.col(name)

@@ -7,10 +7,14 @@ live in :mod:`remitflow.operators`; these functions only wire inputs to them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.operators import concentration, customers, history, marts, planning, pricing, profiling, quality
+from remitflow.operators import (
+    active_senders, concentration, customers, history, marts, milestones, planning, pricing, profiling, quality)
 from remitflow.session import published_path
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table, read_transfers, table_path
@@ -301,3 +305,20 @@ def segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-end history of every sender's RFM segment, published as table ``segment_history``."""
     return publish_table(history.segment_history(_staged(spark, base_dir)), "segment_history",
                          published_path(spark, "segment_history"))
+
+
+def sender_volume_milestones(spark: SparkSession, base_dir: str,
+                             thresholds: Sequence[float] = milestones.THRESHOLDS_GBP) -> DataFrame:
+    """When each sender's running total first reached each threshold."""
+    return milestones.volume_milestones(read_transfers(spark, base_dir), thresholds)
+
+
+def active_senders_by_range(spark: SparkSession, base_dir: str, ranges: Sequence[tuple[date, date]] | None = None) -> DataFrame:
+    """Approximate distinct senders per corridor and range of dates, from the published daily summaries.
+
+    Without ``ranges``, every run of whole calendar months in the table is answered.
+    """
+    daily = publish_table(active_senders.daily_senders(_staged(spark, base_dir)), "corridor_daily_senders",
+                          published_path(spark, "corridor_daily_senders"))
+    first, last = daily.agg(F.min("transfer_date"), F.max("transfer_date")).first()
+    return active_senders.active_senders(daily, ranges or (active_senders.month_ranges(first, last) if first else []))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.operators import (
-    active_senders, concentration, customers, history, marts, milestones, planning, pricing, profiling, quality)
+    active_senders, concentration, customers, history, intervals, level_shifts, marts, milestones, planning, pricing,
+    profiling, quality, weight_fitting)
 from remitflow.session import published_path
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table, read_transfers, table_path
@@ -322,3 +323,18 @@ def active_senders_by_range(spark: SparkSession, base_dir: str, ranges: Sequence
                           published_path(spark, "corridor_daily_senders"))
     first, last = daily.agg(F.min("transfer_date"), F.max("transfer_date")).first()
     return active_senders.active_senders(daily, ranges or (active_senders.month_ranges(first, last) if first else []))
+
+
+def concentration_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """95% intervals for the share of volume sent by the top 1%, 5% and 10% of senders."""
+    return intervals.concentration_intervals(_staged(spark, base_dir))
+
+
+def corridor_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each corridor's weekly volume moved to a new level."""
+    return level_shifts.level_shifts(_staged(spark, base_dir))
+
+
+def fitted_dest_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Destination weights that reproduce the landed transfers per source and destination."""
+    return weight_fitting.fitted_dest_weights(read_transfers(spark, base_dir), read_table(spark, base_dir, "dest_weights"))

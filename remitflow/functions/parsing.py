@@ -7,6 +7,9 @@ null, and the cleaning rules then drop the line.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from pyspark.sql import functions as F
 ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
+# The same two layouts as patterns; others are passed in this form.
+DEFAULT_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm")
+
 # Text a raw extract uses for "no customer".
 MISSING_CUSTOMER_TOKENS = ("NA",)
 
@@ -22,14 +28,43 @@ MISSING_CUSTOMER_TOKENS = ("NA",)
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
-def parse_line_timestamp(text: Column) -> Column:
-    """Parse either accepted layout to ``timestamp_ntz``; null otherwise.
+def _by_layout(text: Column, layout: str) -> Column:
+    """Parse text that fits ``layout`` from end to end; null otherwise.
+
+    A layout is made of yyyy, MM, dd, HH, mm and ss, or M, d and H where one digit may do, and of
+    characters that stand for themselves.
+    """
+    pattern, places = "", {}
+    for piece in re.findall(r"yyyy|MM?|dd?|HH?|mm|ss|.", layout):
+        if piece[0] in "yMdHms":
+            places[piece[0]] = len(places) + 1
+            pattern += f"([0-9]{{{'1,2' if len(piece) == 1 else len(piece)}}})"
+        else:
+            pattern += re.escape(piece)
+    missing = set("yMd") - set(places)
+    if missing:
+        raise ValueError(f"date layout {layout!r} lacks {', '.join(sorted(missing))}")
+
+    def part(letter: str) -> Column:
+        if letter not in places:
+            return F.lit(0)
+        return F.regexp_extract(text, f"^{pattern}\\z", places[letter]).try_cast("int")
+
+    return F.try_make_timestamp_ntz(*map(part, "yMdHm"), part("s").cast("decimal(16,6)"))
+
+
+def parse_line_timestamp(text: Column, layouts: Sequence[str] = DEFAULT_LAYOUTS) -> Column:
+    """Parse text in one of ``layouts`` to ``timestamp_ntz``; null otherwise.
+
+    The first layout that fits counts. For the two default ones there is a faster way:
 
     The layout is recognised by a regular expression. ISO text then casts
     straight to ``timestamp_ntz``; the other layout splits on its separators
     and ``try_make_timestamp_ntz`` assembles the parts. Impossible dates
     (month 31, Feb 30) give null, and no session time zone is involved.
     """
+    if tuple(layouts) != DEFAULT_LAYOUTS:
+        return F.coalesce(*(_by_layout(text, layout) for layout in layouts))
     # a text that matches the strict ISO layout casts directly; impossible
     # dates such as Feb 30 give null
     iso = text.try_cast("timestamp_ntz")

@@ -9,7 +9,7 @@ transfer per invoice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from remitflow.functions.money import to_minor_units
 from remitflow.functions.parsing import (
-    canonical_customer_id, is_missing_customer, parse_line_timestamp)
+    DEFAULT_LAYOUTS, canonical_customer_id, is_missing_customer, parse_line_timestamp)
 from remitflow.functions.rounding import round_even
 
 # Header spellings of the known extract layouts and their canonical names;
@@ -131,19 +131,19 @@ def _verdict(parsed_ts: Column) -> Column:
              .when(parsed_ts.isNull(), F.lit("bad_date")))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, date_layouts: Sequence[str] = DEFAULT_LAYOUTS) -> DataFrame:
     """Canonical lines plus ``_ts`` (parsed date) and ``reason`` (null = kept)."""
-    with_ts = lines.withColumn("_ts", parse_line_timestamp(F.col("invoice_date")))
+    with_ts = lines.withColumn("_ts", parse_line_timestamp(F.col("invoice_date"), date_layouts))
     return with_ts.withColumn("reason", _verdict(F.col("_ts")))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, date_layouts: Sequence[str] = DEFAULT_LAYOUTS) -> DataFrame:
     """Keep lines that can be a valid send, typed, with sender id and amount.
 
     ``line_amount_gbp`` is quantity x price rounded to pence, ties to even.
     Repeated lines are kept.
     """
-    judged = judge_lines(lines).where(F.col("reason").isNull())
+    judged = judge_lines(lines, date_layouts).where(F.col("reason").isNull())
     amount = round_even(F.col("quantity").cast("double") * F.col("price"), 2)
     return judged.select(
         "invoice", "stock_code", "description", "quantity",
@@ -152,15 +152,15 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         "country", amount.alias("line_amount_gbp"))
 
 
-def line_rejections(lines: DataFrame) -> DataFrame:
+def line_rejections(lines: DataFrame, date_layouts: Sequence[str] = DEFAULT_LAYOUTS) -> DataFrame:
     """Every dropped line, unchanged, with the first rule it fails."""
-    judged = judge_lines(lines).where(F.col("reason").isNotNull())
+    judged = judge_lines(lines, date_layouts).where(F.col("reason").isNotNull())
     return judged.select(*LINE_NAMES, "reason")
 
 
-def cleaning_audit(lines: DataFrame) -> DataFrame:
+def cleaning_audit(lines: DataFrame, date_layouts: Sequence[str] = DEFAULT_LAYOUTS) -> DataFrame:
     """One row: lines read, kept and dropped (zeros for empty input)."""
-    judged = judge_lines(lines)
+    judged = judge_lines(lines, date_layouts)
     counts = judged.agg(F.count(F.lit(1)).alias("lines_in"),
                         F.count_if(F.col("reason").isNull()).alias("lines_kept"))
     return counts.select(F.col("lines_in").cast("long"), F.col("lines_kept").cast("long"),

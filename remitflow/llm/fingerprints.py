@@ -45,6 +45,11 @@ def anchors(text: Column) -> Column:
     return let(words_of(text), from_words)
 
 
+def as_text(prints: Column) -> Column:
+    """A fingerprint as text: ``at:anchor`` of all anchors in order, joined by spaces."""
+    return F.array_join(F.transform(prints, lambda x: F.concat_ws(":", x["at"].cast("string"), x["anchor"].cast("string"))), " ")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of distinct anchors that two fingerprints have in common, 0 to 1."""
     both = F.size(F.array_union(a["anchor"], b["anchor"]))

@@ -135,15 +135,18 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             shares = np.array([measures(x) for x in texts]).reshape(-1, len(LABELLERS))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(votes(shares) @ base),
-                 pa.array([features(t, s).tobytes() for t, s in zip(texts, shares)], pa.binary()),
+                 # half precision is enough to learn from, and halves what the driver holds
+                 pa.array([features(t, s).astype(np.float16).tobytes() for t, s in zip(texts, shares)], pa.binary()),
                  batch.column(1)], ["pattern", "row", "draw"])
 
     share = min(1.0, sample_rows / counts.sum())
     drawn = texts.filter(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
     sample = drawn.mapInArrow(prepare, "pattern bigint, row binary, draw bigint").orderBy("draw").limit(
-        2 * sample_rows).collect()
-    rows = np.stack([np.frombuffer(r["row"], dtype=np.float32) for r in sample])
-    return fit(rows, np.array([belief[r["pattern"]] for r in sample]))
+        2 * sample_rows).toArrow()
+    rows = np.stack([np.frombuffer(row.as_buffer(), dtype=np.float16) for row in sample["row"]]).astype(np.float32)
+    patterns = sample["pattern"].to_pylist()
+    del sample
+    return fit(rows, np.array([belief[pattern] for pattern in patterns]))
 
 
 def judge(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text",

@@ -85,7 +85,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document, and how near it stays to an edited text and to the next document."""
-    return fingerprints.compare_with_edits(documents(spark, tables_dir))
+    compared = fingerprints.compare_with_edits(documents(spark, tables_dir))
+    return compared.withColumns({name: fingerprints.as_text(F.col(name)) for name in ("fingerprint", "edited_fingerprint")})
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,6 +130,8 @@ def common_words(docs: DataFrame, vocabulary: str, text_col: str = "text",
     found = pa.concat_tables(parts)
     words = pa.concat_arrays([pa.array([], pa.large_string()), *found["word"].cast(pa.large_string()).chunks])
     sizes = pc.list_value_length(found["ids"]).to_numpy()
+    del parts
+    pa.default_memory_pool().release_unused()
     return CommonWords(words, pc.list_flatten(found["ids"]).to_numpy().astype(np.int32),
                        np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
 

@@ -11,7 +11,8 @@ steps are column expressions.
 Odd input: null text is empty text, whose fingerprint is the empty array; two
 empty fingerprints are alike (1.0), an empty and another one are not (0.0). A
 text too short for a k-mer is its own single anchor. Equal texts always have
-equal fingerprints.
+equal fingerprints. An empty table gives an empty result. Long texts are read whole, and ids may
+be as sparse as they like.
 """
 
 from __future__ import annotations
@@ -22,21 +23,18 @@ from pyspark.sql import Window
 
 from remitflow.llm.text import let, text_or_empty, words_of
 
-#: Documents are ordered within ranges of this many consecutive ids.
-ID_RANGE = 4096
-
 
 def anchors(text: Column) -> Column:
     """Closed syncmers of a text as an array of (at, anchor), ``at`` counting words from 0."""
     def chosen(pairs: Column) -> Column:
         spots = F.transform(F.slice(pairs, F.lit(1), F.size(pairs) - 2), lambda first, i: F.when(
             F.least(first, F.get(pairs, i + 2)) <= F.get(pairs, i + 1),
-            F.struct(i.alias("at"), F.hash(first, F.get(pairs, i + 2)).alias("anchor"))))
+            F.struct(i.alias("at"), F.xxhash64(first, F.get(pairs, i + 2)).alias("anchor"))))
         return F.filter(spots, lambda x: x.isNotNull())
 
     def from_words(words: Column) -> Column:
-        whole = F.array(F.struct(F.lit(0).alias("at"), F.hash(words).alias("anchor")))
-        none = F.array().cast("array<struct<at:int,anchor:int>>")
+        whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(words).alias("anchor")))
+        none = F.array().cast("array<struct<at:int,anchor:bigint>>")
         pairs = F.transform(F.slice(words, F.lit(1), F.size(words) - 1),
                             lambda u, i: F.xxhash64(u, F.get(words, i + 1)))
         return F.when(F.size(words) == 0, none).when(F.size(words) < 4, whole).otherwise(
@@ -58,16 +56,16 @@ def likeness(a: Column, b: Column) -> Column:
 
 def _numbered(prints: Column, side: int) -> Column:
     """Anchors in order as (anchor, nth, side, at), ``nth`` counting an anchor's places in the text from 0."""
-    def number(packed: Column) -> Column:
-        anchor = lambda i: F.shiftright(F.get(packed, i), 32)
-        firsts = F.filter(F.transform(packed, lambda _, i: F.when((i == 0) | (anchor(i) != anchor(i - 1)), i)),
+    def number(placed: Column) -> Column:
+        anchor = lambda i: F.get(placed, i)["anchor"]
+        firsts = F.filter(F.transform(placed, lambda _, i: F.when((i == 0) | (anchor(i) != anchor(i - 1)), i)),
                           lambda i: i.isNotNull())
         return let(firsts, lambda starts: F.flatten(F.transform(starts, lambda start, j: F.transform(
-            F.sequence(start, F.coalesce(F.get(starts, j + 1), F.size(packed)) - 1),
+            F.sequence(start, F.coalesce(F.get(starts, j + 1), F.size(placed)) - 1),
             lambda i: F.struct(anchor(i).alias("anchor"), (i - start).alias("nth"), F.lit(side).alias("side"),
-                               F.get(packed, i).bitwiseAND(F.lit(2 ** 32 - 1)).cast("int").alias("at"))))))
+                               F.get(placed, i)["at"].alias("at"))))))
 
-    return let(F.sort_array(F.transform(prints, lambda x: F.shiftleft(x["anchor"].cast("bigint"), 32) + x["at"])), number)
+    return let(F.sort_array(F.transform(prints, lambda x: F.struct(x["anchor"], x["at"]))), number)
 
 
 def matches(a: Column, b: Column) -> Column:
@@ -87,30 +85,44 @@ def matches(a: Column, b: Column) -> Column:
         F.array().cast("array<struct<at:int,other:int>>"))
 
 
-def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Add ``next``: the text of the document that follows by ascending id.
+def range_starts(ranks: DataFrame, ranges: int) -> str:
+    """JSON list of the first ``rank`` of each of at most ``ranges`` ranges that hold about as many rows each."""
+    firsts = (ranks.repartitionByRange(ranges, "rank").groupBy(F.spark_partition_id())
+              .agg(F.min("rank").alias("rank")))
+    return firsts.agg(F.to_json(F.sort_array(F.collect_list("rank")))).first()[0]
+
+
+def with_next(docs: DataFrame, id_col: str, text_col: str, ranges: int | None = None) -> DataFrame:
+    """Add ``fingerprint``, and ``next`` and ``next_fingerprint`` of the document that follows by ascending id.
 
     The last document is followed by the first. Null ids come last; rows that
-    share an id are ordered by the hash of their text. Ids are cut into
-    ranges, each ordered by itself, and every range also gets a copy of the
-    next range's first row, so no task sees the whole table.
+    share an id are ordered by the hash of their text. Rows are cut into ranges of
+    about equal size, however ids are spread, by default as many as the session
+    has shuffle partitions. Every range is ordered by itself and also gets a copy of the next
+    range's first row, so no task sees the whole table. Anchors are worked out once per row.
     """
-    rank = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"),
-                    F.xxhash64(text_col).alias("tie"))
-    placed = docs.select(id_col, text_col, rank.alias("_rank"), F.coalesce(
-        F.floor(F.col(id_col) / ID_RANGE), F.lit(2 ** 62)).alias("_range"))
-    firsts = placed.groupBy("_range").agg(F.min("_rank").alias("_first"))
-    order = Window.orderBy("_range")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    borders = firsts.select(
-        F.col("_range").alias("_before"),
-        F.coalesce(F.lead("_first").over(order), F.min("_first").over(everything)).alias("_first"))
-    guests = placed.join(borders, F.to_json("_rank") == F.to_json("_first")).select(
-        id_col, text_col, "_rank", F.col("_before").alias("_range"), F.lit(True).alias("_guest"))
-    within = Window.partitionBy("_range").orderBy("_guest", "_rank")
-    return (placed.withColumn("_guest", F.lit(False)).unionByName(guests)
-            .withColumn("next", F.lead(text_col).over(within))
-            .filter(~F.col("_guest")).drop("_guest", "_rank", "_range"))
+    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rank = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tie"))
+    ranked = docs.select(id_col, text_col, rank.alias("rank"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    starts = F.from_json(F.lit(range_starts(ranked.select("rank"), ranges)),
+                         f"array<struct<last:boolean,id:{kind},tie:bigint>>")
+
+    def homes(own: Column) -> Column:
+        """The row's own range; for the first row of a range, the one before it as well."""
+        before = F.when(own > 1, own - 1).otherwise(F.size(starts))
+        return F.when(F.get(starts, own - 1) == F.col("rank"), F.array(
+            F.struct(own.alias("range"), F.lit(False).alias("guest")), F.struct(before.alias("range"), F.lit(True).alias("guest")),
+        )).otherwise(F.array(F.struct(own.alias("range"), F.lit(False).alias("guest"))))
+
+    own = F.size(F.filter(starts, lambda start: start <= F.col("rank")))
+    placed = (ranked.select(id_col, text_col, "rank", F.explode(let(own, homes)).alias("home"))
+              .select(id_col, text_col, "rank", "home.*").repartition(ranges, "range")
+              .withColumn("fingerprint", anchors(F.col(text_col))))
+    order = Window.partitionBy("range").orderBy("guest", "rank")
+    return (placed.withColumn("following", F.lead(F.struct(F.col(text_col).alias("text"), "fingerprint")).over(order))
+            .filter(~F.col("guest")).select(id_col, text_col, "fingerprint", F.col("following.text").alias("next"),
+                                            F.col("following.fingerprint").alias("next_fingerprint")))
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,11 +140,10 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .withColumn("_edited", F.concat(
                   F.substring(F.col("_text"), F.lit(1), (F.col("n_chars") - quarter).cast("int")),
                   F.substring(F.col("next"), F.lit(1), quarter))))
-    prints = F.struct(anchors(F.col("_text")).alias("own"), anchors(F.col("_edited")).alias("edited"),
-                      anchors(F.col("next")).alias("next"))
-    compared = let(prints, lambda p: F.struct(
-        p["own"].alias("fingerprint"), p["edited"].alias("edited_fingerprint"),
-        likeness(p["own"], p["edited"]).alias("near_edited"), likeness(p["own"], p["next"]).alias("near_next"),
-        matches(p["own"], p["edited"]).alias("edited_matches"), matches(p["own"], p["next"]).alias("next_matches")))
-    return edited.select(id_col, "n_chars", F.sha2(F.col("_edited"), 256).alias("edited_sha256"),
-                         compared.alias("_compared")).select(id_col, "n_chars", "edited_sha256", "_compared.*")
+    own, following = F.col("fingerprint"), F.col("next_fingerprint")
+    compared = let(anchors(F.col("_edited")), lambda changed: F.struct(
+        changed.alias("edited_fingerprint"),
+        likeness(own, changed).alias("near_edited"), likeness(own, following).alias("near_next"),
+        matches(own, changed).alias("edited_matches"), matches(own, following).alias("next_matches")))
+    return edited.select(id_col, "n_chars", F.sha2(F.col("_edited"), 256).alias("edited_sha256"), "fingerprint",
+                         compared.alias("_compared")).select(id_col, "n_chars", "edited_sha256", "fingerprint", "_compared.*")

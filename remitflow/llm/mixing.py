@@ -9,7 +9,8 @@ pattern gives each source what the flow says.
 
 Odd input: null text has size 0 and is never taken. Documents without a source
 form one source, which comes last. Repeated rows are separate rows of one text.
-An empty table gives an empty result.
+An empty table gives an empty result. Long texts are taken whole or not at all. Equal draws
+are possible only for rows equal in id and text. Other columns may have any names.
 """
 
 from __future__ import annotations
@@ -58,8 +59,10 @@ def route(distinct: dict[int, float], limits: dict[tuple[int, str], float],
 
     ``distinct`` has a pattern's distinct words and ``limits`` the most it can
     give a source. Patterns are opened for one use of their words, then two,
-    four and so on. At each step the flow is made as large as it can be, which
-    may move earlier flow to other sources but never takes any back.
+    three and so on. At each step the flow is made as large as it can be, which
+    may move earlier flow to other sources but never takes any back. So no
+    word is used once more while another one could do with fewer uses. Beyond 16
+    uses, steps grow to a sixteenth of the uses so far, which bounds their number.
     """
     flow, used, left = defaultdict(float), defaultdict(float), dict(quotas)
     gives_to, fed_by = defaultdict(list), defaultdict(list)
@@ -91,10 +94,11 @@ def route(distinct: dict[int, float], limits: dict[tuple[int, str], float],
         closed.update(giver)  # nothing that this search reached leads to an open quota at this step
         return None
 
-    uses, largest = 1, max((sum(limits[p, s] for s in gives_to[p]) / max(distinct[p], 1) for p in gives_to), default=0)
-    while uses < 2 * largest and any(x > small for x in left.values()):
+    most = {p: sum(limits[p, s] for s in gives_to[p]) for p in gives_to}
+    uses, usable = 1, list(gives_to)
+    while usable and any(x > small for x in left.values()):
         closed: set[str] = set()
-        for pattern in gives_to:
+        for pattern in usable:
             while (room := distinct[pattern] * uses - used[pattern]) > small and (steps := way(pattern, closed)):
                 amount = min(room, left[steps[0][1]], *(limits[x] - flow[x] for x in steps[::2]),
                              *(flow[x] for x in steps[1::2]))
@@ -102,7 +106,8 @@ def route(distinct: dict[int, float], limits: dict[tuple[int, str], float],
                     flow[step] += -amount if i % 2 else amount
                 used[pattern] += amount
                 left[steps[0][1]] -= amount
-        uses *= 2
+        usable = [p for p in usable if most[p] > distinct[p] * uses > 0]
+        uses += max(1, uses // 16)
     return dict(flow)
 
 
@@ -193,8 +198,10 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     Rows equal in id, text and source are told apart by number only, so each
     gets the copies of all of them shared out evenly.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col, source_col))
-    copies = mix(keyed, id_col, text_col, source_col, ["_key"], seed).groupBy("_key").agg(
+    keyed = docs.select(
+        F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_content"),
+        F.col(source_col).alias("_origin"), F.xxhash64(id_col, text_col, source_col).alias("_key"))
+    copies = mix(keyed, "_id", "_content", "_origin", ["_key"], seed).groupBy("_key").agg(
         F.round(F.avg("copies")).cast("int").alias("_copies")).filter("_copies > 0")
-    return (keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .drop("_key", "_copies", "_copy"))
+    return (keyed.select("_row", "_key").join(copies, "_key")
+            .select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*"))

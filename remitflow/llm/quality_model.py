@@ -9,7 +9,7 @@ document gets its score from that scorer.
 
 Odd input: null text is empty text. A text without words is
 rejected with score 0. Repeated rows count and score alike. An empty table
-gives an empty result.
+gives an empty result. Long texts are read whole. Other columns may have any names.
 """
 
 from __future__ import annotations
@@ -149,23 +149,39 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return fit(rows, np.array([belief[pattern] for pattern in patterns]))
 
 
+def scores(texts: list[bytes], model: QualityModel) -> np.ndarray:
+    """The model's score of every text; 0 for texts without words."""
+    found = np.zeros(len(texts))
+    for start in range(0, len(texts), 500):
+        found[start:start + 500] = model.score(np.stack([features(t, measures(t)) for t in texts[start:start + 500]]))
+    found[[not t.strip() for t in texts]] = 0
+    return found
+
+
 def judge(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text",
-          keep: list[str] = (), threshold: float = 0.5) -> DataFrame:
-    """(id, kept columns, quality, kept): the score of every document, and whether it passes."""
+          threshold: float = 0.5) -> DataFrame:
+    """(id, quality, kept): the score of every document, and whether it passes."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [id_col, *keep]
-    fields = ", ".join(f"`{n}` {docs.schema[n].dataType.simpleString()}" for n in names)
+    kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [x.as_py() or b"" for x in batch.column(0)]
-            scores = np.zeros(len(texts))
-            for start in range(0, len(texts), 500):
-                rows = np.stack([features(t, measures(t)) for t in texts[start:start + 500]])
-                scores[start:start + 500] = shared.value.score(rows)
-            scores[[not t.strip() for t in texts]] = 0
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores), pa.array(scores >= threshold)],
-                                             [*names, "quality", "kept"])
-
-    return docs.select(F.col(text_col).cast("binary").alias("_text"), *names).mapInArrow(
-        run, f"{fields}, quality double, kept boolean")
+            found = scores([x.as_py() or b"" for x in batch.column(0)], shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found), pa.array(found >= threshold)],
+                                             [id_col, "quality", "kept"])
+
+    return docs.select(F.col(text_col).cast("binary").alias("_text"), id_col).mapInArrow(
+        run, f"`{id_col}` {kind}, quality double, kept boolean")
+
+
+def accepted(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(x.as_py() or "").encode() for x in batch.column(place)]
+            yield batch.filter(pa.array(scores(texts, shared.value) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)

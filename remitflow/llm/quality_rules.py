@@ -1,30 +1,31 @@
 """Line-first cleaning: judge every line, drop the failing ones, then judge what is left.
 
 Lines fail for navigation (several ``|`` or ``>`` separators), for symbols or
-shouting, for boilerplate phrases, and for ending without sentence punctuation
+shouting, for consisting mostly of boilerplate phrases, and for ending without sentence punctuation
 when they are long enough to be prose. A document is kept when enough of its
 text survives. Everything is column expressions, so it stays in the JVM.
 
 Odd input: null text is empty text. Empty text has no words and is rejected.
 Repeated rows are judged alike, each on its own; no row is ever added or lost.
+An empty table gives an empty result. Long texts are judged whole.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm.text import let, text_or_empty, words_of
 
-#: Phrases that mark a line as page furniture rather than content.
+#: Phrases of page furniture. A line that mostly consists of them is not content.
 BOILERPLATE = [
-    "cookie policy", "privacy policy", "terms of use", "terms of service", "all rights reserved",
-    "enable javascript", "click here", "read more", "sign in", "log in", "subscribe to",
-    "lorem ipsum", "skip to content", "share this",
+    "cookie policy", "privacy policy", "terms of use", "terms of service", "terms and conditions", "all rights reserved",
+    "accept all cookies", "accept cookies", "we use cookies", "enable javascript", "click here", "read more", "learn more",
+    "sign in", "sign up", "log in", "log out", "forgot your password", "create an account", "subscribe to our newsletter",
+    "lorem ipsum", "skip to content", "skip to main content", "back to top", "share this", "follow us", "contact us",
+    "about us", "add to cart", "leave a comment", "previous post", "next post", "related articles",
 ]
+FURNITURE = rf"(?i)\b(?:{'|'.join(BOILERPLATE)})\b"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LOST_PERCENT = 50
@@ -68,8 +69,8 @@ def line_passes(line: Column) -> Column:
     symbols = F.regexp_count(line, F.lit(r"[#*$%&|<>{}]")) * 20 > F.length(line)
     navigation = line.rlike(r"(?: [|>»·] [^|>»·]*){3}")
     shouted = ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}{3}")
-    small = F.lower(line)
-    furniture = reduce(or_, (small.contains(phrase) for phrase in BOILERPLATE))
+    letters = lambda text: F.regexp_count(text, F.lit(r"\p{L}"))
+    furniture = line.rlike(FURNITURE) & (2 * letters(F.regexp_replace(line, FURNITURE, "")) < letters(line))
     unfinished = (F.length(line) > 60) & ~F.right(line, F.lit(6)).rlike(
         r"""[.!?:;…。！？]["'”’»)\]]*\s*$""")
     return ~(symbols | navigation | shouted | furniture | unfinished)

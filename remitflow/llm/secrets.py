@@ -9,12 +9,15 @@ bytes; a random key adds nearly all its own. Incompressible ones are reported as
 key blocks, from their first line to their end line.
 
 Odd input: null text is empty text and has no spans. Repeated rows are scanned
-alike. Positions count code points; ends are exclusive.
+alike. An empty table gives an empty result. Long texts are scanned whole, in time that
+grows with their length, however many secrets they hold. When secrets are replaced, other columns
+may have any names. Positions count code points; ends are exclusive.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -79,6 +82,24 @@ class NoveltyMeter:
         return size(before + after + text[start:end]) - size(before + after)
 
 
+class Taken:
+    """The stretches of a text that spans cover, overlapping ones merged."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts, self.ends = [], []
+        for start, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def overlaps(self, start: int, end: int) -> bool:
+        """True if any span has a character in ``start`` to ``end``."""
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
 def find(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, added bytes) of all spans, by start and then kind."""
     spans = [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -88,14 +109,18 @@ def find(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int, int]]:
     if any(word in small for word in SENSITIVE):
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         spans += [(m.start(), 3, m.end()) for m in KEY_BLOCK.finditer(text)]
-        known, last = sorted((s, e) for s, _, e in spans), 0
+        known, last = Taken([(s, e) for s, _, e in spans]), 0
+        found = CANDIDATE.search(text)
         for context in CONTEXT.finditer(text):
             last = max(last, context.end())
-            while (found := CANDIDATE.search(text, last)) and found.start() < context.end() + REACH:
-                last = found.end()
-                if (not any(s < found.end() and found.start() < e for s, e in known)
-                        and meter.added(text, found.start(), found.end()) >= NOVELTY * len(found[0])):
-                    spans.append((found.start(), 3, found.end()))
+            # A candidate that lies further on is kept for the next sensitive word, not searched again.
+            while found and (found.start() < last or found.start() < context.end() + REACH):
+                if found.start() >= last:
+                    last = found.end()
+                    if (not known.overlaps(found.start(), found.end())
+                            and meter.added(text, found.start(), found.end()) >= NOVELTY * len(found[0])):
+                        spans.append((found.start(), 3, found.end()))
+                found = CANDIDATE.search(text, last)
     return [(s, k, e, meter.added(text, s, e)) for s, k, e in sorted(spans)]
 
 
@@ -124,19 +149,29 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def without(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """The text with ``mark`` in place of each span; spans that overlap an earlier one only extend it."""
+    parts, at = [], 0
+    for start, end in sorted(spans):
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(docs: DataFrame, dictionary: bytes, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """The documents with every reported span replaced by ``mark``; other columns stay."""
-    names = docs.columns
-    found = scan(docs, dictionary, names[0], text_col, names[1:])
-
-    def without(text: Column, spans: Column) -> Column:
-        start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-        step = lambda so_far, s: F.struct(
-            F.when(s["start"] < so_far["at"], so_far["done"]).otherwise(F.concat(
-                so_far["done"], F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"]), F.lit(mark))).alias("done"),
-            F.greatest(so_far["at"], s["end"]).alias("at"))
-        return F.aggregate(spans, start, step, lambda x: F.concat(
-            x["done"], F.substring(text, x["at"] + 1, F.length(text))))
-
-    return found.withColumn(text_col, F.when(
-        F.size("spans") > 0, without(F.col(text_col), F.col("spans"))).otherwise(F.col(text_col))).select(*names)
+    shared = docs.sparkSession.sparkContext.broadcast(dictionary)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meter = None
+        for batch in batches:
+            meter = meter or NoveltyMeter(shared.value)
+            texts = [text and without(text, [(s, e) for s, _, e, _ in find(text, meter)], mark)
+                     for text in batch.column(place).to_pylist()]
+            columns = batch.columns
+            columns[place] = pa.array(texts, batch.schema.types[place])
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return docs.mapInArrow(run, docs.schema)

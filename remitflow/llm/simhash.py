@@ -176,8 +176,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             shingle: int = 3, distance: int = 3) -> DataFrame:
     """One document of each group: the one with the smallest id, a null id coming last."""
-    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col))
-    groups = near_duplicates(keyed, id_col, text_col, shingle, distance, ["_key"])
+    keyed = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
+                        F.xxhash64(id_col, text_col).alias("_key"))
+    groups = near_duplicates(keyed, "_id", "_text", shingle, distance, ["_key"])
     first = groups.groupBy("group_key").agg(F.min(F.struct(
-        F.col(id_col).isNull().alias("last"), F.col(id_col), F.col("_key"))).alias("first")).select("first._key")
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+        F.col("_id").isNull().alias("last"), F.col("_id"), F.col("_key"))).alias("first")).select("first._key")
+    return keyed.select("_row", "_key").join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")

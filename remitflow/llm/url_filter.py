@@ -6,7 +6,7 @@ and the model decides the rest.
 
 Odd input: a null URL, or one without ``://``, has an empty host and path; no
 rule fits it and the model judges the empty text. Repeated rows get equal
-verdicts. An empty table gives an empty result.
+verdicts. An empty table gives an empty result. Long URLs are read whole.
 """
 
 from __future__ import annotations
@@ -20,28 +20,44 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Host and path parts that unwanted sites carry, and ordinary ones.
-UNWANTED = ["spam", "casino", "poker", "viagra", "pills", "porn", "xxx", "adult", "escort", "betting",
-            "malware", "phishing", "free-money", "link-farm", "content-farm", "clickbait", "crack-keygen",
-            "cheap-loans", "payday", "torrent-crack"]
-WANTED = ["news", "library", "science", "garden", "museum", "recipes", "travel", "weather", "history",
-          "university", "docs", "community", "health", "sports", "music", "photo", "school", "research",
-          "village", "books", "knitting", "training", "clothing", "theatre", "weathering", "northern",
-          "shipping", "gathering", "reading", "painting", "station", "nation", "other", "thought", "mathematics",
-          "fishing", "building", "teaching"]
+#: Names that unwanted sites carry, and names of ordinary ones.
+UNWANTED = """
+    spam spammer link-farm content-farm casino casino-bonus online-casino poker slots jackpot roulette blackjack
+    betting sports-bet bookmaker gambling lottery-win viagra cialis pills diet-pills pharmacy-deals
+    weight-loss-fast steroids porn porno xxx sex sexcams webcam-girls adult adult-video escort escorts hookup nude
+    hentai fetish milf malware phishing spyware trojan ransomware botnet keylogger free-money easy-money fast-cash get-rich
+    make-money-fast win-prize claim-prize gift-card-free clickbait click-here crack-keygen keygen warez serial-crack
+    torrent-crack free-download-crack cheap-loans payday payday-loans instant-loan debt-relief forex-signals binary-options
+    crypto-doubler bitcoin-giveaway pump-coin replica-watches fake-id cheap-essays buy-followers buy-likes seo-backlinks
+    ads adserver ad-tracker popup-ads tracking-pixel banner-ads doorway parked-domain miracle-cure
+""".split()
+WANTED = """
+    news daily-news library science garden museum recipes travel weather history university docs community health sports
+    music photo school research village books knitting training clothing theatre weathering northern shipping gathering
+    reading painting station nation other thought mathematics fishing building teaching government parliament council
+    hospital doctor dentist veterinary charity church mosque temple forum wiki encyclopedia dictionary translation grammar
+    language literature poetry novel author publisher magazine journal archive gallery artist design architecture
+    engineering machine electronics computer software developer python database network security mobile camera cooking
+    bakery restaurant coffee wine cheese vegetables farming tractor forest mountain river ocean sailing cycling running
+    football tennis swimming chess puzzle games toys children parents family wedding furniture kitchen bathroom plumbing
+    heating insurance bank savings pension tax accounting lawyer court police fire-brigade railway airport bus-timetable
+    maps geography climate energy solar water recycling animals birds insects flowers trees astronomy physics chemistry
+    biology medicine nursing psychology philosophy sociology economics statistics election democracy culture festival
+    concert orchestra guitar piano cinema film radio podcast television hotel camping hiking beach island castle heritage
+""".split()
 #: A site name in each of these places gives one labelled URL.
-SHAPES = ["http://{}.example.com/en/12", "https://www.{}.example.org/de/7.html", "https://{}.example.net/fr/3/",
-          "https://blog.my{}.example.com/es/41?page=2", "http://m.best-{}.example.org/en/900#top"]
+SHAPES = ["http://{}.example.com/en/12", "https://www.{}.example.org/de/7.html", "https://blog.my{}.example.net/es/41?page=2",
+          "http://m.{}-online.example.com/en/900", "https://the-{}-place.example.org/it/5"]
 
 BITS = 20
 GRAMS = (4, 5, 6)
 
 
 def default_labels() -> pd.DataFrame:
-    """A small labelled table: ``url`` and ``blocked`` (1 or 0)."""
-    rows = [(shape.format(name), 1) for name in UNWANTED for shape in SHAPES]
-    rows += [(shape.format(name), 0) for name in WANTED for shape in SHAPES]
-    return pd.DataFrame(rows, columns=["url", "blocked"])
+    """A small labelled table: ``url``, ``blocked`` (1 or 0) and the ``site`` that the URL names."""
+    rows = [(shape.format(name), blocked, name) for names, blocked in ((UNWANTED, 1), (WANTED, 0))
+            for name in names for shape in SHAPES]
+    return pd.DataFrame(rows, columns=["url", "blocked", "site"])
 
 
 def host_of(url: Column) -> Column:
@@ -78,13 +94,8 @@ class UrlModel:
         return float(1 / (1 + np.exp(-total)))
 
 
-def train(labels: pd.DataFrame, prior: float = 0.1, passes: int = 1500, decay: float = 1e-5) -> UrlModel:
-    """Fit by gradient descent on the whole table (``host``, ``path``, ``blocked``).
-
-    Both classes weigh alike while fitting. The bias is then moved to ``prior``,
-    the share of URLs expected to be unwanted, which is what the model says of a
-    URL that resembles nothing in the table.
-    """
+def fit(labels: pd.DataFrame, passes: int = 1000, decay: float = 1e-5) -> UrlModel:
+    """Fit by gradient descent on the whole table (``host``, ``path``, ``blocked``); both classes weigh alike."""
     rows = [grams(h, p) for h, p in zip(labels["host"], labels["path"])]
     size = np.array([len(r) for r in rows])
     used, flat = np.unique(np.concatenate(rows), return_inverse=True)
@@ -100,12 +111,39 @@ def train(labels: pd.DataFrame, prior: float = 0.1, passes: int = 1500, decay: f
         bias -= error.sum()
     every = np.zeros(1 << BITS)
     every[used] = weights
-    return UrlModel(every, bias + float(np.log(prior / (1 - prior))))
+    return UrlModel(every, bias)
+
+
+def held_out_scores(labels: pd.DataFrame, folds: int = 4) -> np.ndarray:
+    """Score of every row by a model that saw no URL of the row's ``site``."""
+    fold = np.array([zlib.crc32(site.encode()) % folds for site in labels["site"]])
+    found = np.full(len(labels), 0.5)
+    for k in np.unique(fold):
+        if (fold != k).any():
+            model = fit(labels[fold != k])
+            found[fold == k] = [model.score(h, p) for h, p in zip(labels["host"][fold == k], labels["path"][fold == k])]
+    return found
+
+
+def train(labels: pd.DataFrame, false_blocks: float = 0.02) -> UrlModel:
+    """Fit on the table, and set the bias so that few ordinary sites are blocked.
+
+    Sites held out from fitting show how the model scores names that it has never seen. The bias
+    is moved so that a share of ``false_blocks`` of the ordinary ones among them scores over one half.
+    """
+    model = fit(labels)
+    ordinary = held_out_scores(labels)[labels["blocked"].to_numpy() == 0]
+    if len(ordinary):
+        edge = np.quantile(ordinary, 1 - false_blocks)
+        model.bias -= float(np.log(edge / (1 - edge)))
+    return model
 
 
 def train_on_urls(labels: DataFrame, most: int = 20_000) -> UrlModel:
-    """Fit on a table of ``url`` and ``blocked``; ``most`` bounds the rows brought to the driver."""
-    table = labels.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "blocked")
+    """Fit on a table of ``url``, ``blocked`` and, if it has one, ``site``; ``most`` bounds the rows brought to the driver."""
+    host = host_of(F.col("url"))
+    site = F.coalesce("site", host) if "site" in labels.columns else host
+    table = labels.select(host.alias("host"), path_of(F.col("url")).alias("path"), "blocked", site.alias("site"))
     return train(table.limit(most).toPandas())
 
 

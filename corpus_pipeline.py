@@ -17,24 +17,25 @@ from remitflow.sources.scratch import intermediate_tables, materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    judged = quality_model.judge(docs, quality_model.train(docs), keep=[c for c in docs.columns if c != "doc_id"])
-    return judged.filter("kept").select(*docs.columns)
+    return quality_model.accepted(docs, quality_model.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return simhash.without_near_duplicates(docs).select(*docs.columns)
+    return simhash.without_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
     hidden = secrets.redact(docs, secrets.identifiers(docs))
+    if "n_chars" not in docs.columns:
+        return hidden
     return hidden.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out or repeat documents so that sources have their target weights."""
-    return mixing.mixed(docs).select(*docs.columns)
+    return mixing.mixed(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

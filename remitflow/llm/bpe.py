@@ -32,6 +32,8 @@ from remitflow.sources.scratch import materialize
 
 #: Most words that travel to the tasks: up to 64 characters long, and longer ones up to 8,192. Below 2^24 in all.
 COMMON = {64: 1_000_000, 8192: 1000}
+#: Where a rare word stands: the two hashes of its row, and its position in the text.
+PLACE = np.dtype([("a", "<i8"), ("b", "<i4"), ("at", "<i4")])
 #: Texts whose words are looked up at once, and texts whose ids are put together at once.
 LOOKED_UP, BATCH = 5000, 1000
 
@@ -106,11 +108,12 @@ def common_words(docs: DataFrame, vocabulary: str, text_col: str = "text",
                  most: dict[int, int] = COMMON) -> CommonWords:
     """The most frequent words of all texts, each encoded once. Their number and their length are bounded.
 
-    Words that no batch of texts holds twice are not frequent, so they are not shuffled to be counted.
+    Words that no batch of texts holds twice are not frequent, so they are not shuffled to be counted. A text that
+    a batch holds several times counts once in it, so that repeated documents don't fill the table with their rare words.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pc.value_counts(arrow_words(batch.column(0))[0])
+            found = pc.value_counts(arrow_words(pc.unique(batch.column(0)))[0])
             found = found.filter(pc.greater(found.field(1), 1))
             yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], ["word", "n"])
 
@@ -180,19 +183,26 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, field
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, LOOKED_UP):
-            words, offsets, numbers = shared.value.places(batch.column(0))
+            rows = np.zeros(batch.num_rows, PLACE)
+            rows["a"], rows["b"] = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            rows, first = np.unique(rows, return_index=True)
+            words, offsets, numbers = shared.value.places(batch.column(0).take(pa.array(first)))
             at = np.flatnonzero(numbers == len(shared.value.words))
             owner = np.searchsorted(offsets, at, side="right") - 1
+            places = rows[owner]
+            places["at"] = at - offsets[owner]
+            # One column of bytes takes less room in the shuffle than three of numbers.
+            ends = np.arange(len(at) + 1, dtype=np.int32) * PLACE.itemsize
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1).take(pa.array(owner)), batch.column(2).take(pa.array(owner)),
-                 pa.array(at - offsets[owner], pa.int32()), words.take(pa.array(at)).cast(pa.string())],
-                ["_a", "_b", "at", "word"])
+                [pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(places)]),
+                 words.take(pa.array(at)).cast(pa.string())], ["place", "word"])
 
     def encode_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = encoded_words(batch.column(3), shared_vocabulary.value)
+            places = np.frombuffer(b"".join(batch.column(0).to_pylist()), PLACE)
+            ids = encoded_words(batch.column(1), shared_vocabulary.value)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], _packed(batch.column(2).to_numpy(), ids, unit)], ["_a", "_b", "word"])
+                [pa.array(places["a"]), pa.array(places["b"]), _packed(places["at"], ids, unit)], ["_a", "_b", "word"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(write_checksum=False).compress
@@ -214,7 +224,7 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, field
                                       _unpacked(batch.column(2).flatten(), unit))
             yield pa.RecordBatch.from_arrays([batch.column(0), *finish(ids)], [id_col, *fields])
 
-    found = (texts.select("_text", "_a", "_b").mapInArrow(rare, "_a bigint, _b int, at int, word string")
+    found = (texts.select("_text", "_a", "_b").mapInArrow(rare, "place binary, word string")
              .hint("rebalance", "word").sortWithinPartitions("word")
              .mapInArrow(encode_rare, "_a bigint, _b int, word binary")
              # Single rows take less room in the shuffle than partly collected sets.

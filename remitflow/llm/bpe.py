@@ -35,7 +35,7 @@ COMMON = {64: 1_000_000, 8192: 1000}
 #: Where a rare word stands: the two hashes of its row, and its position in the text.
 PLACE = np.dtype([("a", "<i8"), ("b", "<i4"), ("at", "<i4")])
 #: Texts whose words are looked up at once, and texts whose ids are put together at once.
-LOOKED_UP, BATCH = 5000, 1000
+LOOKED_UP, BATCH = 2500, 1000
 
 
 @lru_cache(maxsize=1)
@@ -140,8 +140,11 @@ def common_words(docs: DataFrame, vocabulary: str, text_col: str = "text",
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows. What the last one needed goes back to the system before the next."""
     for batch in batches:
-        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+            pa.default_memory_pool().release_unused()
 
 
 def _packed(positions: np.ndarray, ids: pa.ListArray, unit: np.dtype) -> pa.Array:

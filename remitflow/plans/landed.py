@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.operators import (
-    active_senders, concentration, customers, history, intervals, level_shifts, marts, milestones, planning, pricing,
-    profiling, quality, weight_fitting)
+    active_senders, concentration, customers, funding, history, intervals, level_shifts, marts, milestones, planning,
+    pricing, profiling, quality, return_odds, weight_fitting)
+from remitflow.operators import sender_groups as similar_senders
 from remitflow.session import published_path
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table, read_transfers, table_path
@@ -338,3 +339,18 @@ def corridor_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
 def fitted_dest_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Destination weights that reproduce the landed transfers per source and destination."""
     return weight_fitting.fitted_dest_weights(read_transfers(spark, base_dir), read_table(spark, base_dir, "dest_weights"))
+
+
+def payout_funding_forecast(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Capital to hold per receiving currency on each of the 28 days after ``as_of``."""
+    return funding.funding_forecast(read_transfers(spark, base_dir), as_of)
+
+
+def sender_return_odds(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Probability that each sender sends again within 90 days after ``as_of``."""
+    return return_odds.return_odds(_staged(spark, base_dir), as_of)
+
+
+def sender_groups(spark: SparkSession, base_dir: str, k: int = similar_senders.GROUPS) -> DataFrame:
+    """Senders in groups of similar recency, frequency and volume."""
+    return similar_senders.sender_groups(_metrics(spark, base_dir), k)

@@ -63,7 +63,8 @@ def prepare_transfers(spark: SparkSession, extracts: dict[str, DataFrame], weigh
     labelled = corridors.assign_corridors(transfers, assignments, country_currencies)
     labelled = materialize(labelled, "labelled")
 
-    dim_corridor = corridors.corridor_tariffs(corridors.distinct_corridors(labelled), seed)
+    # written once, as pricing and the dimension table both read the tariffs
+    dim_corridor = materialize(corridors.corridor_tariffs(corridors.distinct_corridors(labelled), seed), "tariffs")
     dim_fx = pricing.fx_dimension(fx_rates)
     fact = pricing.price_transfers(labelled, dim_corridor, dim_fx)
 

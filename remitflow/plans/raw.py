@@ -9,6 +9,7 @@ DataFrame, reading the tables from the folder it is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitflow.operators import concentration, corridors, customers, ingest, pricing
 from remitflow.session import ensure_checkpoint_dir, published_path
@@ -66,7 +67,8 @@ def prepared_fact(spark: SparkSession, base_dir: str, labelled: DataFrame | None
                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Priced fact, corridor dimension and currency dimension from raw lines."""
     labelled = _labelled(spark, base_dir) if labelled is None else labelled
-    tariffs = corridors.corridor_tariffs(corridors.distinct_corridors(labelled))
+    # written once: the join first counts the tariffs, and must not draw them from all transfers again
+    tariffs = materialize(corridors.corridor_tariffs(corridors.distinct_corridors(labelled)), "tariffs")
     fx = pricing.fx_dimension(read_table(spark, base_dir, "fx_rates"))
     return pricing.price_transfers(labelled, tariffs, fx), tariffs, fx
 
@@ -167,14 +169,17 @@ def price_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepared_fact(spark, base_dir)[0]
 
 
+def _raw_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sender metrics from raw lines. They need no price, so transfers are only labelled."""
+    labelled = _labelled(spark, base_dir)
+    return customers.customer_metrics(labelled.withColumn("transfer_date", F.to_date("transfer_ts")))
+
+
 def raw_lines_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline concentration computed end to end from raw lines."""
-    fact = prepared_fact(spark, base_dir)[0]
-    return concentration.volume_concentration(
-        customers.customer_metrics(customers.stage_transfers(fact)))
+    return concentration.volume_concentration(_raw_metrics(spark, base_dir))
 
 
 def raw_lines_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     """RFM scores computed end to end from raw lines."""
-    fact = prepared_fact(spark, base_dir)[0]
-    return customers.customer_rfm(customers.customer_metrics(customers.stage_transfers(fact)))
+    return customers.customer_rfm(_raw_metrics(spark, base_dir))

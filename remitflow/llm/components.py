@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitflow.operators.joins import large_side
 from remitflow.sources.scratch import materialize
 
 
@@ -28,17 +29,17 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         best = materialize(best, "parents")
         for _ in range(2):
             up = best.select(F.col("node").alias("up"), F.col("up").alias("top"))
-            best = best.join(up, "up").select("node", F.col("top").alias("up"))
+            best = best.join(large_side(up), "up").select("node", F.col("top").alias("up"))
         best = materialize(best, "parents")
         step = best.select(F.col("node").alias("from"), F.col("up").alias("to"))
         if labels is None:
             labels = step.select(F.col("from").alias("node"), F.col("to").alias("component"))
         else:
-            labels = labels.join(step, labels.component == step["from"], "left").select(
+            labels = labels.join(large_side(step), labels.component == step["from"], "left").select(
                 "node", F.coalesce("to", "component").alias("component"))
         labels = materialize(labels, "labels")
-        moved = (edges.join(step.withColumnsRenamed({"from": "x", "to": "x2"}), "x")
-                 .join(step.withColumnsRenamed({"from": "y", "to": "y2"}), "y"))
+        moved = (edges.join(large_side(step.withColumnsRenamed({"from": "x", "to": "x2"})), "x")
+                 .join(large_side(step.withColumnsRenamed({"from": "y", "to": "y2"})), "y"))
         edges = materialize(moved.select(F.least("x2", "y2").alias("x"), F.greatest("x2", "y2").alias("y"))
                             .filter("x <> y").distinct(), "links")
     if labels is None:

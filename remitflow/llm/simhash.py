@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm.components import components
+from remitflow.operators.joins import large_side
 from remitflow.sources.scratch import materialize
 
 SEGMENTS, WIDTH = 16, 4
@@ -126,7 +127,7 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
     own = F.pmod(F.xxhash64(F.lit(7), "fp"), blocks).cast("int")
     others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
         F.least(own, other).alias("x"), F.greatest(own, other).alias("y")))
-    paired = (listed.join(crowds, ["key", "part"]).select("key", "part", "fp", own.alias("own"),
+    paired = (listed.join(large_side(crowds), ["key", "part"]).select("key", "part", "fp", own.alias("own"),
                                                           F.explode(others).alias("pair"))
               .groupBy("key", "part", "pair")
               .agg(F.collect_list(F.struct("own", "fp")).alias("members")))
@@ -164,11 +165,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = materialize(fingerprints(docs, id_col, text_col, shingle, keep), "fingerprints")
     distinct = materialize(prints.groupBy("fp").agg(F.min("id").alias("smallest")), "distinct-fingerprints")
     groups = components(links(distinct.select("fp"), distance))
-    grouped = distinct.join(groups, distinct.fp == groups.node, "left").select(
+    grouped = distinct.join(large_side(groups), distinct.fp == groups.node, "left").select(
         "fp", "smallest", F.coalesce("component", "fp").alias("component"))
     named = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    answer = grouped.join(named, "component").select("fp", "component_id", F.col("component").alias("group_key"))
-    return prints.join(answer, "fp").select(
+    answer = grouped.join(large_side(named), "component").select("fp", "component_id", F.col("component").alias("group_key"))
+    return prints.join(large_side(answer), "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id", "group_key", *keep)
 
@@ -181,4 +182,4 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     groups = near_duplicates(keyed, "_id", "_text", shingle, distance, ["_key"])
     first = groups.groupBy("group_key").agg(F.min(F.struct(
         F.col("_id").isNull().alias("last"), F.col("_id"), F.col("_key"))).alias("first")).select("first._key")
-    return keyed.select("_row", "_key").join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
+    return keyed.select("_row", "_key").join(large_side(first), "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")

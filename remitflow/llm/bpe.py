@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm.text import arrow_words
+from remitflow.operators.joins import large_side
 from remitflow.sources.scratch import materialize
 
 #: Most words that travel to the tasks: up to 64 characters long, and longer ones up to 8,192. Below 2^24 in all.
@@ -233,7 +234,7 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, field
              # Single rows take less room in the shuffle than partly collected sets.
              .repartition("_a", "_b").groupBy("_a", "_b").agg(F.sort_array(F.collect_set("word")).alias("words")))
     numbered = texts.mapInArrow(number, f"_a bigint, _b int, _id {kind}, _numbers binary")
-    return numbered.join(found, ["_a", "_b"], "left").select("_id", "_numbers", "words").mapInArrow(
+    return numbered.join(large_side(found), ["_a", "_b"], "left").select("_id", "_numbers", "words").mapInArrow(
         complete, ", ".join(f"`{n}` {t}" for n, t in ({id_col: kind} | fields).items()))
 
 

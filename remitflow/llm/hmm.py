@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm.text import arrow_words
+from remitflow.operators.joins import large_side
 from remitflow.sources.scratch import materialize
 
 STATES = 8
@@ -253,10 +254,11 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
         run, f"`{id_col}` {kind}, n bigint, known bigint, logs double, other_logs double, others bigint, "
              "likelihood double, rare array<string>")
     passed = materialize(passed.withColumn("_row", F.monotonically_increasing_id()), "scored")
-    rare = passed.select("_row", F.explode("rare").alias("word")).join(table.filter("word is not null"), "word")
+    rare = passed.select("_row", F.explode("rare").alias("word")).join(
+        large_side(table.filter("word is not null")), "word")
     rare = rare.groupBy("_row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     known, logs = F.coalesce("rare_known", F.lit(0)), F.coalesce("rare_logs", F.lit(0.0))
-    return passed.drop("rare").join(rare, "_row", "left").select(
+    return passed.drop("rare").join(large_side(rare), "_row", "left").select(
         id_col, F.col("n").alias("n_tokens"),
         (F.col("known") + known + int(counts.ends > 0)).alias("n_known"),
         F.lit(counts.tokens).cast("bigint").alias("train_tokens"),

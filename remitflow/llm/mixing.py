@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow.llm.text import text_or_empty
+from remitflow.operators.joins import large_side
 from remitflow.sources.scratch import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -179,7 +180,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         whole = int(words / r["words"] + 1e-9) if r["words"] else 0
         shares.append((r["_pattern"], r["_source"], whole, max(0.0, words - whole * r["words"])))
     rates = spark.createDataFrame(shares, "_pattern string, _source string, copies int, need double")
-    drawn = _picked(rows.join(patterns.select("_text", "_source", "_pattern"), ["_text", "_source"])
+    drawn = _picked(rows.join(large_side(patterns.select("_text", "_source", "_pattern")), ["_text", "_source"])
                     .join(F.broadcast(rates), ["_pattern", "_source"]), ["_pattern", "_source"])
     drawn = drawn.withColumn("copies", F.col("copies") + (F.col("picked") & (F.col("copies") < int(MOST))).cast("int"))
     drawn = drawn.drop("picked", "need", "_pattern", "_text")
@@ -203,5 +204,5 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
         F.col(source_col).alias("_origin"), F.xxhash64(id_col, text_col, source_col).alias("_key"))
     copies = mix(keyed, "_id", "_content", "_origin", ["_key"], seed).groupBy("_key").agg(
         F.round(F.avg("copies")).cast("int").alias("_copies")).filter("_copies > 0")
-    return (keyed.select("_row", "_key").join(copies, "_key")
+    return (keyed.select("_row", "_key").join(large_side(copies), "_key")
             .select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*"))

@@ -13,7 +13,6 @@ spread over several extracts becomes one transfer without reading the earlier ex
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +95,7 @@ def _affected(fact: DataFrame, arrived: DataFrame, everyone: bool) -> tuple[Data
 
 def load_next_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The transfer fact after loading the older extract and then the current one into new tables."""
-    folder = published_path(spark, "deliveries", uuid.uuid4().hex)
+    folder = published_path(spark, "deliveries")
     parameters = [read_table(spark, base_dir, name) for name in ("dest_weights", "country_currencies", "fx_rates")]
     for name in ("legacy_invoice_lines", "invoice_lines"):
         tables = load_extract(spark, folder, name, read_table(spark, base_dir, name), *parameters)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.parsing import canonical_customer_id
 from remitflow.operators import concentration, marts
-from remitflow.plans.preparation import augment_transfers_job
+from remitflow.plans.preparation import augment_transfers, augment_transfers_job, preparation_profile
 from remitflow.plans.publishing import export_round_trip
 from remitflow.sources.csv_files import read_csv, write_csv
 from remitflow.sources.tables import read_table
@@ -51,6 +51,13 @@ def test_missing_column_stops_the_job_and_leaves_earlier_tables(spark, raw_table
     assert again.profile["top_corridors"] and again.profile["n_top"] >= 1
 
 
+def test_a_fact_in_use_stays_while_the_job_runs_again(spark, small_dir):
+    kept = augment_transfers(spark, small_dir)
+    n_rows = kept.count()
+    assert preparation_profile(spark, small_dir).count() >= 11
+    assert len(kept.collect()) == n_rows
+
+
 def test_csv_extracts_give_the_same_fact(spark, small_dir, scratch):
     paths = []
     for name in ("invoice_lines", "legacy_invoice_lines"):

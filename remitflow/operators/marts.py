@@ -17,6 +17,7 @@ from remitflow.functions.money import money_sum, to_minor_units
 from remitflow.functions.rounding import round_away
 from remitflow.operators.customers import (
     CUSTOMER_METRICS_SQL, STAGE_TRANSFERS_SQL, rfm_segment)
+from remitflow.operators.spreading import spread
 
 CORRIDOR_KEY = ("corridor", "source_country", "dest_country", "dest_currency")
 
@@ -353,15 +354,16 @@ def senders_multiple_corridors(transfers: DataFrame) -> DataFrame:
     """Senders with two or more distinct corridors.
 
     Rows are first reduced to distinct (sender, corridor, source, destination,
-    currency) combinations, so the distinct counts run on a small table.
+    currency) combinations, so the sets that are counted per sender come from a small table.
     """
-    combos = (transfers.where(F.col("customer_id").isNotNull() & F.col("corridor").isNotNull())
+    distinct = lambda column: F.size(F.collect_set(column)).cast("long")
+    combos = (spread(transfers, "customer_id", rows_per_task=500_000).where(F.col("customer_id").isNotNull() & F.col("corridor").isNotNull())
                        .select("customer_id", *CORRIDOR_KEY).distinct())
     per = combos.groupBy("customer_id").agg(
-        F.count_distinct("corridor").cast("long").alias("n_corridors"),
-        F.count_distinct("source_country").cast("long").alias("n_sources"),
-        F.count_distinct("dest_country").cast("long").alias("n_destinations"),
-        F.count_distinct("dest_currency").cast("long").alias("n_currencies"),
+        distinct("corridor").alias("n_corridors"),
+        distinct("source_country").alias("n_sources"),
+        distinct("dest_country").alias("n_destinations"),
+        distinct("dest_currency").alias("n_currencies"),
         F.max("dest_currency").alias("top_currency"))
     return per.where(F.col("n_corridors") >= 2)
 

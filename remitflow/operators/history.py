@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from remitflow.functions.money import to_minor_units
 from remitflow.operators.customers import rfm_segment
 from remitflow.operators.ranking import ntiles_per_group
+from remitflow.operators.spreading import spread
 from remitflow.sources.scratch import materialize
 
 
@@ -60,7 +61,8 @@ def segment_history(staged: DataFrame) -> DataFrame:
     ``valid_to`` is the first snapshot with another segment, null for the present one. Senders
     without an id count as one sender.
     """
-    snapshots = segment_snapshots(materialize(month_end_metrics(staged), "month-ends"))
+    month_ends = materialize(month_end_metrics(staged), "month-ends")
+    snapshots = spread(segment_snapshots(month_ends), "customer_id", n_rows=month_ends.count(), rows_per_task=1_000_000)
     in_time = Window.partitionBy("customer_id").orderBy("snapshot")
     changed = F.coalesce(F.col("rfm_segment") != F.lag("rfm_segment").over(in_time), F.lit(True))
     stretch = snapshots.withColumn("_changed", changed.cast("int")).withColumn(

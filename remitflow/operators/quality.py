@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.money import money_sum
+from remitflow.operators import customers
 from remitflow.operators.customers import SEGMENTS
 
 SCORES = (1, 2, 3, 4, 5)
@@ -303,3 +304,30 @@ UNION ALL SELECT 'seasonality_day_of_month', 'day_of_month',
 UNION ALL SELECT 'seasonality_weekday', 'iso_dow',
   CAST(count(*) FILTER (WHERE iso_dow < 1 OR iso_dow > 7) AS BIGINT) FROM w
 """
+
+# Reference SQL: both volumes, if they differ by more than a penny.
+RECONCILE_VOLUME_SQL = f"""
+SELECT staging_v, mart_v FROM
+  (SELECT coalesce(CAST(sum(CAST(round(send_amount_gbp * 100) AS BIGINT)) AS DOUBLE) / 100, 0) AS staging_v FROM transfers),
+  (SELECT coalesce(sum(monetary_gbp), 0) AS mart_v FROM ({customers.CUSTOMER_SCORES_SQL}))
+WHERE abs(staging_v - mart_v) > 0.01
+"""
+
+# Reference SQL: scores and segments that aren't among the accepted values.
+RFM_ACCEPTED_VALUES_SQL = f"""
+WITH rfm AS (
+  SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+                 WHEN m_score >= 4 OR f_score >= 4 THEN 'Loyal'
+                 WHEN r_score <= 2 AND (f_score >= 3 OR m_score >= 3) THEN 'At Risk'
+                 WHEN r_score <= 2 THEN 'Hibernating' ELSE 'Regular' END AS rfm_segment
+  FROM ({customers.CUSTOMER_SCORES_SQL})),
+named AS (
+  SELECT 'r_score' AS column_name, CAST(r_score AS VARCHAR) AS value FROM rfm
+  UNION ALL SELECT 'f_score', CAST(f_score AS VARCHAR) FROM rfm
+  UNION ALL SELECT 'm_score', CAST(m_score AS VARCHAR) FROM rfm
+  UNION ALL SELECT 'rfm_segment', rfm_segment FROM rfm)
+SELECT column_name, value, CAST(count(*) AS BIGINT) AS n_rows FROM named
+WHERE CASE WHEN column_name = 'rfm_segment' THEN value NOT IN ('Champions', 'Loyal', 'At Risk', 'Hibernating', 'Regular')
+           ELSE value NOT IN ('1', '2', '3', '4', '5') END
+GROUP BY column_name, value
+"""

@@ -7,7 +7,10 @@ an aggregate, sort or window then keeps in memory at once. Here the number of ta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 ROWS_PER_TASK = 1_500_000
 
@@ -19,3 +22,18 @@ def spread(df: DataFrame, *keys: str | Column, n_rows: int | None = None, rows_p
     """
     n_rows = df.count() if n_rows is None else n_rows
     return df.repartition(max(-(-n_rows // rows_per_task), df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+@contextmanager
+def tasks_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Deal what is shuffled in the block to enough tasks for ``n_rows``, or to as many as the session asks for, if more.
+
+    This is for work with many joins and groups. Everything must be written before the block ends.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(int(usual), -(-n_rows // ROWS_PER_TASK))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -52,6 +52,10 @@ class TableSet:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def most_rows(self) -> int:
+        """Rows stored for the largest table, those of all its layers together."""
+        return max((sum(layer["rows"] for layer in table["layers"]) for table in self._tables.values()), default=0)
+
     def read(self, name: str) -> DataFrame:
         """One row per key, with the changes made so far through this object."""
         return self._merged(self._tables[name], self._tables[name]["layers"])

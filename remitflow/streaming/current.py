@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from remitflow.operators.spreading import tasks_for
 from remitflow.sources.scratch import intermediate_tables, materialize
 from remitflow.sources.tables import TRANSFER_SCHEMA
 from remitflow.sources.versions import TableSet, rows_without
@@ -47,7 +48,10 @@ def keep_current(rows: DataFrame, folder: str, checkpoint_dir: str,
             return
         with intermediate_tables(spark):
             # a stateful batch must be worked out only once, as doing so updates its state
-            change(tables, materialize(batch, "batch"))
+            arrived = materialize(batch, "batch")
+            # a running stream keeps the number of tasks it began with, however large its tables grow
+            with tasks_for(spark, tables.most_rows() + arrived.count()):
+                change(tables, arrived)
         tables.publish(stream=stream, batch=number)
 
     query = (rows.writeStream.outputMode(output_mode)

@@ -18,7 +18,8 @@ from remitflow.functions.money import to_minor_units
 from remitflow.functions.rounding import round_away
 from remitflow.operators.customers import stage_transfers
 from remitflow.operators.marts import CORRIDOR_KEY
-from remitflow.sources.versions import TableSet
+from remitflow.sources.scratch import materialize
+from remitflow.sources.versions import TableSet, rows_within
 from remitflow.streaming.current import (
     ARRIVAL_COLUMN, current_table, first_seen, keep_current, read_transfer_stream)
 
@@ -102,32 +103,50 @@ def current_corridor_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def latest_arrivals(transfers: DataFrame, key: str = "transfer_id",
                     arrival: str = ARRIVAL_COLUMN) -> DataFrame:
-    """Per key, the row with the greatest arrival sequence (mergeable state)."""
+    """Per key, the row with the greatest arrival sequence."""
     values = [c for c in transfers.columns if c != key]
     return transfers.groupBy(key).agg(
         F.max_by(F.struct(*values), F.col(arrival)).alias("__rf_row"))
 
 
+def merge_arrivals(tables: TableSet, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Merge arriving rows into ``transfers``; return the rows put in and the stored versions they replaced, if any.
+
+    The latest arrival of a transfer id wins, also against versions stored by earlier batches, so rows that are
+    delivered again change nothing.
+    """
+    latest = latest_arrivals(rows).select("transfer_id", "__rf_row.*")
+    replaced = None
+    if "transfers" in tables:
+        stored = materialize(rows_within(tables.read("transfers"), latest, ["transfer_id"]), "stored")
+        known = stored.select(F.col("transfer_id").alias("_id"), F.col(ARRIVAL_COLUMN).alias("_arrival"))
+        latest = latest.join(known, latest["transfer_id"].eqNullSafe(known["_id"]), "left").where(
+            F.col("_arrival").isNull() | (F.col(ARRIVAL_COLUMN) > F.col("_arrival"))).drop("_id", "_arrival")
+        latest = materialize(latest, "latest")
+        replaced = rows_within(stored, latest, ["transfer_id"])
+    else:
+        latest = materialize(latest, "latest")
+    tables.change("transfers", latest, ["transfer_id"])
+    return latest, replaced
+
+
 def stream_upsert_transfers(spark: SparkSession, source_dir: str, schema: T.StructType,
                             target_dir: str, checkpoint_dir: str,
                             files_per_batch: int = 1) -> DataFrame:
     """Merge arriving rows into a fact keyed by ``transfer_id``, latest arrival winning.
 
     ``schema`` must include the arrival sequence column. Replaying rows that
-    were already merged leaves the target unchanged.
+    were already merged leaves the target unchanged. Arriving rows are compared with the target
+    itself, so no executor has to keep all transfers in memory.
     """
-    keep_current(latest_arrivals(read_transfer_stream(spark, source_dir, schema, files_per_batch)), target_dir,
-                 checkpoint_dir, lambda tables, rows: tables.change("transfers", rows, ["transfer_id"]), "update")
+    keep_current(read_transfer_stream(spark, source_dir, schema, files_per_batch), target_dir, checkpoint_dir, merge_arrivals)
     return current_upserted(spark, target_dir, schema)
 
 
 def current_upserted(spark: SparkSession, target_dir: str, schema: T.StructType) -> DataFrame:
     """The merged fact as of the last committed batch, without the arrival column."""
-    row_type = T.StructType([f for f in schema.fields if f.name != "transfer_id"])
-    merged = current_table(TableSet(spark, target_dir), "transfers", T.StructType(
-        [T.StructField("transfer_id", T.StringType()), T.StructField("__rf_row", row_type)]))
-    cols = [f.name for f in schema.fields if f.name not in ("transfer_id", ARRIVAL_COLUMN)]
-    return merged.select("transfer_id", *[F.col(f"__rf_row.`{c}`").alias(c) for c in cols])
+    merged = current_table(TableSet(spark, target_dir), "transfers", schema)
+    return merged.select("transfer_id", *(f.name for f in schema.fields if f.name not in ("transfer_id", ARRIVAL_COLUMN)))
 
 
 # -- weekday seasonality ----------------------------------------------------

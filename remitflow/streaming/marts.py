@@ -28,7 +28,8 @@ from remitflow.operators.customers import customer_rfm, stage_transfers, with_re
 from remitflow.operators.marts import CORRIDOR_KEY
 from remitflow.sources.scratch import materialize
 from remitflow.sources.versions import TableSet, rows_within
-from remitflow.streaming.current import ARRIVAL_COLUMN, keep_current, read_transfer_stream
+from remitflow.streaming.current import keep_current, read_transfer_stream
+from remitflow.streaming.landed import merge_arrivals
 
 #: Transfers, transfers with an amount, and pence; each can be taken back by adding its negative.
 SUMS = {"n": "sum", "n_amounts": "sum", "cents": "sum"}
@@ -46,25 +47,8 @@ def _volume() -> Column:
 
 
 def merge_transfers(tables: TableSet, rows: DataFrame) -> DataFrame:
-    """Merge arriving rows into ``transfers`` and return the change, signed, as staged transfers.
-
-    The latest arrival of a transfer id wins, also against versions stored by earlier batches, so rows that are
-    delivered again change nothing.
-    """
-    values = [c for c in rows.columns if c != "transfer_id"]
-    latest = rows.groupBy("transfer_id").agg(F.max_by(F.struct(*values), ARRIVAL_COLUMN).alias("_row")).select(
-        "transfer_id", "_row.*")
-    replaced = None
-    if "transfers" in tables:
-        stored = materialize(rows_within(tables.read("transfers"), latest, ["transfer_id"]), "stored")
-        known = stored.select(F.col("transfer_id").alias("_id"), F.col(ARRIVAL_COLUMN).alias("_arrival"))
-        latest = latest.join(known, latest["transfer_id"].eqNullSafe(known["_id"]), "left").where(
-            F.col("_arrival").isNull() | (F.col(ARRIVAL_COLUMN) > F.col("_arrival"))).drop("_id", "_arrival")
-        latest = materialize(latest, "latest")
-        replaced = rows_within(stored, latest, ["transfer_id"])
-    else:
-        latest = materialize(latest, "latest")
-    tables.change("transfers", latest, ["transfer_id"])
+    """Merge arriving rows into ``transfers`` and return the change, signed, as staged transfers."""
+    latest, replaced = merge_arrivals(tables, rows)
     signed = stage_transfers(latest).withColumn("sign", F.lit(1))
     return signed.unionByName(stage_transfers(replaced).withColumn("sign", F.lit(-1))) if replaced else signed
 

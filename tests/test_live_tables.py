@@ -19,6 +19,7 @@ from remitflow.sources.versions import TableSet
 from remitflow.streaming import concentration as live_concentration
 from remitflow.streaming import marts as live_marts
 from remitflow.streaming.current import keep_current, read_transfer_stream
+from remitflow.streaming.landed import stream_upsert_transfers
 
 ARRIVING = T.StructType([*TRANSFER_SCHEMA.fields, T.StructField("arrival_seq", T.LongType())])
 
@@ -110,3 +111,13 @@ def test_a_replayed_batch_changes_nothing_even_after_merging(spark, transfers, s
     assert rows(run()) == before and TableSet(spark, f"{scratch}/out").version == 6
     with pytest.raises(Exception, match="another checkpoint"):
         keep_current(read_transfer_stream(spark, source), f"{scratch}/out", f"{scratch}/ck2", live_concentration.add_volumes)
+
+
+def test_merged_transfers_are_kept_in_the_table_alone(spark, transfers, scratch):
+    first = transfers.dropDuplicates(["transfer_id"]).limit(50).withColumn("arrival_seq", F.lit(2).cast("long")).cache()
+    older = first.withColumns({"arrival_seq": F.lit(1).cast("long"), "send_amount_gbp": F.lit(-1.0)})
+    arrive(first, f"{scratch}/in", 1), arrive(older, f"{scratch}/in", 2)
+    got = stream_upsert_transfers(spark, f"{scratch}/in", ARRIVING, f"{scratch}/out", f"{scratch}/ck")
+    assert rows(got) == rows(first.drop("arrival_seq"))
+    # Spark would keep every transfer in the executors' memory as well
+    assert not os.path.exists(f"{scratch}/ck/state")

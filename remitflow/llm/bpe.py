@@ -34,7 +34,7 @@ from remitflow.sources.scratch import materialize
 #: Most words that travel to the tasks: up to 64 characters long, and longer ones up to 8,192. Below 2^24 in all.
 COMMON = {64: 1_000_000, 8192: 1000}
 #: Where a rare word stands: the two hashes of its row, and its position in the text.
-PLACE = np.dtype([("a", "<i8"), ("b", "<i4"), ("at", "<i4")])
+PLACE = np.dtype([("a", "<i8"), ("b", "<i2"), ("at", "<i4")])
 #: Texts whose words are looked up at once, and texts whose ids are put together at once.
 LOOKED_UP, BATCH = 2500, 1000
 
@@ -181,9 +181,10 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, field
     shared_vocabulary = context.broadcast(vocabulary)
     unit = np.dtype(np.uint16 if len(pieces(vocabulary)) <= 1 << 16 else np.uint32)
     kind = docs.schema[id_col].dataType.simpleString()
-    # Two hashes tell rows apart; rows equal in id and text may share them, as their ids are equal too.
+    # Two hashes tell rows apart; rows equal in id and text may share them, as their ids are equal too. They travel with
+    # every rare word, so they are short: 80 bits, which any two of a billion rows share with a chance below one in a million.
     texts = docs.select(F.col(text_col).alias("_text"), F.xxhash64(id_col, text_col).alias("_a"),
-                        F.hash(text_col, id_col).alias("_b"), F.col(id_col).alias("_id"))
+                        F.shiftright(F.hash(text_col, id_col), 16).cast("smallint").alias("_b"), F.col(id_col).alias("_id"))
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, LOOKED_UP):
@@ -209,7 +210,7 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, field
                 [pa.array(places["a"]), pa.array(places["b"]), _packed(places["at"], ids, unit)], ["_a", "_b", "word"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(write_checksum=False).compress
+        compress = zstandard.ZstdCompressor(level=12, write_checksum=False).compress
         for batch in _slices(batches, LOOKED_UP):
             _, offsets, numbers = shared.value.places(batch.column(0))
             octets = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
@@ -230,10 +231,10 @@ def _encoded(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, field
 
     found = (texts.select("_text", "_a", "_b").mapInArrow(rare, "place binary, word string")
              .hint("rebalance", "word").sortWithinPartitions("word")
-             .mapInArrow(encode_rare, "_a bigint, _b int, word binary")
+             .mapInArrow(encode_rare, "_a bigint, _b smallint, word binary")
              # Single rows take less room in the shuffle than partly collected sets.
              .repartition("_a", "_b").groupBy("_a", "_b").agg(F.sort_array(F.collect_set("word")).alias("words")))
-    numbered = texts.mapInArrow(number, f"_a bigint, _b int, _id {kind}, _numbers binary")
+    numbered = texts.mapInArrow(number, f"_a bigint, _b smallint, _id {kind}, _numbers binary")
     return numbered.join(large_side(found), ["_a", "_b"], "left").select("_id", "_numbers", "words").mapInArrow(
         complete, ", ".join(f"`{n}` {t}" for n, t in ({id_col: kind} | fields).items()))
 

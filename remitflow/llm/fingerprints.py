@@ -68,12 +68,8 @@ def _numbered(prints: Column, side: int) -> Column:
     return let(F.sort_array(F.transform(prints, lambda x: F.struct(x["anchor"], x["at"]))), number)
 
 
-def matches(a: Column, b: Column) -> Column:
-    """Places of the anchors that two fingerprints share, as an array of (at, other) by ``at``.
-
-    An anchor's first place in one text is matched with its first place in the
-    other, its second with the second, and so on.
-    """
+def _matches_by_sorting(a: Column, b: Column) -> Column:
+    """Matches of two fingerprints, found by sorting the anchors of both."""
     def neighbours(merged: Column) -> Column:
         pairs = F.transform(merged, lambda x, i: F.when(
             (x["anchor"] == F.get(merged, i + 1)["anchor"]) & (x["nth"] == F.get(merged, i + 1)["nth"]),
@@ -85,6 +81,24 @@ def matches(a: Column, b: Column) -> Column:
         F.array().cast("array<struct<at:int,other:int>>"))
 
 
+def matches(a: Column, b: Column) -> Column:
+    """Places of the anchors that two fingerprints share, as an array of (at, other) by ``at``.
+
+    An anchor's first place in one text is matched with its first place in the
+    other, its second with the second, and so on. As long as both texts have the same anchors in the same
+    order, each is therefore matched with its counterpart; only what follows has to be sorted.
+    """
+    differs = F.array_position(F.transform(a, lambda x, i: x["anchor"].eqNullSafe(F.get(b, i)["anchor"])), F.lit(False))
+
+    def from_start(same: Column) -> Column:
+        start = F.transform(F.slice(a, F.lit(1), same), lambda x, i: F.struct(
+            x["at"].alias("at"), F.get(b, i)["at"].alias("other")))
+        rest = F.struct(*(F.slice(x, same + 1, F.size(x)).alias(side) for x, side in ((a, "a"), (b, "b"))))
+        return F.concat(start, let(rest, lambda r: _matches_by_sorting(r["a"], r["b"])))
+
+    return let(F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int"), from_start)
+
+
 def range_starts(ranks: DataFrame, ranges: int) -> str:
     """JSON list of the first ``rank`` of each of at most ``ranges`` ranges that hold about as many rows each."""
     firsts = (ranks.repartitionByRange(ranges, "rank").groupBy(F.spark_partition_id())
